@@ -72,6 +72,17 @@ FEATURE_COLUMNS = (
     "target_1min", "target_5min", "target_15min",
 )
 
+# Column order of the per-function feature table.
+FUNCTION_FEATURE_COLUMNS = (
+    "funcName", "day", "minute", "total", "cold", "cold_rate", "hour", "is_business", "day_of_week",
+    "roll_mean_5", "roll_std_5", "roll_cold_5", "roll_mean_15", "roll_std_15", "roll_cold_15",
+    "roll_mean_60", "roll_std_60", "roll_cold_60",
+    "lag_total_1", "lag_cold_1", "lag_total_5", "lag_cold_5",
+    "lag_total_15", "lag_cold_15", "lag_total_30", "lag_cold_30",
+    "trend_5", "trend_15", "burst_ratio", "cold_acceleration", "total_norm",
+    "target_1min", "target_5min", "target_15min",
+)
+
 DECISION_THRESHOLD = 0.5
 
 # Warming strategy names as they appear in reports.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutewise.config import TEST_DAYS, TRAIN_DAYS, VAL_DAYS
+from minutewise.config import FUNCTION_FEATURE_COLUMNS, TEST_DAYS, TRAIN_DAYS, VAL_DAYS
 from minutewise.operators import features as feat
 from minutewise.operators import rollup
 from minutewise.session import fresh_path, write_table
@@ -148,7 +148,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_table_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of every function's own series, written partitioned by day."""
-    out = feature_table(spark, tables_dir, ("funcName",))
+    out = feature_table(spark, tables_dir, ("funcName",)).select(*FUNCTION_FEATURE_COLUMNS)
     return write_table(out, fresh_path(spark, "features_by_function"), partition_by=("day",))
 
 

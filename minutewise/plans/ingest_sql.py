@@ -213,7 +213,12 @@ SELECT day, minute, target_1min, target_5min, target_15min FROM feat_all"""
 
 BUILD_FEATURE_TABLE_SQL = f"WITH {feature_table_cte()} SELECT * FROM features"
 
-FEATURE_TABLE_BY_FUNCTION_SQL = f"WITH {feature_table_cte(('funcName',))} SELECT * FROM features"
+FEATURE_TABLE_BY_FUNCTION_SQL = f"""WITH {feature_table_cte(('funcName',))}
+SELECT funcName, day, minute, total, cold, cold_rate, hour, is_business, day_of_week, roll_mean_5, roll_std_5,
+  roll_cold_5, roll_mean_15, roll_std_15, roll_cold_15, roll_mean_60, roll_std_60, roll_cold_60, lag_total_1,
+  lag_cold_1, lag_total_5, lag_cold_5, lag_total_15, lag_cold_15, lag_total_30, lag_cold_30, trend_5, trend_15,
+  burst_ratio, cold_acceleration, total_norm, target_1min, target_5min, target_15min
+FROM features"""
 
 HOURLY_HIGH_COLD_RISK_SQL = f"""WITH {feature_table_cte()}
 SELECT hour, count(*) AS minutes, sum(target_5min) AS high_risk, sum(target_5min) / count(*) AS share
