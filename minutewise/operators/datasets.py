@@ -121,24 +121,31 @@ def class_weights(train: DataFrame, label: str = PRIMARY_LABEL) -> DataFrame:
 
 
 def sequence_windows(features: DataFrame, keys=(), length: int = SEQUENCE_LENGTH, cols=SEQUENCE_FEATURES,
-                     label: str = PRIMARY_LABEL, stats: dict | None = None, part=("day",)) -> DataFrame:
+                     label: str = PRIMARY_LABEL, stats: dict | None = None, part=("day",),
+                     partitions: int | None = None) -> DataFrame:
     """Per row with at least ``length`` earlier rows in its series-day: those rows' vectors.
 
     seq holds ``length`` float vectors of ``cols`` from the preceding rows, oldest first (the
     row itself excluded); label is the row's own label. With ``stats`` the values are scaled
     first. Windows never cross a day or a series.
+
+    ``partitions`` fixes the number of tasks of the window's own shuffle (no extra exchange).
+    Windows are about thirty times larger than their input rows and are usually scored by
+    CPU-heavy code next, so runtime coalescing by input bytes would leave cores idle.
     """
     keys = list(keys)
     vals = [scaled(c, stats[c]) if stats else F.col(c) for c in cols]
     vec = F.array(*[v.cast("float") for v in vals])
     w = Window.partitionBy(*keys, *part).orderBy("minute")
+    if partitions:
+        features = features.repartition(partitions, *keys, *part)
     df = features.withColumn("_pos", F.row_number().over(w) - 1)
     df = df.withColumn("seq", F.collect_list(vec).over(w.rowsBetween(-length, -1)))
     return df.filter(F.col("_pos") >= length).withColumn("label", F.col(label).cast("int")).drop("_pos")
 
 
 def model_inputs(tagged: DataFrame, stats: dict, length: int = SEQUENCE_LENGTH,
-                 label: str = PRIMARY_LABEL, keys=()) -> DataFrame:
+                 label: str = PRIMARY_LABEL, keys=(), partitions: int | None = None) -> DataFrame:
     """Scaled tabular vector and scaled sequence window per row, aligned row for row.
 
     Rows are numbered within each (split, day); the first ``length`` rows of a day only feed
@@ -147,7 +154,8 @@ def model_inputs(tagged: DataFrame, stats: dict, length: int = SEQUENCE_LENGTH,
     keys = list(keys)
     tab = F.array(*[scaled(c, stats["tabular"][c]) for c in TABULAR_FEATURES])
     df = tagged.withColumn("tab", tab)
-    out = sequence_windows(df, keys, length, SEQUENCE_FEATURES, label, stats["sequence"], part=("split", "day"))
+    out = sequence_windows(df, keys, length, SEQUENCE_FEATURES, label, stats["sequence"], part=("split", "day"),
+                           partitions=partitions)
     return out.select(*keys, "split", "day", "minute", "tab", "seq", "label")
 
 

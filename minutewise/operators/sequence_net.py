@@ -7,14 +7,17 @@ linear layer with ReLU; a 32 -> 1 linear layer; sigmoid. At the last step the ba
 direction has seen only that one step, so its state is a single cell update from zero.
 
 The weights are a fixed, small set of parameters (about 42,000 numbers) shipped with the task;
-windows stream through ``mapInPandas`` in Arrow batches and are scored with vectorised NumPy,
-one batch at a time.
+windows stream through ``mapInArrow`` in Arrow batches, whose nested value buffers are reshaped
+to (batch, steps, features) without touching rows one by one, and are scored with vectorised
+NumPy, one batch at a time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +80,26 @@ def windows_to_array(seq: pd.Series) -> np.ndarray:
     return np.stack([np.stack(list(s)) for s in seq]).astype(np.float64)
 
 
+def arrow_windows(column: pa.Array) -> np.ndarray:
+    """A list<list<float>> Arrow column of equal-shaped windows as a (batch, steps, features) array.
+
+    The values of all windows sit in one buffer, so this is a reshape, not a loop over rows.
+    Missing values become NaN. Ragged windows fall back to a per-row conversion.
+    """
+    n = len(column)
+    steps_list = column.flatten()
+    values = steps_list.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    if n == 0:
+        return values.reshape(0, 0, 0)
+    steps, rem = divmod(len(steps_list), n)
+    feats = len(values) // len(steps_list) if len(steps_list) else 0
+    if rem or feats * len(steps_list) != len(values) or \
+            pc.any(pc.not_equal(pc.list_value_length(column), steps)).as_py() or \
+            pc.any(pc.not_equal(pc.list_value_length(steps_list), feats)).as_py():
+        return windows_to_array(column.to_pandas())
+    return values.reshape(n, steps, feats)
+
+
 def score_windows(windows: DataFrame, weights: dict[str, np.ndarray], seq_col: str = "seq",
                   keep=()) -> DataFrame:
     """Add ``prob`` to every window row; ``keep`` lists the columns carried through."""
@@ -86,15 +109,14 @@ def score_windows(windows: DataFrame, weights: dict[str, np.ndarray], seq_col: s
     schema = T.StructType([f for f in df.schema.fields if f.name in keep] + [T.StructField("prob", T.DoubleType())])
 
     def score(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            probs = forward(windows_to_array(pdf[seq_col]), weights)
-            out = pdf[keep].copy()
-            out["prob"] = probs
-            yield out
+            probs = forward(arrow_windows(batch.column(seq_col)), weights)
+            cols = [batch.column(k) for k in keep] + [pa.array(probs, type=pa.float64())]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["prob"])
 
-    return df.mapInPandas(score, schema=schema)
+    return df.mapInArrow(score, schema=schema)
 
 
 def weights_from_table(weights_df: DataFrame) -> dict[str, np.ndarray]:

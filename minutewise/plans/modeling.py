@@ -9,7 +9,7 @@ from minutewise.config import SPLITS, TRAIN_DAYS
 from minutewise.operators import datasets as ds
 from minutewise.operators import sequence_net as net
 from minutewise.plans.ingest import feature_table
-from minutewise.session import fresh_path, write_table
+from minutewise.session import fresh_path, task_parallelism, write_table
 from minutewise.sources import tables
 
 
@@ -49,12 +49,12 @@ def sequence_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.sequence_windows(ft, ("funcName",)).select("funcName", "day", "minute", "seq", "label")
 
 
-def model_inputs_with_stats(spark: SparkSession, tables_dir: str, splits=SPLITS):
+def model_inputs_with_stats(spark: SparkSession, tables_dir: str, splits=SPLITS, partitions: int | None = None):
     """Scaled model inputs and the statistics table they were scaled with (which is written)."""
     ft = features_written(spark, tables_dir)
     stats_df = write_table(ds.scaler_stats(_train(ft)), fresh_path(spark, "scaler_stats"))
     stats = ds.stats_dict(stats_df)
-    return ds.model_inputs(ds.assign_split(ft, splits), stats), stats_df
+    return ds.model_inputs(ds.assign_split(ft, splits), stats, partitions=partitions), stats_df
 
 
 def prepare_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def prepare_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_with_lstm_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared sequences scored with the supplied bidirectional recurrent classifier."""
-    inputs, _ = model_inputs_with_stats(spark, tables_dir)
+    inputs, _ = model_inputs_with_stats(spark, tables_dir, partitions=task_parallelism(spark))
     weights = net.weights_from_table(tables.lstm_weights(spark, tables_dir))
     return net.score_windows(inputs, weights, keep=("split", "day", "minute"))
 
@@ -74,7 +74,7 @@ def score_sequences_by_function(spark: SparkSession, tables_dir: str) -> DataFra
     ft = write_table(feature_table(spark, tables_dir, ("funcName",)), fresh_path(spark, "features_by_function"),
                      partition_by=("day",))
     stats = ds.stats_dict(ds.scaler_stats(_train(ft), (("sequence", ds.SEQUENCE_FEATURES),)))
-    windows = ds.sequence_windows(ft, ("funcName",), stats=stats["sequence"])
+    windows = ds.sequence_windows(ft, ("funcName",), stats=stats["sequence"], partitions=task_parallelism(spark))
     weights = net.weights_from_table(tables.lstm_weights(spark, tables_dir))
     return net.score_windows(windows, weights, keep=("funcName", "day", "minute", "label")).select(
         "funcName", "day", "minute", "prob", "label")

@@ -38,6 +38,11 @@ def build_session(master: str | None = None, app_name: str = "minutewise",
     return spark
 
 
+def task_parallelism(spark: SparkSession) -> int:
+    """The configured shuffle parallelism, used where stages are CPU-bound rather than byte-bound."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
