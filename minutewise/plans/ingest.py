@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutewise.config import FUNCTION_FEATURE_COLUMNS, TEST_DAYS, TRAIN_DAYS, VAL_DAYS
+from minutewise.operators import configuration
 from minutewise.operators import features as feat
 from minutewise.operators import rollup
 from minutewise.session import fresh_path, write_table
@@ -163,3 +164,20 @@ def hourly_high_cold_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEFAULT_SPLIT_DAYS = (("train", TRAIN_DAYS), ("val", VAL_DAYS), ("test", TEST_DAYS))
+
+
+def cold_start_cost_by_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cold starts and deploy seconds per configured runtime and memory size."""
+    return configuration.cold_start_cost_by_memory(kept_typed(spark, tables_dir),
+                                                   tables.func_catalog(spark, tables_dir))
+
+
+def keepalive_gap_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function, idle gaps against its keep-alive and the cold starts a longer one would avoid."""
+    return configuration.keepalive_gap_analysis(kept_typed(spark, tables_dir),
+                                                tables.func_catalog(spark, tables_dir))
+
+
+def error_rate_by_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function and day, the error share of cold versus warm requests."""
+    return configuration.error_rate_by_cold_start(kept_typed(spark, tables_dir))

@@ -244,3 +244,70 @@ SELECT c.split, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS rows,
   coalesce(list(c.day ORDER BY c.day) FILTER (WHERE p.n IS NULL), []) AS missing_days
 FROM configured c LEFT JOIN per_day p ON c.day = p.day
 GROUP BY c.split"""
+
+COLD_START_COST_BY_MEMORY_SQL = f"""WITH {KEPT_LINES_CTE},
+per_fn AS (
+  SELECT funcName, count(requestID) AS total, CAST(sum(is_cold) AS BIGINT) AS cold,
+    coalesce(sum(CASE WHEN is_cold = 1 THEN cost END), 0.0) AS deploy_seconds
+  FROM typed GROUP BY funcName
+),
+j AS (
+  SELECT p.*, c.memoryMB,
+    CASE WHEN c.runtime IS NULL OR trim(c.runtime) = '' THEN 'unknown' ELSE lower(trim(c.runtime)) END AS runtime
+  FROM per_fn p LEFT JOIN func_catalog c ON p.funcName = c.funcName
+)
+SELECT runtime, CAST(memoryMB AS INTEGER) AS memoryMB, count(DISTINCT funcName) AS functions,
+  sum(total) AS requests, sum(cold) AS cold,
+  CASE WHEN sum(total) = 0 THEN NULL ELSE sum(cold) / sum(total) END AS cold_rate,
+  sum(deploy_seconds) AS deploy_seconds,
+  CASE WHEN sum(cold) = 0 THEN NULL ELSE sum(deploy_seconds) / sum(cold) END AS mean_deploy_seconds
+FROM j GROUP BY runtime, memoryMB"""
+
+# Gaps between a function's distinct arrival instants (day plus time within the day), one plain
+# window over each whole function.
+KEEPALIVE_GAP_ANALYSIS_SQL = f"""WITH {KEPT_LINES_CTE},
+inst AS (
+  SELECT funcName,
+    CAST(day AS DOUBLE) * 86400 + (CASE WHEN t % 86400 < 0 THEN (t % 86400 + 86400) % 86400 ELSE t % 86400 END) AS instant,
+    count(requestID) AS requests, CAST(sum(is_cold) AS BIGINT) AS cold
+  FROM typed GROUP BY ALL
+),
+gaps AS (
+  SELECT *, instant - lag(instant) OVER (PARTITION BY funcName ORDER BY instant) AS gap_sec FROM inst
+),
+j AS (SELECT g.*, c.keepAliveSec AS ka FROM gaps g LEFT JOIN func_catalog c ON g.funcName = c.funcName),
+per_fn AS (
+  SELECT funcName, any_value(ka) AS ka, sum(requests) AS requests, sum(cold) AS cold, count(*) AS instants,
+    max(gap_sec) AS max_gap_sec,
+    count(*) FILTER (WHERE gap_sec > ka) AS idle_gaps,
+    coalesce(sum(cold) FILTER (WHERE gap_sec IS NULL), 0) AS cold_first,
+    coalesce(sum(cold) FILTER (WHERE gap_sec > ka), 0) AS cold_after_idle,
+    coalesce(sum(cold) FILTER (WHERE gap_sec <= ka), 0) AS cold_within_keepalive
+  FROM j GROUP BY funcName
+)
+SELECT funcName, CAST(ka AS INTEGER) AS keepAliveSec, requests, cold, instants, max_gap_sec,
+  CASE WHEN ka IS NULL THEN NULL ELSE idle_gaps END AS idle_gaps,
+  cold_first,
+  CASE WHEN ka IS NULL THEN NULL ELSE cold_after_idle END AS cold_after_idle,
+  CASE WHEN ka IS NULL THEN NULL ELSE cold_within_keepalive END AS cold_within_keepalive,
+  CASE WHEN ka IS NULL OR cold = 0 THEN NULL ELSE cold_after_idle / cold END AS avoidable_share
+FROM per_fn"""
+
+ERROR_RATE_BY_COLD_START_SQL = f"""WITH {KEPT_LINES_CTE},
+f AS (
+  SELECT funcName, day, requestID IS NOT NULL AS has_id, is_cold = 1 AS cold,
+    NOT (errorMessage IS NULL OR errorMessage IN ('', 'NA', 'NaN', 'null')) AS failed
+  FROM typed
+),
+g AS (
+  SELECT funcName, CAST(day AS INTEGER) AS day,
+    count(*) FILTER (WHERE has_id AND cold) AS cold_requests,
+    count(*) FILTER (WHERE has_id AND cold AND failed) AS cold_errors,
+    count(*) FILTER (WHERE has_id AND NOT cold) AS warm_requests,
+    count(*) FILTER (WHERE has_id AND NOT cold AND failed) AS warm_errors
+  FROM f GROUP BY funcName, day
+)
+SELECT funcName, day,
+  cold_requests, cold_errors, CASE WHEN cold_requests = 0 THEN NULL ELSE cold_errors / cold_requests END AS cold_error_rate,
+  warm_requests, warm_errors, CASE WHEN warm_requests = 0 THEN NULL ELSE warm_errors / warm_requests END AS warm_error_rate
+FROM g"""

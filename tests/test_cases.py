@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from minutewise.config import ADAPTIVE, FIXED_THRESHOLD, NO_WARMING
+from minutewise.operators import configuration as cfg
 from minutewise.operators import features as feat
 from minutewise.operators import metrics as mt
 from minutewise.operators import policy as pol
@@ -21,8 +22,8 @@ HEADER = "time,requestID,funcName,podID,userID,deployDependencyCost,runtimeMs,er
 T0 = dt.datetime(2026, 3, 1)
 
 
-def line(path, time, rid, cost, header=HEADER, fn="f"):
-    return (path, header, time, rid, fn, "p", 1, cost, 1.0, None, T0)
+def line(path, time, rid, cost, header=HEADER, fn="f", err=None):
+    return (path, header, time, rid, fn, "p", 1, cost, 1.0, err, T0)
 
 
 @pytest.fixture(scope="module")
@@ -238,3 +239,71 @@ def test_csv_round_trip_binds_columns_by_name(spark, tmp_path):
     typed = tr.typed_lines(tr.kept_lines(landed))
     got = {(r["day"], r["minute"]): (r["total"], r["cold"]) for r in rollup.minute_rollup(typed).collect()}
     assert got == {(0, 0): (2, 1), (0, 1): (1, 1), (1, 0): (2, 1)}
+
+
+@pytest.fixture(scope="module")
+def configured(spark):
+    # Made-up lines and catalog rows; the error texts stand in for real stack traces.
+    rows = [
+        line("c/day_1.csv", "0", "a", "1", fn="k", err="Traceback: boom"),
+        line("c/day_1.csv", "30", "b", "0", fn="k", err="boom"),
+        line("c/day_1.csv", "30", "c", "2", fn="k", err="NA"),
+        line("c/day_1.csv", "100", None, "1", fn="k"),
+        line("c/day_1.csv", "160", "d", "0.5", fn="k"),
+        line("c/day_2.csv", "5", "e", "0", fn="k"),
+        line("c/day_2.csv", "-10", "f", "1", fn="k"),
+        line("c/day_1.csv", "0", "g", "1", fn=None),
+        line("c/day_1.csv", "500", "h", "1", fn=None),
+        line("c/day_1.csv", "10", "i", "", fn="u"),
+    ]
+    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
+    catalog = spark.createDataFrame(
+        [("k", "PYTHON3.9 ", 128, 60), ("z", "node18", 256, 120)],
+        "funcName string, runtime string, memoryMB int, keepAliveSec int")
+    return typed, catalog
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 864000])
+def test_keepalive_gaps(configured, bucket_seconds):
+    typed, catalog = configured
+    got = {r["funcName"]: r.asDict() for r in cfg.keepalive_gap_analysis(typed, catalog, bucket_seconds=bucket_seconds).collect()}
+    assert set(got) == {"k", None, "u"}
+    k = got["k"]
+    # day 1 instants 0, 30 (two lines), 100, 160; day 2 at 5 and at -10, which wraps to 86390
+    assert (k["keepAliveSec"], k["requests"], k["cold"], k["instants"]) == (60, 6, 5, 6)
+    assert k["max_gap_sec"] == 86385.0
+    # gaps of 70, 86245 and 86385 exceed 60; a gap of exactly 60 is still warm
+    assert (k["idle_gaps"], k["cold_first"], k["cold_after_idle"], k["cold_within_keepalive"]) == (3, 1, 2, 2)
+    assert k["avoidable_share"] == pytest.approx(0.4)
+    unnamed = got[None]
+    assert (unnamed["requests"], unnamed["cold"], unnamed["instants"], unnamed["max_gap_sec"]) == (2, 2, 2, 500.0)
+    assert (unnamed["keepAliveSec"], unnamed["idle_gaps"], unnamed["cold_after_idle"], unnamed["avoidable_share"]) == (
+        None, None, None, None)
+    assert unnamed["cold_first"] == 1
+    assert (got["u"]["instants"], got["u"]["max_gap_sec"], got["u"]["cold_first"]) == (1, None, 0)
+
+
+def test_error_rate_by_cold_start(configured):
+    typed, _ = configured
+    got = {(r["funcName"], r["day"]): r for r in cfg.error_rate_by_cold_start(typed).collect()}
+    day1 = got[("k", 1)]
+    # the line without a request ID is not a request; 'NA' is a missing error, not a failure
+    assert (day1["cold_requests"], day1["cold_errors"], day1["warm_requests"], day1["warm_errors"]) == (3, 1, 1, 1)
+    assert day1["cold_error_rate"] == pytest.approx(1 / 3)
+    assert day1["warm_error_rate"] == 1.0
+    day2 = got[("k", 2)]
+    assert (day2["cold_requests"], day2["cold_errors"], day2["cold_error_rate"]) == (1, 0, 0.0)
+    assert got[("u", 1)]["cold_error_rate"] is None
+
+
+def test_cold_start_cost_by_memory(configured):
+    typed, catalog = configured
+    got = {(r["runtime"], r["memoryMB"]): r for r in cfg.cold_start_cost_by_memory(typed, catalog).collect()}
+    assert set(got) == {("python3.9", 128), ("unknown", None)}
+    k = got[("python3.9", 128)]
+    assert (k["functions"], k["requests"], k["cold"]) == (1, 6, 5)
+    assert k["deploy_seconds"] == pytest.approx(5.5)
+    assert k["mean_deploy_seconds"] == pytest.approx(1.1)
+    rest = got[("unknown", None)]
+    # the unnamed function is not a distinct name, but its lines still count
+    assert (rest["functions"], rest["requests"], rest["cold"], rest["deploy_seconds"]) == (1, 3, 2, 2.0)

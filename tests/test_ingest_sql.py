@@ -24,6 +24,9 @@ CASES = {
     "top_cold_functions": (q.top_cold_functions, sql.TOP_COLD_FUNCTIONS_SQL),
     "cold_rate_by_runtime": (q.cold_rate_by_runtime, sql.COLD_RATE_BY_RUNTIME_SQL),
     "orphan_functions": (q.orphan_functions, sql.ORPHAN_FUNCTIONS_SQL),
+    "cold_start_cost_by_memory": (q.cold_start_cost_by_memory, sql.COLD_START_COST_BY_MEMORY_SQL),
+    "keepalive_gap_analysis": (q.keepalive_gap_analysis, sql.KEEPALIVE_GAP_ANALYSIS_SQL),
+    "error_rate_by_cold_start": (q.error_rate_by_cold_start, sql.ERROR_RATE_BY_COLD_START_SQL),
     "rolling_features": (q.rolling_features, sql.ROLLING_FEATURES_SQL),
     "lag_trend_features": (q.lag_trend_features, sql.LAG_TREND_FEATURES_SQL),
     "day_normalized_volume": (q.day_normalized_volume, sql.DAY_NORMALIZED_VOLUME_SQL),
