@@ -42,11 +42,18 @@ def forest_training_rows(train: DataFrame, stats: dict, weights: dict[int, float
 
 
 def fit_forest(rows: DataFrame, num_trees: int = FOREST["num_trees"], max_depth: int = FOREST["max_depth"],
-               seed: int = FOREST["seed"], features_per_split: str = FOREST["features_per_split"]):
-    """Class-balanced random forest (weights in ``weight``) on ``features`` / ``label``."""
+               seed: int = FOREST["seed"], features_per_split: str = FOREST["features_per_split"],
+               node_memory_mb: int = 1024, cache_node_ids: bool = True):
+    """Class-balanced random forest (weights in ``weight``) on ``features`` / ``label``.
+
+    MLlib grows all trees level by level, one pass over the data per group of nodes whose split
+    statistics fit in ``node_memory_mb``; a larger budget means fewer passes for 300 trees.
+    ``cache_node_ids`` keeps each row's current node between passes instead of re-walking the trees.
+    """
     rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                 featureSubsetStrategy=features_per_split, weightCol="weight",
-                                featuresCol="features", labelCol="label")
+                                featuresCol="features", labelCol="label",
+                                maxMemoryInMB=node_memory_mb, cacheNodeIds=cache_node_ids)
     return rf.fit(rows)
 
 
