@@ -34,6 +34,9 @@ REASON_MISSING_COLUMN = "missing_column"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_COST = "bad_cost"
 
+# Rejected files named one by one in the log before only the total is given.
+LOGGED_REJECTS = 100
+
 
 class NoTraceFileKept(ValueError):
     """Raised when no landed trace file survives the per-file checks."""
@@ -92,12 +95,17 @@ def file_verdicts(landed: DataFrame) -> DataFrame:
 def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The kept files as (source_file, day), counted and broadcast when small enough.
 
-    Raises NoTraceFileKept when no file is kept, and logs each rejected file.
+    Raises NoTraceFileKept when no file is kept. Rejected files are logged by name, at most
+    ``LOGGED_REJECTS`` of them with the total count, so a landing zone with many broken files
+    never floods the driver; the full list is the file report.
     """
     verdicts = verdicts.persist()
-    rejected = verdicts.filter(~F.col("kept")).select("source_file", "reason").collect()
-    for row in rejected:
+    rejected = verdicts.filter(~F.col("kept")).select("source_file", "reason")
+    shown = rejected.limit(LOGGED_REJECTS + 1).collect()
+    for row in shown[:LOGGED_REJECTS]:
         log.warning("trace file %s rejected: %s", row["source_file"], row["reason"])
+    if len(shown) > LOGGED_REJECTS:
+        log.warning("%d trace files rejected in all; see the file report", rejected.count())
     kept = verdicts.filter(F.col("kept")).select("source_file", "day")
     kept = bounded_broadcast(kept, max_broadcast_rows)
     if kept.limit(1).count() == 0:
