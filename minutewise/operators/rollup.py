@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutewise.functions.columns import folder_name, ratio, seconds_since_trace_start, event_instant_seconds
+from minutewise.functions.columns import clean_text, folder_name, ratio, seconds_since_trace_start, event_instant_seconds
 
 MINUTE_COLUMNS = ("day", "minute", "total", "cold", "cold_rate")
 
@@ -208,3 +208,33 @@ def landing_delay_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
         "max_delay",
     )
+
+
+def container_load(typed: DataFrame, key: str = "funcName") -> DataFrame:
+    """Per (function, day): how many containers served it and how hard each one worked.
+
+    A container is a (landing folder, podID) pair, since pod names repeat across clusters. Lines
+    are folded to one row per container first, then per function and day; both steps are hash
+    aggregations, so a busy function's lines are pre-combined in every task before each shuffle.
+    ``requests`` and ``cold`` cover all lines of the function-day; the per-container figures use
+    the lines with a pod (``unplaced_lines`` counts those without one).
+    """
+    pods = with_cluster(typed).withColumn("pod", clean_text("podID")).groupBy(key, "day", "cluster", "pod").agg(
+        *counts(()), F.count(F.lit(1)).alias("lines"))
+    placed = F.col("pod").isNotNull()
+    out = pods.groupBy(key, "day").agg(
+        F.count(F.when(placed, 1)).alias("containers"),
+        F.sum("total").cast("bigint").alias("requests"),
+        F.sum("cold").cast("bigint").alias("cold"),
+        F.sum(F.when(placed, F.col("total"))).alias("placed_requests"),
+        F.sum(F.when(placed, F.col("cold"))).alias("placed_cold"),
+        F.max(F.when(placed, F.col("total"))).alias("max_container_requests"),
+        F.coalesce(F.sum(F.when(~placed, F.col("lines"))), F.lit(0)).cast("bigint").alias("unplaced_lines"),
+    )
+    return out.select(
+        key, F.col("day").cast("int").alias("day"), "containers", "requests", "cold",
+        ratio("placed_requests", "containers").alias("requests_per_container"),
+        F.col("max_container_requests").cast("bigint").alias("max_container_requests"),
+        ratio("placed_cold", "containers").alias("cold_per_container"),
+        "unplaced_lines",
+    )

@@ -181,3 +181,8 @@ def keepalive_gap_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_rate_by_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function and day, the error share of cold versus warm requests."""
     return configuration.error_rate_by_cold_start(kept_typed(spark, tables_dir))
+
+
+def container_load_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function and day, the containers that served it and the load and cold starts per container."""
+    return rollup.container_load(kept_typed(spark, tables_dir))

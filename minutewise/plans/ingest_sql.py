@@ -311,3 +311,20 @@ SELECT funcName, day,
   cold_requests, cold_errors, CASE WHEN cold_requests = 0 THEN NULL ELSE cold_errors / cold_requests END AS cold_error_rate,
   warm_requests, warm_errors, CASE WHEN warm_requests = 0 THEN NULL ELSE warm_errors / warm_requests END AS warm_error_rate
 FROM g"""
+
+# A container is a (landing folder, podID) pair.
+CONTAINER_LOAD_BY_FUNCTION_SQL = f"""WITH {KEPT_LINES_CTE},
+pods AS (
+  SELECT funcName, CAST(day AS INTEGER) AS day, regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS cluster,
+    CASE WHEN podID IS NULL OR podID IN ('', 'NA', 'NaN', 'null') THEN NULL ELSE podID END AS pod,
+    count(requestID) AS requests, CAST(sum(is_cold) AS BIGINT) AS cold, count(*) AS lines
+  FROM typed GROUP BY ALL
+)
+SELECT funcName, day, count(pod) AS containers, sum(requests) AS requests, sum(cold) AS cold,
+  CASE WHEN count(pod) = 0 THEN NULL ELSE (sum(requests) FILTER (WHERE pod IS NOT NULL)) / count(pod) END
+    AS requests_per_container,
+  max(requests) FILTER (WHERE pod IS NOT NULL) AS max_container_requests,
+  CASE WHEN count(pod) = 0 THEN NULL ELSE (sum(cold) FILTER (WHERE pod IS NOT NULL)) / count(pod) END
+    AS cold_per_container,
+  coalesce(sum(lines) FILTER (WHERE pod IS NULL), 0) AS unplaced_lines
+FROM pods GROUP BY funcName, day"""

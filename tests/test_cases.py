@@ -307,3 +307,26 @@ def test_cold_start_cost_by_memory(configured):
     rest = got[("unknown", None)]
     # the unnamed function is not a distinct name, but its lines still count
     assert (rest["functions"], rest["requests"], rest["cold"], rest["deploy_seconds"]) == (1, 3, 2, 2.0)
+
+
+def test_container_load(spark):
+    def pod_line(path, time, rid, cost, pod):
+        return (path, HEADER, time, rid, "f", pod, 1, cost, 1.0, None, T0)
+
+    rows = [
+        pod_line("c1/day_1.csv", "0", "a", "1", "p0"),
+        pod_line("c1/day_1.csv", "5", "b", "0", "p0"),
+        pod_line("c1/day_1.csv", "9", None, "0", "p0"),
+        # the same pod name in another cluster is another container
+        pod_line("c2/day_1.csv", "7", "c", "2", "p0"),
+        pod_line("c2/day_1.csv", "8", "d", "0", "NA"),
+        pod_line("c2/day_1.csv", "8", "e", "1", None),
+    ]
+    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
+    (r,) = rollup.container_load(typed).collect()
+    assert (r["funcName"], r["day"], r["containers"], r["requests"], r["cold"]) == ("f", 1, 2, 5, 3)
+    # placed: c1/p0 has 2 requests (one line lacks an ID), c2/p0 has 1; 2 placed cold lines
+    assert r["requests_per_container"] == 1.5
+    assert r["max_container_requests"] == 2
+    assert r["cold_per_container"] == 1.0
+    assert r["unplaced_lines"] == 2
