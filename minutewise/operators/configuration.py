@@ -1,4 +1,4 @@
-"""How a function's configuration (memory, runtime, keep-alive) relates to its cold starts.
+"""What cold starts cost, and how a function's configuration (memory, runtime, keep-alive) relates to them.
 
 All three jobs start from typed lines of the kept trace and fold them to function-sized or
 instant-sized rows before anything is joined to the catalog, so the catalog join never sees the
@@ -159,3 +159,24 @@ def error_rate_by_cold_start(typed: DataFrame, key: str = "funcName") -> DataFra
         "cold_requests", "cold_errors", ratio("cold_errors", "cold_requests").alias("cold_error_rate"),
         "warm_requests", "warm_errors", ratio("warm_errors", "warm_requests").alias("warm_error_rate"),
     )
+
+
+def cold_runtime_penalty(typed: DataFrame, key: str = "funcName") -> DataFrame:
+    """Per function: mean execution time of cold versus warm requests and the difference.
+
+    A request is a line with a request ID; lines without an execution time count as requests
+    but not in the means. ``penalty_ms`` is the cold mean minus the warm mean (NULL when either
+    side has no timed request).
+    """
+    cold = F.col("is_cold") == 1
+    has_id = F.col("requestID").isNotNull()
+    out = typed.groupBy(key).agg(
+        F.count(F.when(has_id & cold, 1)).alias("cold_requests"),
+        F.count(F.when(has_id & ~cold, 1)).alias("warm_requests"),
+        F.avg(F.when(has_id & cold, F.col("runtimeMs"))).alias("mean_cold_runtime_ms"),
+        F.avg(F.when(has_id & ~cold, F.col("runtimeMs"))).alias("mean_warm_runtime_ms"),
+    )
+    return out.select(
+        key, "cold_requests", "warm_requests", "mean_cold_runtime_ms", "mean_warm_runtime_ms",
+        (F.col("mean_cold_runtime_ms") - F.col("mean_warm_runtime_ms")).alias("penalty_ms"),
+    )

@@ -186,3 +186,8 @@ def error_rate_by_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def container_load_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function and day, the containers that served it and the load and cold starts per container."""
     return rollup.container_load(kept_typed(spark, tables_dir))
+
+
+def cold_runtime_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function, how much longer cold requests run than warm ones."""
+    return configuration.cold_runtime_penalty(kept_typed(spark, tables_dir))

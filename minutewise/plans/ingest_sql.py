@@ -328,3 +328,14 @@ SELECT funcName, day, count(pod) AS containers, sum(requests) AS requests, sum(c
     AS cold_per_container,
   coalesce(sum(lines) FILTER (WHERE pod IS NULL), 0) AS unplaced_lines
 FROM pods GROUP BY funcName, day"""
+
+COLD_RUNTIME_PENALTY_SQL = f"""WITH {KEPT_LINES_CTE},
+g AS (
+  SELECT funcName,
+    count(*) FILTER (WHERE requestID IS NOT NULL AND is_cold = 1) AS cold_requests,
+    count(*) FILTER (WHERE requestID IS NOT NULL AND is_cold = 0) AS warm_requests,
+    avg(runtimeMs) FILTER (WHERE requestID IS NOT NULL AND is_cold = 1) AS mean_cold_runtime_ms,
+    avg(runtimeMs) FILTER (WHERE requestID IS NOT NULL AND is_cold = 0) AS mean_warm_runtime_ms
+  FROM typed GROUP BY funcName
+)
+SELECT *, mean_cold_runtime_ms - mean_warm_runtime_ms AS penalty_ms FROM g"""

@@ -330,3 +330,24 @@ def test_container_load(spark):
     assert r["max_container_requests"] == 2
     assert r["cold_per_container"] == 1.0
     assert r["unplaced_lines"] == 2
+
+
+def test_cold_runtime_penalty(spark):
+    def timed(time, rid, cost, ms, fn="f"):
+        return ("c/day_1.csv", HEADER, time, rid, fn, "p", 1, cost, ms, None, T0)
+
+    rows = [
+        timed("0", "a", "1", 300.0),
+        timed("1", "b", "2", 500.0),
+        timed("2", "c", "1", None),  # counted as a request, not in the mean
+        timed("3", None, "1", 9000.0),  # no request ID: not a request
+        timed("4", "d", "0", 100.0),
+        timed("5", "e", "", 150.0, fn="g"),
+    ]
+    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
+    got = {r["funcName"]: r for r in cfg.cold_runtime_penalty(typed).collect()}
+    f = got["f"]
+    assert (f["cold_requests"], f["warm_requests"]) == (3, 1)
+    assert (f["mean_cold_runtime_ms"], f["mean_warm_runtime_ms"], f["penalty_ms"]) == (400.0, 100.0, 300.0)
+    g = got["g"]
+    assert (g["cold_requests"], g["mean_cold_runtime_ms"], g["penalty_ms"]) == (0, None, None)
