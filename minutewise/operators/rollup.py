@@ -9,9 +9,10 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutewise.config import LABEL_THRESHOLD
 from minutewise.functions.columns import clean_text, folder_name, ratio, seconds_since_trace_start, event_instant_seconds
 
 MINUTE_COLUMNS = ("day", "minute", "total", "cold", "cold_rate")
@@ -238,3 +239,27 @@ def container_load(typed: DataFrame, key: str = "funcName") -> DataFrame:
         ratio("placed_cold", "containers").alias("cold_per_container"),
         "unplaced_lines",
     )
+
+
+def high_cold_streaks(minutes: DataFrame, keys=("funcName",), threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Per (*keys, day): runs of consecutive minutes whose cold rate is above ``threshold``.
+
+    A minute without lines has no row and so breaks a run. ``longest_start`` is the first minute
+    of the longest run (the earliest one on a tie). Runs are numbered by the usual
+    minute-minus-rank rule over the (series, day) window, at most 1,440 rows per group, and both
+    folds that follow reuse that window's partitioning, so the only shuffles are the rollup's and
+    the window's.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "day").orderBy("minute")
+    high = minutes.filter(F.col("cold_rate") > threshold).select(*keys, "day", "minute")
+    runs = high.withColumn("run", F.col("minute") - F.row_number().over(w)).groupBy(*keys, "day", "run").agg(
+        F.min("minute").alias("start"), F.count(F.lit(1)).alias("length"))
+    out = runs.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("streaks"),
+        F.sum("length").cast("bigint").alias("high_minutes"),
+        F.max("length").alias("longest_streak"),
+        F.min_by("start", F.struct((-F.col("length")).alias("neg_length"), F.col("start"))).alias("longest_start"),
+    )
+    return out.select(*keys, F.col("day").cast("int").alias("day"), "streaks", "high_minutes", "longest_streak",
+                      F.col("longest_start").cast("int").alias("longest_start"))

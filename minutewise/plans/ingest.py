@@ -191,3 +191,8 @@ def container_load_by_function(spark: SparkSession, tables_dir: str) -> DataFram
 def cold_runtime_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function, how much longer cold requests run than warm ones."""
     return configuration.cold_runtime_penalty(kept_typed(spark, tables_dir))
+
+
+def high_cold_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function and day, runs of consecutive minutes with a high cold rate and the longest one."""
+    return rollup.high_cold_streaks(minutes(spark, tables_dir, ("funcName",)))

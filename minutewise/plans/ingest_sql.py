@@ -339,3 +339,15 @@ g AS (
   FROM typed GROUP BY funcName
 )
 SELECT *, mean_cold_runtime_ms - mean_warm_runtime_ms AS penalty_ms FROM g"""
+
+# Runs of consecutive minutes with a cold rate above 0.25, per function and day.
+HIGH_COLD_STREAKS_SQL = f"""WITH {KEPT_LINES_CTE}, {minutes_cte(('funcName',))},
+high AS (
+  SELECT funcName, day, minute, minute - row_number() OVER (PARTITION BY funcName, day ORDER BY minute) AS run
+  FROM minutes WHERE cold_rate > 0.25
+),
+runs AS (SELECT funcName, day, run, min(minute) AS start, count(*) AS length FROM high GROUP BY ALL),
+ranked AS (SELECT *, max(length) OVER (PARTITION BY funcName, day) AS longest FROM runs)
+SELECT funcName, CAST(day AS INTEGER) AS day, count(*) AS streaks, sum(length) AS high_minutes,
+  max(length) AS longest_streak, CAST(min(start) FILTER (WHERE length = longest) AS INTEGER) AS longest_start
+FROM ranked GROUP BY funcName, day"""

@@ -351,3 +351,22 @@ def test_cold_runtime_penalty(spark):
     assert (f["mean_cold_runtime_ms"], f["mean_warm_runtime_ms"], f["penalty_ms"]) == (400.0, 100.0, 300.0)
     g = got["g"]
     assert (g["cold_requests"], g["mean_cold_runtime_ms"], g["penalty_ms"]) == (0, None, None)
+
+
+def test_high_cold_streaks(spark):
+    # minute, total, cold for function f: minute 2 sits exactly at the threshold; run 3-6; minute 7
+    # has no row, which breaks the run; run 8-10; minute 12 has no requests (NULL rate); run 13
+    f_rows = [(2, 4, 1), (3, 4, 2), (4, 2, 2), (5, 1, 1), (6, 2, 1), (8, 2, 1), (9, 2, 2), (10, 3, 3),
+              (11, 4, 0), (12, 0, 0), (13, 1, 1)]
+    # function h: two runs of equal length, the earlier one is reported
+    h_rows = [(0, 1, 1), (1, 1, 1), (2, 1, 0), (5, 1, 1), (6, 1, 1)]
+    frames = [minutes_frame(spark, f_rows, day=2).withColumn("funcName", F.lit("f")),
+              minutes_frame(spark, h_rows, day=2).withColumn("funcName", F.lit("h")),
+              minutes_frame(spark, [(0, 1, 0)], day=2).withColumn("funcName", F.lit("g"))]
+    m = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    got = {r["funcName"]: r for r in rollup.high_cold_streaks(m).collect()}
+    assert set(got) == {"f", "h"}
+    f = got["f"]
+    assert (f["day"], f["streaks"], f["high_minutes"], f["longest_streak"], f["longest_start"]) == (2, 3, 8, 4, 3)
+    h = got["h"]
+    assert (h["streaks"], h["high_minutes"], h["longest_streak"], h["longest_start"]) == (2, 4, 2, 0)
