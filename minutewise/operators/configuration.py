@@ -1,6 +1,6 @@
 """What cold starts cost, and how a function's configuration (memory, runtime, keep-alive) relates to them.
 
-All three jobs start from typed lines of the kept trace and fold them to function-sized or
+All jobs here start from typed lines of the kept trace and fold them to function-sized or
 instant-sized rows before anything is joined to the catalog, so the catalog join never sees the
 raw trace. The per-function folds are hash aggregations with a map-side partial step, so a
 function that owns a large share of the lines is pre-combined in every task before the shuffle;
