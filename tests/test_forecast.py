@@ -1,4 +1,4 @@
-"""The forecasting chain: baseline summary row, bundle round trip, stopping rule, importances."""
+"""The forecasting chain: baseline summary row, bundle round trip, stopping rule, importances, held-out AUC."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +53,10 @@ def test_top_features(spark, result):
     imps = [r["importance"] for r in top]
     assert imps == sorted(imps, reverse=True)
     assert sum(result.bundle.forest.featureImportances.toArray()) == pytest.approx(1.0)
+
+
+def test_models_beat_chance_on_held_out_days(result):
+    # test days are never seen in training or in choosing the stopping round
+    auc = {r["model"]: r["auc"] for r in result.metrics.collect()}
+    assert len(auc) == 3
+    assert all(v > 0.6 for v in auc.values()), auc
