@@ -28,6 +28,8 @@ def line(path, time, rid, cost, header=HEADER, fn="f", err=None):
 
 @pytest.fixture(scope="module")
 def landed(spark):
+    # Made-up trace lines, with deliberately broken files: no day in the name, a missing time,
+    # junk cost text and a header without requestID.
     rows = [
         line("c/day_0.csv", "0", "a", "0"),
         line("c/day_0.csv", "59.9", "b", "0.2"),
@@ -228,6 +230,7 @@ def test_summary_arithmetic(spark):
 
 
 def test_csv_round_trip_binds_columns_by_name(spark, tmp_path):
+    # Made-up trace files; day_x.csv is deliberately misnamed.
     folder = tmp_path / "r1"
     folder.mkdir()
     (folder / "day_0.csv").write_text("time,requestID,deployDependencyCost\n0,a,0\n59.9,b,0.2\n60,c,\n61,,0.5\n")
