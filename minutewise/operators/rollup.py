@@ -9,11 +9,22 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutewise.config import LABEL_THRESHOLD
-from minutewise.functions.columns import clean_text, folder_name, ratio, seconds_since_trace_start, event_instant_seconds
+from minutewise.functions.columns import (
+    clean_text,
+    cold_flag,
+    event_instant_seconds,
+    folder_name,
+    minute_of_day,
+    ratio,
+    seconds_since_trace_start,
+    text_number,
+)
+from minutewise.sources import trace as tr
 
 MINUTE_COLUMNS = ("day", "minute", "total", "cold", "cold_rate")
 
@@ -43,6 +54,48 @@ def minute_rollup(typed: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def kept_minute_rollup(landed: DataFrame, keys=()) -> DataFrame:
+    """The minute rollup of the kept trace files from a single scan of the landed trace.
+
+    Equal to ``minute_rollup(typed_lines(kept_lines(landed)), keys)``, but the trace is read once:
+    lines are folded to one row per (file, *keys, minute) with their counts and the file
+    checks' line flags (a hash aggregation with a map-side partial step). That partial table,
+    far smaller than the lines, is persisted in memory and on disk; the file verdicts are folded
+    from it, and only the kept files' partial rows are summed to minute rows. Its lineage is
+    one scan and one aggregation, so blocks lost with an executor are recomputed from the scan.
+    ``cluster`` in ``keys`` is the landing folder.
+    """
+    keys = list(keys)
+    line_keys = [k for k in keys if k != "cluster"]
+    lines = landed.select(
+        "source_file", *line_keys,
+        minute_of_day(text_number("time")).alias("minute"),
+        "requestID",
+        cold_flag(text_number("deployDependencyCost")).alias("is_cold"),
+        *tr.line_flags(),
+    )
+    partial = lines.groupBy("source_file", *line_keys, "minute").agg(
+        F.count(F.lit(1)).alias("rows"), *counts(()), *tr.folded_flags())
+    partial = partial.persist(StorageLevel.MEMORY_AND_DISK)
+    per_file = partial.groupBy("source_file").agg(F.sum("rows").alias("rows"), *tr.folded_flags())
+    kept = tr.kept_files(tr.verdicts_from_flags(per_file))
+    rows = partial.join(kept, "source_file", "inner")
+    if "cluster" in keys:
+        rows = with_cluster(rows)
+    out = rows.groupBy(*keys, "day", "minute").agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum("cold"), F.lit(0)).cast("bigint").alias("cold"),
+    )
+    return out.select(
+        *keys,
+        F.col("day").cast("int").alias("day"),
+        F.col("minute").cast("int").alias("minute"),
+        "total",
+        "cold",
+        ratio("cold", "total").alias("cold_rate"),
+    )
+
+
 def with_cluster(typed: DataFrame) -> DataFrame:
     """Adds ``cluster``: the landing folder, the part of source_file before its last '/'."""
     return typed.withColumn("cluster", folder_name("source_file"))

@@ -26,11 +26,8 @@ def kept_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minutes(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
-    """The minute series of the kept trace, per ``keys`` (lazy, not written)."""
-    typed = kept_typed(spark, tables_dir)
-    if "cluster" in keys:
-        typed = rollup.with_cluster(typed)
-    return rollup.minute_rollup(typed, keys)
+    """The minute series of the kept trace, per ``keys``, from one scan of the trace."""
+    return rollup.kept_minute_rollup(tables.requests(spark, tables_dir), keys)
 
 
 def feature_table(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:

@@ -56,26 +56,22 @@ def header_has(header_col: str = "file_header", names=REQUIRED_TRACE_COLUMNS):
     return F.coalesce(cond, F.lit(False))
 
 
-def file_verdicts(landed: DataFrame) -> DataFrame:
-    """One row per landed file: its day, line count and whether it is kept, with the reason.
-
-    Columns: source_file, day, rows, kept, reason. The reason is the first that applies of
-    bad_name, missing_column, bad_time, bad_cost; NULL for a kept file. The per-line checks are
-    folded by a partial aggregation before the shuffle, so the shuffle carries one row per file
-    per map task.
-    """
-    flagged = landed.select(
-        "source_file",
+def line_flags() -> list:
+    """The per-line checks a file verdict folds: missing required column, bad time, junk cost."""
+    return [
         (~header_has()).alias("missing_col"),
         (~is_finite_number("time")).alias("bad_time"),
         is_bad_number("deployDependencyCost").alias("bad_cost"),
-    )
-    per_file = flagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.bool_or("missing_col").alias("missing_col"),
-        F.bool_or("bad_time").alias("bad_time"),
-        F.bool_or("bad_cost").alias("bad_cost"),
-    )
+    ]
+
+
+def folded_flags() -> list:
+    """Line flags (or already folded flags) folded further: true when any line had the flag."""
+    return [F.bool_or(c).alias(c) for c in ("missing_col", "bad_time", "bad_cost")]
+
+
+def verdicts_from_flags(per_file: DataFrame) -> DataFrame:
+    """File verdicts from one row per file holding ``rows`` and the folded line flags."""
     day = day_from_file_name("source_file")
     reason = (
         F.when(day.isNull(), F.lit(REASON_BAD_NAME))
@@ -92,6 +88,19 @@ def file_verdicts(landed: DataFrame) -> DataFrame:
     )
 
 
+def file_verdicts(landed: DataFrame) -> DataFrame:
+    """One row per landed file: its day, line count and whether it is kept, with the reason.
+
+    Columns: source_file, day, rows, kept, reason. The reason is the first that applies of
+    bad_name, missing_column, bad_time, bad_cost; NULL for a kept file. The per-line checks are
+    folded by a partial aggregation before the shuffle, so the shuffle carries one row per file
+    per map task.
+    """
+    per_file = landed.select("source_file", *line_flags()).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), *folded_flags())
+    return verdicts_from_flags(per_file)
+
+
 def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The kept files as (source_file, day), counted and broadcast when small enough.
 

@@ -79,6 +79,17 @@ def test_cluster_is_the_folder(landed):
     assert got == {"c", "d"}
 
 
+@pytest.mark.parametrize("keys", [(), ("funcName",), ("cluster",)])
+def test_one_scan_rollup_equals_the_line_rollup(landed, keys):
+    typed = tr.typed_lines(tr.kept_lines(landed))
+    if "cluster" in keys:
+        typed = rollup.with_cluster(typed)
+    want = rollup.minute_rollup(typed, keys)
+    got = rollup.kept_minute_rollup(landed, keys)
+    assert got.schema == want.schema
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_no_kept_file_is_an_error(spark, landed):
     with pytest.raises(tr.NoTraceFileKept):
         tr.kept_lines(landed.filter(F.col("source_file") == "c/day_x.csv"))
