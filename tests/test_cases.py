@@ -225,6 +225,7 @@ def test_checkpoint_choice(spark):
 
 
 def test_summary_arithmetic(spark):
+    # Made-up decision counts over 8,460 scored minutes per strategy.
     def rows(strategy, tp, fp, fn, tn):
         return ([(strategy, 1, 0)] * tp + [(strategy, 1, 0)] * fp + [(strategy, 0, 1)] * fn + [(strategy, 0, 0)] * tn)
     data = rows(NO_WARMING, 0, 0, 6857, 1603) + rows(FIXED_THRESHOLD, 6082, 426, 775, 1177) + \
