@@ -180,3 +180,49 @@ def cold_runtime_penalty(typed: DataFrame, key: str = "funcName") -> DataFrame:
         key, "cold_requests", "warm_requests", "mean_cold_runtime_ms", "mean_warm_runtime_ms",
         (F.col("mean_cold_runtime_ms") - F.col("mean_warm_runtime_ms")).alias("penalty_ms"),
     )
+
+
+# Keep-alive multiples tried by the what-if replay: the configured value and 2, 5 and 10 times it.
+KEEPALIVE_MULTIPLES = (1, 2, 5, 10)
+
+
+def keepalive_what_if(typed: DataFrame, catalog: DataFrame, multiples=KEEPALIVE_MULTIPLES, key: str = "funcName",
+                      bucket_seconds: int = 60, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Per function and keep-alive multiple: arrivals that would find no warm container.
+
+    Under a keep-alive of ``multiple * keepAliveSec`` an arrival starts a container when the idle
+    gap before it is longer than that, or when it is the function's first arrival
+    (``idle_arrivals``); ``cold_lines`` are the observed cold lines at those arrivals and
+    ``idle_share`` is idle arrivals per arrival. Functions without a configured keep-alive are
+    left out. Each multiple is one aggregate column of a single pass, unpivoted afterwards.
+    """
+    gaps = request_gaps(typed, key, bucket_seconds)
+    ka = catalog.select(key, "keepAliveSec").dropDuplicates([key]).filter(F.col("keepAliveSec").isNotNull())
+    rows = gaps.join(bounded_broadcast(ka, max_broadcast_rows), key, "inner")
+
+    def starts(m):
+        return F.col("gap_sec").isNull() | (F.col("gap_sec") > F.col("keepAliveSec") * F.lit(m))
+
+    aggs = [F.first("keepAliveSec").alias("keepAliveSec"), F.count(F.lit(1)).alias("instants")]
+    for m in multiples:
+        aggs.append(F.count(F.when(starts(m), 1)).alias(f"idle_{m}"))
+        aggs.append(F.coalesce(F.sum(F.when(starts(m), F.col("cold"))), F.lit(0)).cast("bigint").alias(f"cold_{m}"))
+    per_fn = rows.groupBy(key).agg(*aggs)
+    long = per_fn.select(
+        key, "keepAliveSec", "instants",
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("multiple"), F.col(f"idle_{m}").alias("idle_arrivals"),
+                     F.col(f"cold_{m}").alias("cold_lines"))
+            for m in multiples
+        ])).alias("w"),
+    )
+    return long.select(
+        key,
+        F.col("keepAliveSec").cast("int").alias("keepAliveSec"),
+        F.col("w.multiple").cast("int").alias("multiple"),
+        (F.col("keepAliveSec") * F.col("w.multiple")).cast("bigint").alias("keepalive_sec"),
+        "instants",
+        F.col("w.idle_arrivals").alias("idle_arrivals"),
+        F.col("w.cold_lines").alias("cold_lines"),
+        ratio("w.idle_arrivals", "instants").alias("idle_share"),
+    )

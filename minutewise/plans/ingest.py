@@ -193,3 +193,8 @@ def cold_runtime_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_cold_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function and day, runs of consecutive minutes with a high cold rate and the longest one."""
     return rollup.high_cold_streaks(minutes(spark, tables_dir, ("funcName",)))
+
+
+def keepalive_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function, arrivals that would start a container under 1, 2, 5 and 10 times its keep-alive."""
+    return configuration.keepalive_what_if(kept_typed(spark, tables_dir), tables.func_catalog(spark, tables_dir))

@@ -351,3 +351,27 @@ ranked AS (SELECT *, max(length) OVER (PARTITION BY funcName, day) AS longest FR
 SELECT funcName, CAST(day AS INTEGER) AS day, count(*) AS streaks, sum(length) AS high_minutes,
   max(length) AS longest_streak, CAST(min(start) FILTER (WHERE length = longest) AS INTEGER) AS longest_start
 FROM ranked GROUP BY funcName, day"""
+
+# Arrivals starting a container under 1, 2, 5 and 10 times the configured keep-alive.
+KEEPALIVE_WHAT_IF_SQL = f"""WITH {KEPT_LINES_CTE},
+inst AS (
+  SELECT funcName,
+    CAST(day AS DOUBLE) * 86400 + (CASE WHEN t % 86400 < 0 THEN (t % 86400 + 86400) % 86400 ELSE t % 86400 END) AS instant,
+    CAST(sum(is_cold) AS BIGINT) AS cold
+  FROM typed GROUP BY ALL
+),
+gaps AS (
+  SELECT *, instant - lag(instant) OVER (PARTITION BY funcName ORDER BY instant) AS gap_sec FROM inst
+),
+j AS (
+  SELECT g.*, c.keepAliveSec AS ka, m.multiple
+  FROM gaps g JOIN func_catalog c ON g.funcName = c.funcName
+  CROSS JOIN (VALUES (1), (2), (5), (10)) AS m(multiple)
+  WHERE c.keepAliveSec IS NOT NULL
+)
+SELECT funcName, CAST(any_value(ka) AS INTEGER) AS keepAliveSec, CAST(multiple AS INTEGER) AS multiple,
+  CAST(any_value(ka) * multiple AS BIGINT) AS keepalive_sec, count(*) AS instants,
+  count(*) FILTER (WHERE gap_sec IS NULL OR gap_sec > ka * multiple) AS idle_arrivals,
+  coalesce(sum(cold) FILTER (WHERE gap_sec IS NULL OR gap_sec > ka * multiple), 0) AS cold_lines,
+  (count(*) FILTER (WHERE gap_sec IS NULL OR gap_sec > ka * multiple)) / count(*) AS idle_share
+FROM j GROUP BY funcName, multiple"""

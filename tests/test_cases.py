@@ -385,3 +385,15 @@ def test_high_cold_streaks(spark):
     assert (f["day"], f["streaks"], f["high_minutes"], f["longest_streak"], f["longest_start"]) == (2, 3, 8, 4, 3)
     h = got["h"]
     assert (h["streaks"], h["high_minutes"], h["longest_streak"], h["longest_start"]) == (2, 4, 2, 0)
+
+
+def test_keepalive_what_if(configured):
+    typed, catalog = configured
+    got = {(r["funcName"], r["multiple"]): r for r in cfg.keepalive_what_if(typed, catalog).collect()}
+    # only k has a keep-alive (60 s); its gaps are 30, 70, 60, 86245 and 86385 after the first arrival
+    assert {f for f, _ in got} == {"k"}
+    one, two, ten = got[("k", 1)], got[("k", 2)], got[("k", 10)]
+    assert (one["keepalive_sec"], one["instants"], one["idle_arrivals"], one["cold_lines"]) == (60, 6, 4, 3)
+    # at 120 s the 70 s gap stays warm
+    assert (two["idle_arrivals"], two["cold_lines"]) == (3, 2)
+    assert ten["idle_arrivals"] == 3 and ten["idle_share"] == pytest.approx(0.5)

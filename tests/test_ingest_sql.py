@@ -30,6 +30,7 @@ CASES = {
     "container_load_by_function": (q.container_load_by_function, sql.CONTAINER_LOAD_BY_FUNCTION_SQL),
     "cold_runtime_penalty": (q.cold_runtime_penalty, sql.COLD_RUNTIME_PENALTY_SQL),
     "high_cold_streaks": (q.high_cold_streaks, sql.HIGH_COLD_STREAKS_SQL),
+    "keepalive_what_if": (q.keepalive_what_if, sql.KEEPALIVE_WHAT_IF_SQL),
     "rolling_features": (q.rolling_features, sql.ROLLING_FEATURES_SQL),
     "lag_trend_features": (q.lag_trend_features, sql.LAG_TREND_FEATURES_SQL),
     "day_normalized_volume": (q.day_normalized_volume, sql.DAY_NORMALIZED_VOLUME_SQL),
