@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -54,7 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
             spark.sparkContext.setCheckpointDir(path)
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # Local mode runs on one machine, so a private temporary folder is shared by definition.
         path = tempfile.mkdtemp(prefix="minutewise-")
         spark.sparkContext.setCheckpointDir(path)
@@ -70,15 +71,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist a small side, count it, and mark it for broadcast only when it fits.
+    """Write a small side, count it, and mark it for broadcast only when it fits.
 
     Above the bound the frame is returned unmarked, so the join falls back to a shuffle join
     (with AQE skew handling) instead of flooding executors.
     """
-    df = df.persist()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df = write_table(df, fresh_path(df.sparkSession, "small-side"))
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> DataFrame:
