@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,11 @@ from pyspark.sql import functions as F
 from minutewise.functions.shipping import ship_package
 from minutewise.llm.words import split_words, text_slices
 
+#: Words whose ids are remembered in each of two generations, and words encoded in one call.
 MEMO_WORDS = 300_000
+CALL_WORDS = 4096
+#: Text in one shard. Longer shards meet fewer new words for their size.
+SHARD_BYTES = 128 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
 
@@ -49,7 +54,8 @@ class Encoder:
         self.end_id, self.by_word = end_id, by_word
         largest = max(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
         self.width = 2 if largest < 1 << 16 else 4
-        self.memo: dict[str, list[int]] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -62,15 +68,10 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, lower=False)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = [w for w in words.distinct if w not in self.memo]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.memo[word] = found.ids
         # One more entry stands for the end of a document.
-        pieces = [*(self.memo[w] for w in words.distinct), [self.end_id]]
-        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        table = np.fromiter((i for p in pieces for i in p), dtype=f"<u{self.width}", count=int(lengths.sum()))
+        pieces = [*self._ids_of(words.distinct), np.array([self.end_id], dtype=f"<u{self.width}").tobytes()]
+        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // self.width
+        table = np.frombuffer(b"".join(pieces), dtype=f"<u{self.width}")
         ends = np.cumsum(words.counts + 1) - 1
         is_word = np.ones(len(words.index) + len(texts), dtype=bool)
         is_word[ends] = False
@@ -84,6 +85,24 @@ class Encoder:
         return ids, per_text
 
 
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """Each word's ids; those of words met lately are remembered."""
+        if len(self.recent) > MEMO_WORDS:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for word in words:
+            if word not in self.recent:
+                if known := self.older.get(word):
+                    self.recent[word] = known
+                else:
+                    new.append(word)
+        for start in range(0, len(new), CALL_WORDS):
+            some = new[start:start + CALL_WORDS]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.recent[word] = array("H" if self.width == 2 else "I", found.ids).tobytes()
+        return [self.recent[word] for word in words]
+
+
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """The store that holds a path, with memory mapping where the path is a mounted folder."""
     if path.startswith("file:"):
@@ -131,7 +150,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "n_docs": [sum(map(len, offsets)) - 1], "n_tokens": [total],
             })
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    ordered = docs.select("doc_id", "text").repartitionByRange(1 + size // SHARD_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{path}/manifest")
 
 
