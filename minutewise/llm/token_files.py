@@ -34,8 +34,8 @@ from minutewise.llm.words import split_words, text_slices
 #: Words whose ids are remembered in each of two generations, and words encoded in one call.
 MEMO_WORDS = 300_000
 CALL_WORDS = 4096
-#: Text in one shard. Longer shards meet fewer new words for their size.
-SHARD_BYTES = 128 << 20
+#: Text in one shard.
+SHARD_BYTES = 32 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
 
@@ -89,13 +89,9 @@ class Encoder:
         """Each word's ids; those of words met lately are remembered."""
         if len(self.recent) > MEMO_WORDS:
             self.recent, self.older = {}, self.recent
-        new = []
-        for word in words:
-            if word not in self.recent:
-                if known := self.older.get(word):
-                    self.recent[word] = known
-                else:
-                    new.append(word)
+        missing = [word for word in words if word not in self.recent]
+        self.recent.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.older]
         for start in range(0, len(new), CALL_WORDS):
             some = new[start:start + CALL_WORDS]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
@@ -103,6 +99,22 @@ class Encoder:
         return [self.recent[word] for word in words]
 
 
+def worker_encoder(tokenizer_file: str, end_id: int, by_word: bool) -> Encoder:
+    """This worker process's encoder, which keeps the words it has met from task to task.
+
+    Task code is sent along with each task, so its own global names last for that task only; the
+    tokenizers module stays as long as the process.
+    """
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("minutewise_encoders", {})
+    key = (tokenizer_file, end_id, by_word)
+    if key not in encoders:
+        encoders.clear()
+        encoders[key] = Encoder(*key)
+    return encoders[key]
+
+
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """The store that holds a path, with memory mapping where the path is a mounted folder."""
     if path.startswith("file:"):
@@ -127,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         total, offsets = 0, [np.zeros(1, dtype="<u8")]
         for batch in batches:
             if encoder is None:
-                encoder = Encoder(tokenizer_file, end_id, by_word)
+                encoder = worker_encoder(tokenizer_file, end_id, by_word)
                 store.create_dir(folder, recursive=True)
                 ids_out = store.open_output_stream(f"{folder}/{name}.ids")
                 keys_out = store.open_output_stream(f"{folder}/{name}.keys")
