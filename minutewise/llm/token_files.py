@@ -32,10 +32,8 @@ from minutewise.functions.shipping import ship_package
 from minutewise.llm.words import split_words, text_slices
 
 #: Words whose ids are remembered in each of two generations, and words encoded in one call.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 400_000
 CALL_WORDS = 4096
-#: Text in one shard.
-SHARD_BYTES = 32 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
 
@@ -162,8 +160,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "n_docs": [sum(map(len, offsets)) - 1], "n_tokens": [total],
             })
 
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    ordered = docs.select("doc_id", "text").repartitionByRange(1 + size // SHARD_BYTES, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{path}/manifest")
 
 

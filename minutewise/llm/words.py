@@ -49,7 +49,8 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     text = np.repeat(np.arange(len(texts), dtype=np.int64), lengths)
     flat = lists.flatten()
     real = pc.greater(pc.binary_length(flat), 0)
-    flat, text = flat.filter(real), text[real.to_numpy(zero_copy_only=False)]
+    if not pc.all(real).as_py():
+        flat, text = flat.filter(real), text[real.to_numpy(zero_copy_only=False)]
     coded = flat.dictionary_encode()
     return Words(coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), text,
                  np.bincount(text, minlength=len(texts)))
