@@ -6,7 +6,7 @@ differ in at most 25 slots, the slots are split into 13 chunks: by the pigeonhol
 differs in one slot at most. So each chunk is looked up with every one of its slots left out in turn.
 
 Documents with equal sets count as one. Within each group of documents that share a chunk, all are
-compared with a few members first, and what that links into one component needs no further pairs.
+compared with one member a few times, and what that links into one component needs no further pairs.
 Members of different components are then compared in blocks, so every pair of the group that could
 still join two components is tried. Links hold only if the full sets are similar enough.
 """
@@ -29,8 +29,10 @@ from minutewise.session import fresh_path, write_table
 SLOTS = 64
 CHUNKS = 13
 MAX_DIFFERENT = 25
-#: Members of a group that all others are compared with first.
-PIVOTS = 2
+#: How often all members of a group are compared with one of them before blocks are compared.
+PIVOT_ROUNDS = 3
+#: Where each chunk starts, and the end.
+BOUNDS = np.linspace(0, SLOTS, CHUNKS + 1).astype(int)
 #: Largest number of members compared in one block.
 BLOCK = 1024
 #: Shingle hashes keep 52 bits, which leaves 12 for a text's place in its slice.
@@ -116,9 +118,8 @@ def _signature_rows(column: pa.Array) -> np.ndarray:
 
 
 def chunk_keys(signature: np.ndarray) -> Iterator[np.ndarray]:
-    """For each chunk and each of its slots, a hash of the chunk's other slots."""
-    bounds = np.linspace(0, SLOTS, CHUNKS + 1).astype(int)
-    for chunk, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+    """For each slot, a hash of the other slots of its chunk."""
+    for chunk, (start, end) in enumerate(zip(BOUNDS[:-1], BOUNDS[1:], strict=True)):
         for missing in range(start, end):
             key = np.full(len(signature), chunk * SLOTS + missing, dtype=np.uint64)
             for slot in range(start, end):
@@ -127,15 +128,29 @@ def chunk_keys(signature: np.ndarray) -> Iterator[np.ndarray]:
             yield mix(key).view(np.int64)
 
 
+def first_shared_slot(different: np.ndarray) -> np.ndarray:
+    """The first slot whose key two signatures share, from which of their slots differ.
+
+    A pair meets under each key it shares, and this picks the one under which it counts.
+    """
+    count = np.add.reduceat(different, BOUNDS[:-1], axis=1, dtype=np.int64)
+    chunk = np.argmax(count <= 1, axis=1)
+    place = np.arange(SLOTS)
+    inside = (place >= BOUNDS[chunk][:, None]) & (place < BOUNDS[chunk + 1][:, None])
+    differs = np.argmax(inside & different, axis=1)
+    return np.where(count[np.arange(len(chunk)), chunk] == 0, BOUNDS[chunk], differs)
+
+
 def _memberships(classes: DataFrame) -> DataFrame:
-    """(key, node): every lookup key of every document class."""
+    """(key, slot, node): every lookup key of every document class."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _signature_rows(batch.column("signature"))
-            for key in chunk_keys(rows):
-                yield pa.RecordBatch.from_pydict({"key": key, "node": batch.column("node")})
+            for slot, key in enumerate(chunk_keys(rows)):
+                yield pa.RecordBatch.from_pydict({
+                    "key": key, "slot": np.full(len(key), slot, dtype=np.int32), "node": batch.column("node")})
 
-    return classes.select("node", "signature").mapInArrow(keys, "key long, node long")
+    return classes.select("node", "signature").mapInArrow(keys, "key long, slot int, node long")
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -148,15 +163,16 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -
 
 
 def _pairs_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs of ``members`` (block, side, node, component, signature) of one block that may link components.
+    """Pairs of ``members`` (block, slot, side, node, component, signature) of one block that may link components.
 
-    Rows come sorted by block. Members of the same side of a mixed block meet elsewhere.
+    Each pair is returned once. Rows come sorted by block. Members of the same side of a mixed block meet elsewhere.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            block, side, node, component = (table[c].to_numpy() for c in ("block", "side", "node", "component"))
+            block, slot, side, node, component = (
+                table[c].to_numpy() for c in ("block", "slot", "side", "node", "component"))
             rows = _signature_rows(table["signature"])
             found = [np.zeros((0, 2), dtype=np.int64)]
             for gap in range(1, len(block)):
@@ -164,9 +180,12 @@ def _pairs_in_blocks(members: DataFrame) -> DataFrame:
                 if not len(at):
                     break
                 at = at[(component[at] != component[at + gap]) & ((side[at] != side[at + gap]) | (side[at] < 0))]
-                at = at[(rows[at] != rows[at + gap]).sum(axis=1) <= MAX_DIFFERENT]
+                different = rows[at] != rows[at + gap]
+                near = different.sum(axis=1) <= MAX_DIFFERENT
+                at, different = at[near], different[near]
+                at = at[first_shared_slot(different) == slot[at]]
                 found.append(np.sort(np.stack([node[at], node[at + gap]], axis=1), axis=1))
-            both = np.unique(np.concatenate(found), axis=0)
+            both = np.concatenate(found)
             return pa.RecordBatch.from_pydict({"a": both[:, 0], "b": both[:, 1]})
 
         for batch in batches:
@@ -182,7 +201,28 @@ def _pairs_in_blocks(members: DataFrame) -> DataFrame:
         if held:
             yield pairs(pa.Table.from_batches(held))
 
-    return members.mapInArrow(compare, "a long, b long").distinct()
+    return members.mapInArrow(compare, "a long, b long")
+
+
+def _open_members(shared: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``shared`` with each member's component, without the keys whose members are all in one."""
+    if known is None:
+        return shared.withColumn("component", F.col("node"))
+    placed = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(open_keys.select("key"), "key", "left_semi")
+
+
+def _pairs_with_pivots(members: DataFrame, round_no: int) -> DataFrame:
+    """Each member with one of its key's other components.
+
+    The first round draws the same few members for all keys, which gives few pairs; later ones draw anew
+    for each key, so that a text that was not similar to the first meets many others.
+    """
+    draw = F.xxhash64("node") if round_no == 0 else F.xxhash64("node", "key", F.lit(round_no))
+    pivots = members.groupBy("key").agg(F.min(F.struct(draw.alias("draw"), "node", "component")).alias("pivot"))
+    pairs = members.join(pivots, "key").where("component <> pivot.component")
+    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
@@ -202,26 +242,23 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
 
     # Sets of n members need n / (n + 1) >= percent to be linked with a different one.
     memberships = _memberships(classes.where(100 * F.col("n_shingles") >= rule.percent * (F.col("n_shingles") + 1)))
-    picks = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("draw"), "node"))["node"].alias(f"pivot{i}") for i in range(PIVOTS)]
-    groups = memberships.groupBy("key").agg(F.count(F.lit(1)).alias("members"), *picks).where("members > 1")
+    groups = memberships.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = write_table(memberships.join(groups, "key"), fresh_path(spark, "shared-chunks"))
-
-    stars = shared.select("node", F.explode(F.array(*(f"pivot{i}" for i in range(PIVOTS)))).alias("pivot")).where("node <> pivot")
-    stars = stars.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     sets = write_table(_shingle_sets_of(docs, classes.join(shared.select("node").distinct(), "node", "left_semi"), rule),
                        fresh_path(spark, "candidate-sets"))
-    links = write_table(_similar_pairs(_close(stars, classes), sets, rule), fresh_path(spark, "near-links"))
-    known = connected_components(links)
 
-    placed = shared.select("key", "members", "node").join(known, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    split_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    links, known = None, None
+    for round_no in range(PIVOT_ROUNDS):
+        pairs = _close(_pairs_with_pivots(_open_members(shared, known), round_no), classes)
+        found = write_table(_similar_pairs(pairs, sets, rule), fresh_path(spark, "near-links"))
+        links = found if links is None else links.union(found)
+        known = connected_components(links)
+
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    cells = placed.join(split_keys.select("key"), "key", "left_semi").withColumns({"blocks": blocks, "own": own})
-    cells = cells.select("key", "node", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    cells = cells.select(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+    cells = _open_members(shared, known).withColumns({"blocks": blocks, "own": own})
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "slot",
         F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "node", "component")
     cells = cells.join(classes.select("node", "signature"), "node")
     open_pairs = _pairs_in_blocks(cells.repartition("block").sortWithinPartitions("block"))

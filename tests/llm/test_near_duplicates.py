@@ -7,7 +7,8 @@ import pyarrow as pa
 
 from minutewise.llm.components import connected_components
 from minutewise.llm.near_duplicates import (
-    MAX_DIFFERENT, NearDuplicateRule, chunk_keys, drop_near_duplicates, near_duplicates, shingle_sets, signatures,
+    MAX_DIFFERENT, NearDuplicateRule, chunk_keys, drop_near_duplicates, first_shared_slot, near_duplicates,
+    shingle_sets, signatures,
 )
 
 
@@ -75,10 +76,9 @@ def test_close_signatures_share_a_key():
     changed = rows.copy()
     for row in changed:
         row[rng.choice(64, MAX_DIFFERENT, replace=False)] += 1
-    shared = np.zeros(300, dtype=bool)
-    for a, b in zip(chunk_keys(rows), chunk_keys(changed), strict=True):
-        shared |= a == b
-    assert shared.all()
+    shared = np.array([a == b for a, b in zip(chunk_keys(rows), chunk_keys(changed), strict=True)])
+    assert shared.any(axis=0).all()
+    assert (first_shared_slot(rows != changed) == shared.argmax(axis=0)).all()
 
 
 def test_signatures_estimate_similarity():
