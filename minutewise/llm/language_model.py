@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
-from minutewise.llm.words import mix, split_words, text_slices, word_hashes
+from minutewise.llm.words import mix, returns_memory, split_words, text_slices, word_hashes
 from minutewise.session import fresh_path, write_table
 
 #: What a chunk's documents are for.
 COUNTED, TUNED, SCORED = 0, 1, 2
+#: Text in one chunk.
+CHUNK_BYTES = 8 << 20
 #: Tokens whose keys one range of hashes holds, on average.
 TOKENS_PER_RANGE = 2_000_000
 BUCKETS = 40
@@ -70,7 +72,7 @@ def chunk_documents(docs: DataFrame, folds: Folds) -> DataFrame:
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, CHUNK_BYTES):
                 role = np.array([folds.role(i) for i in part.column("doc_id").to_pylist()], dtype=np.int8)
                 for kind in np.unique(role):
                     own = part.filter(pa.array(role == kind))
@@ -82,7 +84,7 @@ def chunk_documents(docs: DataFrame, folds: Folds) -> DataFrame:
                         "hashes": [word_hashes(words.distinct).tobytes()], "words": [_narrow(words.index)]})
 
     return docs.select("doc_id", "text").mapInArrow(
-        chunks, "chunk long, role int, doc_ids array<long>, lengths binary, n_tokens long, hashes binary, words binary")
+        returns_memory(chunks), "chunk long, role int, doc_ids array<long>, lengths binary, n_tokens long, hashes binary, words binary")
 
 
 @dataclass

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
 from minutewise.llm.components import connected_components
-from minutewise.llm.words import mix, split_words, text_slices, word_hashes
+from minutewise.llm.words import mix, returns_memory, split_words, text_slices, word_hashes
 from minutewise.session import fresh_path, write_table
 
 SLOTS = 64
@@ -110,7 +110,7 @@ def describe_documents(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
                 })
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, high long, low long, signature binary")
+        returns_memory(describe), "doc_id long, text_hash long, n_shingles long, high long, low long, signature binary")
 
 
 def _signature_rows(column: pa.Array) -> np.ndarray:
@@ -216,10 +216,10 @@ def _open_members(shared: DataFrame, known: DataFrame | None) -> DataFrame:
 def _pairs_with_pivots(members: DataFrame, round_no: int) -> DataFrame:
     """Each member with one of its key's other components.
 
-    The first round draws the same few members for all keys, which gives few pairs; later ones draw anew
-    for each key, so that a text that was not similar to the first meets many others.
+    All keys draw by the same order of members, so that they mostly agree and give few pairs; later rounds
+    have a few orders each, so that a text that was not similar to the first meets several others.
     """
-    draw = F.xxhash64("node") if round_no == 0 else F.xxhash64("node", "key", F.lit(round_no))
+    draw = F.xxhash64("node", F.lit(round_no), F.col("slot") % (1 + 2 * round_no))
     pivots = members.groupBy("key").agg(F.min(F.struct(draw.alias("draw"), "node", "component")).alias("pivot"))
     pairs = members.join(pivots, "key").where("component <> pivot.component")
     return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
@@ -306,7 +306,7 @@ def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRul
                     "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.view(np.int64)))})
 
     # Repeated rows of the same document give the same set more than once.
-    return texts.mapInArrow(expand, "node long, shingles array<long>").dropDuplicates(["node"])
+    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:

@@ -16,6 +16,7 @@ those of the attempt that Spark committed.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from array import array
@@ -23,17 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
-from minutewise.llm.words import split_words, text_slices
+from minutewise.llm.words import returns_memory, split_words, text_slices
 
 #: Words whose ids are remembered in each of two generations, and words encoded in one call.
 MEMO_WORDS = 400_000
 CALL_WORDS = 4096
+SLICE_BYTES = 8 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
 
@@ -42,7 +45,7 @@ class Encoder:
     """Encodes texts with a tokenizer file and puts ``end_id`` behind each.
 
     With ``by_word`` each distinct word is encoded once and its ids are reused. That gives the same
-    ids only for tokenizers that drop white space and never look across it.
+    ids only for tokenizers that ignore case, drop white space and never look across it.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool):
@@ -52,6 +55,9 @@ class Encoder:
         self.end_id, self.by_word = end_id, by_word
         largest = max(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
         self.width = 2 if largest < 1 << 16 else 4
+        # Special tokens count as written, so texts that may hold one keep their case.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = os.path.commonprefix([token.content for token in added])
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -65,7 +71,8 @@ class Encoder:
                 np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, lower=False)
+        special = pc.any(pc.match_substring(texts, self.special)).as_py()
+        words = split_words(texts, lower=not special)
         # One more entry stands for the end of a document.
         pieces = [*self._ids_of(words.distinct), np.array([self.end_id], dtype=f"<u{self.width}").tobytes()]
         lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // self.width
@@ -142,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ids_out = store.open_output_stream(f"{folder}/{name}.ids")
                 keys_out = store.open_output_stream(f"{folder}/{name}.keys")
                 keys = pa.ipc.new_file(keys_out, pa.schema([batch.schema.field("doc_id")]))
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 ids, counts = encoder.encode(part.column("text"))
                 ids_out.write(ids.tobytes())
                 keys.write_batch(part.select(["doc_id"]))
@@ -161,7 +168,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             })
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{path}/manifest")
+    ordered.mapInArrow(returns_memory(write), MANIFEST_SCHEMA).write.parquet(f"{path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

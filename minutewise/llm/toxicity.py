@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
-from minutewise.llm.words import split_words, text_slices
+from minutewise.llm.words import returns_memory, split_words, text_slices
 
 MEMO_WORDS = 300_000
 PIECE = 5
@@ -187,7 +187,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
                          "weights": [model.weights.astype("<f8").tobytes()],
                          "vectors": [model.vectors.astype("<f8").tobytes()]})
 
-    fitted = (texts.mapInArrow(gather, "doc_id long, toxic int, slots binary").groupBy(F.lit(0).alias("all"))
+    fitted = (texts.mapInArrow(returns_memory(gather), "doc_id long, toxic int, slots binary").groupBy(F.lit(0).alias("all"))
               .applyInArrow(lambda t: fit(t.select(["doc_id", "toxic", "slots"])),
                             "bias double, kept binary, weights binary, vectors binary").collect())
     if not fitted:
@@ -210,7 +210,7 @@ def _score_batches(docs: DataFrame, model: FactorizationMachine, schema, build)
                 rows, texts = terms.of_texts(part.column("text"))
                 yield build(part, model.score(rows, texts, part.num_rows))
 
-    return docs.mapInArrow(score, schema)
+    return docs.mapInArrow(returns_memory(score), schema)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.7) -> DataFrame:
