@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from minutewise.config import EPSILON, MISSING_TOKENS, SECONDS_PER_DAY, TRACE_START
 
 
+# A cast alone would also take "nan", "infinity" and Java's suffixed literals such as "5d".
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -19,8 +23,9 @@ def clean_text(c: str | Column) -> Column:
 
 
 def text_number(c: str | Column) -> Column:
-    """Text as a double; NULL for missing tokens and for text that is not a number."""
-    return clean_text(c).try_cast("double")
+    """Text as a double; NULL for missing tokens and for text that is not a plain decimal number."""
+    cleaned = clean_text(c)
+    return F.when(cleaned.rlike(DECIMAL_NUMBER), cleaned.try_cast("double"))
 
 
 def is_finite_number(c: str | Column) -> Column:
@@ -32,7 +37,7 @@ def is_finite_number(c: str | Column) -> Column:
 def is_bad_number(c: str | Column) -> Column:
     """True when the text is present (not a missing token) but is not a number."""
     cleaned = clean_text(c)
-    return F.coalesce(cleaned.isNotNull() & cleaned.try_cast("double").isNull(), F.lit(False))
+    return F.coalesce(cleaned.isNotNull() & text_number(c).isNull(), F.lit(False))
 
 
 def base_name(path: str | Column) -> Column:
@@ -66,10 +71,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def zero_if_undefined(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0.0))
-
-
 def eps_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / (denominator + 1e-6), the guarded ratio used for normalised volumes."""
     return col(numerator).cast("double") / (col(denominator) + F.lit(EPSILON))

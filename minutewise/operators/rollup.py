@@ -9,7 +9,6 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from minutewise.functions.columns import (
     seconds_since_trace_start,
     text_number,
 )
+from minutewise.session import fresh_path, write_table
 from minutewise.sources import trace as tr
 
 MINUTE_COLUMNS = ("day", "minute", "total", "cold", "cold_rate")
@@ -60,9 +60,9 @@ def kept_minute_rollup(landed: DataFrame, keys=()) -> DataFrame:
     Equal to ``minute_rollup(typed_lines(kept_lines(landed)), keys)``, but the trace is read once:
     lines are folded to one row per (file, *keys, minute) with their counts and the file
     checks' line flags (a hash aggregation with a map-side partial step). That partial table,
-    far smaller than the lines, is persisted in memory and on disk; the file verdicts are folded
-    from it, and only the kept files' partial rows are summed to minute rows. Its lineage is
-    one scan and one aggregation, so blocks lost with an executor are recomputed from the scan.
+    far smaller than the lines, is written to the shared folder; the file verdicts are folded from
+    it, and only the kept files' partial rows are summed to minute rows. A later call reads the
+    trace again, so it sees files that landed in between.
     ``cluster`` in ``keys`` is the landing folder.
     """
     keys = list(keys)
@@ -76,7 +76,7 @@ def kept_minute_rollup(landed: DataFrame, keys=()) -> DataFrame:
     )
     partial = lines.groupBy("source_file", *line_keys, "minute").agg(
         F.count(F.lit(1)).alias("rows"), *counts(()), *tr.folded_flags())
-    partial = partial.persist(StorageLevel.MEMORY_AND_DISK)
+    partial = write_table(partial, fresh_path(landed.sparkSession, "file_minutes"))
     per_file = partial.groupBy("source_file").agg(F.sum("rows").alias("rows"), *tr.folded_flags())
     kept = tr.kept_files(tr.verdicts_from_flags(per_file))
     rows = partial.join(kept, "source_file", "inner")
@@ -179,8 +179,8 @@ def top_cold_functions(minutes: DataFrame, k: int = 20, min_requests: int = 1000
 
 
 def normalized_runtime(c: str = "runtime"):
-    """Catalog runtime trimmed and lower-cased; 'unknown' when missing or blank."""
-    v = F.lower(F.trim(F.col(c)))
+    """Catalog runtime in lower case, without white space around it; 'unknown' when missing or blank."""
+    v = F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
     return F.when(v.isNull() | (v == ""), F.lit("unknown")).otherwise(v)
 
 
@@ -224,15 +224,15 @@ def orphan_functions(lines: DataFrame, catalog: DataFrame, key: str = "funcName"
     return per_fn.join(catalog.select(key), key, "left_anti").select(key, "lines", "first_day", "last_day")
 
 
-def approx_distinct_requests(lines: DataFrame, rsd: float = 0.01, key: str = "funcName") -> DataFrame:
-    """Per (function, day): exact line count and a HyperLogLog++ count of distinct request IDs.
+def approx_distinct_requests(lines: DataFrame, lg_buckets: int = 14, key: str = "funcName") -> DataFrame:
+    """Per (function, day): exact line count and a HyperLogLog count of distinct request IDs.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps the count well inside 5%.
+    With 2^14 buckets the relative standard deviation is below 1%, and small groups are counted exactly.
     The sketches merge map-side, so a function's IDs are never gathered in one place.
     """
     out = lines.groupBy(key, "day").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("requestID", rsd).alias("distinct_ids"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("requestID", lg_buckets)), F.lit(0)).alias("distinct_ids"),
     )
     return out.select(key, F.col("day").cast("int").alias("day"), "lines",
                       F.col("distinct_ids").cast("bigint").alias("distinct_ids"))

@@ -77,9 +77,12 @@ def ingest_run(spark: SparkSession, landed: DataFrame, store: str, cutoff, run:
     """One run over lines landed in (previous cut-off, ``cutoff``]; returns the changed keys.
 
     ``stop_before_publish`` ends the run after its first writes, the way a lost driver would;
-    the next call with the same run number redoes it.
+    the next call with the same run number redoes it. A cut-off at or before the previous one has no
+    new lines, so it leaves the store as it is.
     """
     prev_run, prev_cutoff = last_run(spark, store)
+    if prev_cutoff is not None and cutoff <= prev_cutoff:
+        return spark.createDataFrame([], "funcName string, day int, minute int")
     run = prev_run + 1 if run is None else run
     landed_ts = F.col("landed_at").cast("timestamp")
     new = landed.filter(landed_ts <= F.lit(cutoff).cast("timestamp"))
@@ -113,8 +116,7 @@ def ingest_run(spark: SparkSession, landed: DataFrame, store: str, cutoff, run:
     prev_minutes = st.read_version(spark, f"{store}/minutes", run - 1, MINUTES_SCHEMA)
     minutes = prev_minutes.join(touched, list(KEY), "left_anti").unionByName(resummed)
     minutes = st.write_version(minutes, f"{store}/minutes", run)
-    changed = touched.persist()
-    st.write_version(changed, f"{store}/changed", run)
+    changed = st.write_version(touched, f"{store}/changed", run)
     st.write_version(spark.createDataFrame([(run, cutoff)], PROGRESS_SCHEMA), f"{store}/progress", run)
     log.info("ingest run %d up to %s done", run, cutoff)
     return changed
@@ -124,12 +126,16 @@ FEATURE_PROGRESS = T.StructType([T.StructField("run", T.IntegerType())])
 
 
 def feature_run(spark: SparkSession, store: str, run: int) -> DataFrame:
-    """Rebuild the feature rows of the function-days changed by ingest run ``run``."""
+    """Rebuild the feature rows of the function-days changed since the last feature run, up to ``run``."""
+    prev_done = st.latest_version(spark, f"{store}/feature_progress")
+    if prev_done >= run:
+        return spark.read.parquet(st.version_path(f"{store}/features", prev_done))
     minutes = st.read_version(spark, f"{store}/minutes", run, MINUTES_SCHEMA)
-    changed = st.read_version(spark, f"{store}/changed", run, T.StructType(list(MINUTES_SCHEMA.fields[:3])))
+    changed = spark.createDataFrame([], T.StructType(list(MINUTES_SCHEMA.fields[:3])))
+    for missed in range(prev_done + 1, run + 1):
+        changed = changed.union(st.read_version(spark, f"{store}/changed", missed, changed.schema))
     days = changed.select("funcName", "day").distinct()
     rebuilt = build_feature_table(minutes.join(days, ["funcName", "day"], "left_semi"), ("funcName",))
-    prev_done = st.latest_version(spark, f"{store}/feature_progress")
     if prev_done >= 0:
         prev = spark.read.parquet(st.version_path(f"{store}/features", prev_done))
         features = prev.join(days, ["funcName", "day"], "left_anti").unionByName(rebuilt)
@@ -144,7 +150,7 @@ def cutoffs(landed: DataFrame, runs: int) -> list:
     """Run cut-offs at landing-time quantiles, the last one at the latest landing."""
     key = F.unix_micros(F.col("landed_at").cast("timestamp"))
     probs = [i / runs for i in range(1, runs)]
-    cuts = landed.select(key.alias("k")).approxQuantile("k", probs, 0.0)
+    cuts = landed.select(key.alias("k")).approxQuantile("k", probs, 0.001)
     last = landed.agg(F.max(key)).first()[0]
     from datetime import datetime, timezone
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,28 +26,23 @@ from minutewise.functions.columns import (
     minute_of_day,
     text_number,
 )
-from minutewise.session import bounded_broadcast
+from minutewise.session import bounded_broadcast, fresh_path, write_table
 
 log = logging.getLogger(__name__)
 
+# Name of the table with the verdict on each landed file, below the shared folder.
+VERDICT_TABLE = "file_verdicts"
+
 REASON_BAD_NAME = "bad_name"
 REASON_MISSING_COLUMN = "missing_column"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_COST = "bad_cost"
 
-# Rejected files named one by one in the log before only the total is given.
-LOGGED_REJECTS = 100
-
 
 class NoTraceFileKept(ValueError):
     """Raised when no landed trace file survives the per-file checks."""
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the landed trace table (parquet, one row per CSV line)."""
-    return spark.read.parquet(path)
-
-
 def header_has(header_col: str = "file_header", names=REQUIRED_TRACE_COLUMNS):
     """True when the comma-separated header names every one of ``names`` exactly."""
     fields = F.split(F.col(header_col), ",")
@@ -104,17 +100,14 @@ def file_verdicts(landed: DataFrame) -> DataFrame:
 def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The kept files as (source_file, day), counted and broadcast when small enough.
 
-    Raises NoTraceFileKept when no file is kept. Rejected files are logged by name, at most
-    ``LOGGED_REJECTS`` of them with the total count, so a landing zone with many broken files
-    never floods the driver; the full list is the file report.
+    The verdict on every file, with the reason for each rejected one, is written to a table whose
+    path is logged. Raises NoTraceFileKept when no file is kept.
     """
-    verdicts = verdicts.persist()
-    rejected = verdicts.filter(~F.col("kept")).select("source_file", "reason")
-    shown = rejected.limit(LOGGED_REJECTS + 1).collect()
-    for row in shown[:LOGGED_REJECTS]:
-        log.warning("trace file %s rejected: %s", row["source_file"], row["reason"])
-    if len(shown) > LOGGED_REJECTS:
-        log.warning("%d trace files rejected in all; see the file report", rejected.count())
+    path = fresh_path(verdicts.sparkSession, VERDICT_TABLE)
+    verdicts = write_table(verdicts, path)
+    rejected = verdicts.filter(~F.col("kept")).count()
+    if rejected:
+        log.warning("%d trace files rejected; the reasons are in %s", rejected, path)
     kept = verdicts.filter(F.col("kept")).select("source_file", "day")
     kept = bounded_broadcast(kept, max_broadcast_rows)
     if kept.limit(1).count() == 0:
@@ -159,35 +152,46 @@ def typed_trace(landed: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     )
 
 
-def read_trace_csv(spark: SparkSession, paths, max_columns: int = 16,
-                   known_columns=LANDED_COLUMNS, glob: str = "day_*.csv") -> DataFrame:
+def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
+                   glob: str = "day_*.csv") -> DataFrame:
     """Read headed trace CSV files into the landed-table shape, binding columns by header name.
 
     Spark binds a CSV schema by position, so files whose headers order the columns differently
     would silently swap values. Here every file is read without a header into generic string
-    columns; a file's header line is recognised as the line whose every field is a known trace
-    column name, and each data line takes its values by the position of each name in its own
-    file's header. ``landed_at`` is the file's modification time. Raises FileNotFoundError when
-    no file matches.
+    columns; a file's header line is recognised as the line that names at least two known trace
+    columns, or nothing else, and each data line takes its values by the position of each name in
+    its own file's header. Other columns are allowed anywhere, and quoted text may hold line breaks.
+    ``source_file`` is the file's whole path and ``landed_at`` its modification time. Raises
+    FileNotFoundError when no file matches.
     """
     if isinstance(paths, str):
         paths = [paths]
+    known = F.array(*[F.lit(c) for c in known_columns])
+
+    def names_columns(found):
+        listed = F.size(F.array_intersect(found, known))
+        return (listed >= 2) | ((listed > 0) & (listed == F.size(found)))
+
+    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    fields = F.split(F.regexp_replace("value", r'["\r\uFEFF]', ""), ",")
+    try:
+        widest = lines.text(list(paths)).select(fields.alias("f")).filter(names_columns(F.col("f"))).agg(F.max(F.size("f"))).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no trace file under {paths}") from exc
+    max_columns = widest or len(known_columns)
     generic = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
     reader = spark.read.schema(generic).option("header", False).option("mode", "PERMISSIVE")
     reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-    try:
-        raw = reader.csv(list(paths))
-    except Exception as exc:
-        raise FileNotFoundError(f"no trace file under {paths}") from exc
-    raw = raw.select(
+    reader = reader.option("multiLine", True).option("escape", '"')
+    raw = reader.csv(list(paths)).select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
     fields = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
-    known = F.array(*[F.lit(c) for c in known_columns])
-    present = F.filter(fields, lambda x: x.isNotNull())
-    is_header = (F.size(present) > 0) & (F.size(F.array_except(present, known)) == 0)
+    is_header = names_columns(F.filter(fields, lambda x: x.isNotNull()))
     raw = raw.withColumns({"_fields": fields, "_is_header": is_header})
     headers = raw.filter("_is_header").groupBy("_path").agg(
         F.max(F.array_join(F.col("_fields"), ",")).alias("file_header")
@@ -199,9 +203,8 @@ def read_trace_csv(spark: SparkSession, paths, max_columns: int = 16,
         pos = F.array_position(names, name)
         return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
 
-    source_file = F.regexp_extract(F.col("_path"), r"([^/]*/[^/]*)$", 1)
     out = data.select(
-        source_file.alias("source_file"),
+        F.col("_path").alias("source_file"),
         F.col("file_header"),
         pick("time").alias("time"),
         pick("requestID").alias("requestID"),

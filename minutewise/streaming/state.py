@@ -7,6 +7,7 @@ double-counts anything. Versions are plain parquet folders below the job's state
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,10 +22,17 @@ def read_version(spark: SparkSession, root: str, batch_id: int, schema: T.Struct
         return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(version_path(root, batch_id))
-    except Exception:
+    except AnalysisException as exc:
+        _unless_missing(exc)
         return spark.createDataFrame([], schema)
 
 
+def _unless_missing(exc: AnalysisException) -> None:
+    """Only a version that was never written counts as empty; any other fault must not lose state."""
+    if exc.getCondition() != "PATH_NOT_FOUND":
+        raise exc
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Write state version ``batch_id`` (replacing a half-written one) and return it read back."""
     path = version_path(root, batch_id)
@@ -40,6 +48,7 @@ def latest_version(spark: SparkSession, root: str) -> int:
     """
     try:
         versions = spark.read.parquet(root).select("v").distinct().collect()
-    except Exception:
+    except AnalysisException as exc:
+        _unless_missing(exc)
         return -1
     return max((int(r["v"]) for r in versions), default=-1)

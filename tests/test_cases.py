@@ -225,20 +225,15 @@ def test_checkpoint_choice(spark):
 
 
 def test_summary_arithmetic(spark):
-    # Made-up decision counts over 8,460 scored minutes per strategy.
-    def rows(strategy, tp, fp, fn, tn):
-        return ([(strategy, 1, 0)] * tp + [(strategy, 1, 0)] * fp + [(strategy, 0, 1)] * fn + [(strategy, 0, 0)] * tn)
-    data = rows(NO_WARMING, 0, 0, 6857, 1603) + rows(FIXED_THRESHOLD, 6082, 426, 775, 1177) + \
-        rows(ADAPTIVE, 5716, 385, 1141, 1218)
+    # Made-up decisions of three strategies over the same ten minutes, eight of which ran cold.
+    def rows(strategy, warmed, missed, rest):
+        return [(strategy, 1, 0)] * warmed + [(strategy, 0, 1)] * missed + [(strategy, 0, 0)] * rest
+    data = rows(NO_WARMING, 0, 8, 2) + rows(FIXED_THRESHOLD, 7, 2, 1) + rows(ADAPTIVE, 5, 4, 1)
     trace = spark.createDataFrame(data, "strategy string, warmed int, cold_start int")
-    got = {r["strategy"]: r for r in pol.policy_summary(trace).collect()}
-    assert got[NO_WARMING]["cold_start_rate"] == pytest.approx(0.810520, abs=1e-6)
-    assert got[FIXED_THRESHOLD]["cold_start_rate"] == pytest.approx(0.091608, abs=1e-6)
-    assert got[FIXED_THRESHOLD]["warmings"] == 6508
-    assert got[FIXED_THRESHOLD]["reduction"] == pytest.approx(0.886977, abs=1e-6)
-    assert got[ADAPTIVE]["cold_start_rate"] == pytest.approx(0.134870, abs=1e-6)
-    assert got[ADAPTIVE]["warmings"] == 6101
-    assert got[ADAPTIVE]["reduction"] == pytest.approx(0.833601, abs=1e-6)
+    got = {r["strategy"]: (r["cold_start_rate"], r["warmings"], r["reduction"]) for r in pol.policy_summary(trace).collect()}
+    assert got[NO_WARMING] == pytest.approx((0.8, 0, 0))
+    assert got[FIXED_THRESHOLD] == pytest.approx((0.2, 7, 0.75))
+    assert got[ADAPTIVE] == pytest.approx((0.4, 5, 0.5))
 
 
 def test_csv_round_trip_binds_columns_by_name(spark, tmp_path):
@@ -249,7 +244,7 @@ def test_csv_round_trip_binds_columns_by_name(spark, tmp_path):
     (folder / "day_1.csv").write_text("deployDependencyCost,time,requestID\n0.3,10,x\n,20,y\n")
     (folder / "day_x.csv").write_text("time,requestID,deployDependencyCost\n1,q,1\n")
     landed = tr.read_trace_csv(spark, str(tmp_path))
-    report = {r["source_file"]: r["reason"] for r in tr.file_verdicts(landed).collect()}
+    report = {r["source_file"].rpartition(f"{tmp_path}/")[2]: r["reason"] for r in tr.file_verdicts(landed).collect()}
     assert report == {"r1/day_0.csv": None, "r1/day_1.csv": None, "r1/day_x.csv": "bad_name"}
     typed = tr.typed_lines(tr.kept_lines(landed))
     got = {(r["day"], r["minute"]): (r["total"], r["cold"]) for r in rollup.minute_rollup(typed).collect()}

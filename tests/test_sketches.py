@@ -27,8 +27,7 @@ def test_distinct_requests_within_sketch_error(spark, sf001):
     for row in want.itertuples(index=False):
         g = got[(row.funcName, row.day)]
         assert g["lines"] == row.lines
-        # rsd 0.01: five deviations, or two IDs on tiny groups
-        assert abs(g["distinct_ids"] - row.distinct_ids) <= max(2, 0.05 * row.distinct_ids)
+        assert abs(g["distinct_ids"] - row.distinct_ids) <= 0.05 * row.distinct_ids
 
 
 def test_delay_quantiles_within_rank_error(spark, sf001):
