@@ -89,10 +89,8 @@ DECISION_THRESHOLD = 0.5
 NO_WARMING = "No Warming (Baseline)"
 FIXED_THRESHOLD = "Fixed Threshold (0.5)"
 ADAPTIVE = "Adaptive (Proposed)"
-STRATEGIES = (NO_WARMING, FIXED_THRESHOLD, ADAPTIVE)
 
 # Header of the written policy summary CSV.
-SUMMARY_CSV_HEADER = ("Strategy", "Cold Start Rate", "Warmings", "Reduction vs Baseline")
 
 # Adaptive threshold controller defaults.
 CONTROLLER = {

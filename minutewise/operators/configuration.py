@@ -1,7 +1,7 @@
 """What cold starts cost, and how a function's configuration (memory, runtime, keep-alive) relates to them.
 
-All jobs here start from typed lines of the kept trace and fold them to function-sized or
-instant-sized rows before anything is joined to the catalog, so the catalog join never sees the
+All jobs here take the landed trace, keep the lines of kept files and fold them to function-sized
+or instant-sized rows before anything is joined to the catalog, so the catalog join never sees the
 raw trace. The per-function folds are hash aggregations with a map-side partial step, so a
 function that owns a large share of the lines is pre-combined in every task before the shuffle;
 the gap analysis sorts arrivals only within (function, minute) slices, never a whole function.
@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from minutewise.config import BROADCAST_ROW_LIMIT
 from minutewise.functions.columns import clean_text, event_instant_seconds, ratio
-from minutewise.operators.rollup import counts, normalized_runtime
-from minutewise.session import bounded_broadcast
+from minutewise.operators.rollup import counts, fold_kept_files, normalized_runtime, summed
+from minutewise.session import bounded_broadcast, fresh_path, write_table
+from minutewise.sources.trace import kept_lines, typed_lines
 
 
-def cold_start_cost_by_memory(typed: DataFrame, catalog: DataFrame, key: str = "funcName") -> DataFrame:
+def cold_start_cost_by_memory(landed: DataFrame, catalog: DataFrame, key: str = "funcName") -> DataFrame:
     """Cold starts and dependency-deploy seconds per (runtime, configured memory).
 
     ``deploy_seconds`` sums the cost of cold lines (cost above 0); ``mean_deploy_seconds`` is that
     sum per cold line. Functions without a catalog row fall into runtime 'unknown' with NULL memory.
     """
-    per_fn = typed.groupBy(key).agg(
-        *counts(()),
-        F.coalesce(F.sum(F.when(F.col("is_cold") == 1, F.col("cost"))), F.lit(0.0)).alias("deploy_seconds"),
-    )
+    seconds = F.coalesce(F.sum(F.when(F.col("is_cold") == 1, F.col("cost"))), F.lit(0.0)).alias("deploy_seconds")
+    per_fn = fold_kept_files(landed, [key], [*counts(()), seconds]).groupBy(key).agg(
+        *summed("total", "cold"), F.sum("deploy_seconds").alias("deploy_seconds"))
     cat = catalog.select(key, "runtime", "memoryMB").dropDuplicates([key])
     joined = per_fn.join(cat, key, "left").withColumn("runtime", normalized_runtime())
     out = joined.groupBy("runtime", "memoryMB").agg(
@@ -46,7 +46,7 @@ def cold_start_cost_by_memory(typed: DataFrame, catalog: DataFrame, key: str = "
     )
 
 
-def request_gaps(typed: DataFrame, key: str = "funcName", bucket_seconds: int = 60) -> DataFrame:
+def request_gaps(landed: DataFrame, key: str = "funcName", bucket_seconds: int = 60) -> DataFrame:
     """One row per (function, request instant) with the idle gap since the function's previous instant.
 
     Lines at the same instant are one arrival: ``requests`` counts their request IDs and ``cold``
@@ -55,44 +55,43 @@ def request_gaps(typed: DataFrame, key: str = "funcName", bucket_seconds: int =
     within the day, the same clock the minute rollups use.
 
     The ordering is done in two levels so no function's whole history is sorted in one task:
-    instants are sorted within (function, time bucket) partitions, and only the last instant of
-    each bucket is carried to the next non-empty bucket through a table with one row per
-    (function, bucket). The bucket width changes nothing in the result, only the task sizes.
+    instants are sorted within (function, time bucket) partitions and written; then only the first
+    and last instant of each bucket are ordered along the function. So the lines are shuffled once.
+    The bucket width changes nothing in the result, only the task sizes.
     """
     # (no_name, name) stands for the function name as two non-null columns, so a NULL name is a
-    # series of its own while every shuffle, window and join below stays a plain equi-key.
+    # series of its own.
     series = ["no_name", "name"]
-    lines = typed.select(
+    lines = typed_lines(kept_lines(landed)).select(
         F.col(key).isNull().alias("no_name"),
         F.coalesce(F.col(key), F.lit("")).alias("name"),
         event_instant_seconds("day", "time_s").alias("instant"),
         "requestID", "is_cold",
     ).withColumn("bucket", F.floor(F.col("instant") / F.lit(float(bucket_seconds))))
-    # One shuffle by (function, bucket) serves the instant fold, the in-bucket sort and the bucket
-    # table; only the one-row-per-bucket table is shuffled again.
-    inst = (
+    # One shuffle by (function, bucket) serves both the instant fold and the sort within buckets.
+    instants = (
         lines.repartition(*series, "bucket")
         .groupBy(*series, "bucket", "instant")
         .agg(F.count("requestID").alias("requests"), F.sum("is_cold").cast("bigint").alias("cold"))
     )
     in_bucket = Window.partitionBy(*series, "bucket").orderBy("instant")
-    inst = inst.withColumn("prev_in_bucket", F.lag("instant").over(in_bucket))
+    instants = instants.withColumn("previous", F.lag("instant").over(in_bucket))
+    instants = write_table(instants, fresh_path(landed.sparkSession, "instants"))
 
     by_series = Window.partitionBy(*series).orderBy("bucket")
-    buckets = (
-        inst.groupBy(*series, "bucket").agg(F.max("instant").alias("last_instant"))
-        .withColumn("prev_bucket_last", F.lag("last_instant").over(by_series))
-        .select(*series, "bucket", "prev_bucket_last")
+    first_of_buckets = (
+        instants.groupBy(*series, "bucket")
+        .agg(F.min(F.struct("instant", "requests", "cold")).alias("first"), F.max("instant").alias("last"))
+        .select(*series, "first.*", F.lag("last").over(by_series).alias("previous"))
     )
-    joined = inst.join(buckets, [*series, "bucket"], "inner")
-    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"))
-    return joined.select(
+    arrivals = instants.filter(F.col("previous").isNotNull()).drop("bucket").unionByName(first_of_buckets)
+    return arrivals.select(
         F.when(~F.col("no_name"), F.col("name")).alias(key),
-        "instant", "requests", "cold", (F.col("instant") - prev).alias("gap_sec"),
+        "instant", "requests", "cold", (F.col("instant") - F.col("previous")).alias("gap_sec"),
     )
 
 
-def keepalive_gap_analysis(typed: DataFrame, catalog: DataFrame, key: str = "funcName",
+def keepalive_gap_analysis(landed: DataFrame, catalog: DataFrame, key: str = "funcName",
                            bucket_seconds: int = 60, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per function: idle gaps between arrivals against the configured keep-alive.
 
@@ -103,7 +102,7 @@ def keepalive_gap_analysis(typed: DataFrame, catalog: DataFrame, key: str = "fun
     arrival. ``avoidable_share`` is ``cold_after_idle / cold``. Without a configured keep-alive
     (no catalog row or a NULL value) the keep-alive columns are NULL.
     """
-    gaps = request_gaps(typed, key, bucket_seconds)
+    gaps = request_gaps(landed, key, bucket_seconds)
     keep_alive = bounded_broadcast(catalog.select(key, "keepAliveSec").dropDuplicates([key]), max_broadcast_rows)
     rows = gaps.join(keep_alive, key, "left")
     ka = F.col("keepAliveSec")
@@ -133,27 +132,21 @@ def keepalive_gap_analysis(typed: DataFrame, catalog: DataFrame, key: str = "fun
     )
 
 
-def error_rate_by_cold_start(typed: DataFrame, key: str = "funcName") -> DataFrame:
+def error_rate_by_cold_start(landed: DataFrame, key: str = "funcName") -> DataFrame:
     """Per (function, day): error share of cold versus warm requests.
 
     A request is a line with a request ID; it failed when its error text is present (not a
-    missing token). Only a flag leaves the scan, so multi-kilobyte stack traces never reach
+    missing token). Only counts leave the scan, so multi-kilobyte stack traces never reach
     the shuffle.
     """
     failed = clean_text("errorMessage").isNotNull()
     cold = F.col("is_cold") == 1
     has_id = F.col("requestID").isNotNull()
-    flags = typed.select(
-        key, "day",
-        (has_id & cold).alias("c"), (has_id & cold & failed).alias("ce"),
-        (has_id & ~cold).alias("w"), (has_id & ~cold & failed).alias("we"),
-    )
-    out = flags.groupBy(key, "day").agg(
-        F.count(F.when(F.col("c"), 1)).alias("cold_requests"),
-        F.count(F.when(F.col("ce"), 1)).alias("cold_errors"),
-        F.count(F.when(F.col("w"), 1)).alias("warm_requests"),
-        F.count(F.when(F.col("we"), 1)).alias("warm_errors"),
-    )
+    folds = fold_kept_files(landed, [key], [
+        F.count_if(has_id & cold).alias("cold_requests"), F.count_if(has_id & cold & failed).alias("cold_errors"),
+        F.count_if(has_id & ~cold).alias("warm_requests"), F.count_if(has_id & ~cold & failed).alias("warm_errors"),
+    ])
+    out = folds.groupBy(key, "day").agg(*summed("cold_requests", "cold_errors", "warm_requests", "warm_errors"))
     return out.select(
         key, F.col("day").cast("int").alias("day"),
         "cold_requests", "cold_errors", ratio("cold_errors", "cold_requests").alias("cold_error_rate"),
@@ -161,7 +154,7 @@ def error_rate_by_cold_start(typed: DataFrame, key: str = "funcName") -> DataFra
     )
 
 
-def cold_runtime_penalty(typed: DataFrame, key: str = "funcName") -> DataFrame:
+def cold_runtime_penalty(landed: DataFrame, key: str = "funcName") -> DataFrame:
     """Per function: mean execution time of cold versus warm requests and the difference.
 
     A request is a line with a request ID; lines without an execution time count as requests
@@ -170,12 +163,15 @@ def cold_runtime_penalty(typed: DataFrame, key: str = "funcName") -> DataFrame:
     """
     cold = F.col("is_cold") == 1
     has_id = F.col("requestID").isNotNull()
-    out = typed.groupBy(key).agg(
-        F.count(F.when(has_id & cold, 1)).alias("cold_requests"),
-        F.count(F.when(has_id & ~cold, 1)).alias("warm_requests"),
-        F.avg(F.when(has_id & cold, F.col("runtimeMs"))).alias("mean_cold_runtime_ms"),
-        F.avg(F.when(has_id & ~cold, F.col("runtimeMs"))).alias("mean_warm_runtime_ms"),
-    )
+    kinds = {"cold": has_id & cold, "warm": has_id & ~cold}
+    folds = fold_kept_files(landed, [key], [column for kind, chosen in kinds.items() for column in (
+        F.count_if(chosen).alias(f"{kind}_requests"),
+        F.count(F.when(chosen, F.col("runtimeMs"))).alias(f"{kind}_timed"),
+        F.sum(F.when(chosen, F.col("runtimeMs"))).alias(f"{kind}_ms"),
+    )])
+    out = folds.groupBy(key).agg(
+        *summed("cold_requests", "warm_requests"),
+        *[ratio(F.sum(f"{kind}_ms"), F.sum(f"{kind}_timed")).alias(f"mean_{kind}_runtime_ms") for kind in kinds])
     return out.select(
         key, "cold_requests", "warm_requests", "mean_cold_runtime_ms", "mean_warm_runtime_ms",
         (F.col("mean_cold_runtime_ms") - F.col("mean_warm_runtime_ms")).alias("penalty_ms"),
@@ -186,7 +182,7 @@ def cold_runtime_penalty(typed: DataFrame, key: str = "funcName") -> DataFrame:
 KEEPALIVE_MULTIPLES = (1, 2, 5, 10)
 
 
-def keepalive_what_if(typed: DataFrame, catalog: DataFrame, multiples=KEEPALIVE_MULTIPLES, key: str = "funcName",
+def keepalive_what_if(landed: DataFrame, catalog: DataFrame, multiples=KEEPALIVE_MULTIPLES, key: str = "funcName",
                       bucket_seconds: int = 60, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per function and keep-alive multiple: arrivals that would find no warm container.
 
@@ -196,7 +192,7 @@ def keepalive_what_if(typed: DataFrame, catalog: DataFrame, multiples=KEEPALIVE_
     ``idle_share`` is idle arrivals per arrival. Functions without a configured keep-alive are
     left out. Each multiple is one aggregate column of a single pass, unpivoted afterwards.
     """
-    gaps = request_gaps(typed, key, bucket_seconds)
+    gaps = request_gaps(landed, key, bucket_seconds)
     ka = catalog.select(key, "keepAliveSec").dropDuplicates([key]).filter(F.col("keepAliveSec").isNotNull())
     rows = gaps.join(bounded_broadcast(ka, max_broadcast_rows), key, "inner")
 

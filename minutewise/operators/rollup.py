@@ -5,6 +5,9 @@ cost is above 0) and ``cold_rate = cold / total`` (NULL when total is 0). Gaps a
 a minute without lines has no row. Every rollup is a hash aggregation with a map-side partial
 step, so a function that owns a large share of the lines is pre-combined in each task before
 the shuffle and never lands whole in one task.
+
+Jobs that fold the lines of kept files read the landed trace once (``fold_kept_files``): the file
+checks ride along with the job's own first aggregation.
 """
 
 from __future__ import annotations
@@ -15,13 +18,11 @@ from pyspark.sql import functions as F
 from minutewise.config import LABEL_THRESHOLD
 from minutewise.functions.columns import (
     clean_text,
-    cold_flag,
+    day_from_file_name,
     event_instant_seconds,
     folder_name,
-    minute_of_day,
     ratio,
     seconds_since_trace_start,
-    text_number,
 )
 from minutewise.session import fresh_path, write_table
 from minutewise.sources import trace as tr
@@ -54,38 +55,46 @@ def minute_rollup(typed: DataFrame, keys=()) -> DataFrame:
     )
 
 
-def kept_minute_rollup(landed: DataFrame, keys=()) -> DataFrame:
-    """The minute rollup of the kept trace files from a single scan of the landed trace.
+def summed(*names: str) -> list:
+    """Partial counts added up further; 0 where there is none."""
+    return [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names]
+
+
+def fold_kept_files(landed: DataFrame, keys, aggregates, days=None) -> DataFrame:
+    """Lines of kept files folded to one row per (source_file, *keys), from a single scan.
 
-    Equal to ``minute_rollup(typed_lines(kept_lines(landed)), keys)``, but the trace is read once:
-    lines are folded to one row per (file, *keys, minute) with their counts and the file
-    checks' line flags (a hash aggregation with a map-side partial step). That partial table,
-    far smaller than the lines, is written to the shared folder; the file verdicts are folded from
-    it, and only the kept files' partial rows are summed to minute rows. A later call reads the
-    trace again, so it sees files that landed in between.
+    Columns: source_file, *keys, rows (lines), the ``aggregates`` over typed lines, and the file's
+    day. The file checks' line flags are folded in the same aggregation, which has a map-side
+    partial step. That table, far smaller than the lines, is written to the shared folder; the
+    file verdicts are folded from it, and only kept files' rows are returned. A later call reads
+    the trace again, so it sees files that landed in between.
+
+    With ``days`` only files of those days are read further than their name. Raises NoTraceFileKept
+    when no file of the whole trace is kept.
+    """
+    chosen = landed if days is None else landed.filter(day_from_file_name("source_file").isin([int(d) for d in days]))
+    lines = tr.typed_lines(chosen).select("*", *tr.line_flags())
+    folds = lines.groupBy("source_file", *keys).agg(
+        F.count(F.lit(1)).alias("rows"), *aggregates, *tr.folded_flags())
+    folds = write_table(folds, fresh_path(landed.sparkSession, "file_folds"))
+    per_file = folds.groupBy("source_file").agg(F.sum("rows").alias("rows"), *tr.folded_flags())
+    kept = tr.kept_files(tr.verdicts_from_flags(per_file), may_be_none=days is not None)
+    if days is not None and kept.isEmpty():
+        tr.kept_files(tr.file_verdicts(landed))
+    return folds.drop("missing_col", "bad_time", "bad_cost").join(kept, "source_file", "inner")
+
+
+def kept_minute_rollup(landed: DataFrame, keys=(), days=None) -> DataFrame:
+    """The minute rollup of the kept trace files, of all days or only ``days``, from a single scan.
+
+    Equal to ``minute_rollup(typed_lines(kept_lines(landed)), keys)``.
     ``cluster`` in ``keys`` is the landing folder.
     """
     keys = list(keys)
-    line_keys = [k for k in keys if k != "cluster"]
-    lines = landed.select(
-        "source_file", *line_keys,
-        minute_of_day(text_number("time")).alias("minute"),
-        "requestID",
-        cold_flag(text_number("deployDependencyCost")).alias("is_cold"),
-        *tr.line_flags(),
-    )
-    partial = lines.groupBy("source_file", *line_keys, "minute").agg(
-        F.count(F.lit(1)).alias("rows"), *counts(()), *tr.folded_flags())
-    partial = write_table(partial, fresh_path(landed.sparkSession, "file_minutes"))
-    per_file = partial.groupBy("source_file").agg(F.sum("rows").alias("rows"), *tr.folded_flags())
-    kept = tr.kept_files(tr.verdicts_from_flags(per_file))
-    rows = partial.join(kept, "source_file", "inner")
+    rows = fold_kept_files(landed, [*(k for k in keys if k != "cluster"), "minute"], counts(()), days)
     if "cluster" in keys:
         rows = with_cluster(rows)
-    out = rows.groupBy(*keys, "day", "minute").agg(
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum("cold"), F.lit(0)).cast("bigint").alias("cold"),
-    )
+    out = rows.groupBy(*keys, "day", "minute").agg(*summed("total", "cold"))
     return out.select(
         *keys,
         F.col("day").cast("int").alias("day"),
@@ -204,9 +213,9 @@ def cold_rate_by_runtime(minutes: DataFrame, catalog: DataFrame, key: str = "fun
     return out.select("runtime", "functions", "requests", "cold", ratio("cold", "requests").alias("cold_rate"))
 
 
-def tenant_daily_cold_rate(typed: DataFrame) -> DataFrame:
+def tenant_daily_cold_rate(landed: DataFrame) -> DataFrame:
     """Per (userID, day): total, cold and pooled rate; NULL userID lines form one group."""
-    out = typed.groupBy("userID", "day").agg(*counts(()))
+    out = fold_kept_files(landed, ["userID"], counts(())).groupBy("userID", "day").agg(*summed("total", "cold"))
     return out.select(
         F.col("userID").cast("bigint").alias("userID"),
         F.col("day").cast("int").alias("day"),
@@ -214,28 +223,28 @@ def tenant_daily_cold_rate(typed: DataFrame) -> DataFrame:
     )
 
 
-def orphan_functions(lines: DataFrame, catalog: DataFrame, key: str = "funcName") -> DataFrame:
+def orphan_functions(landed: DataFrame, catalog: DataFrame, key: str = "funcName") -> DataFrame:
     """Functions with traffic but no catalog row of exactly the same name."""
-    per_fn = lines.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"),
+    per_fn = fold_kept_files(landed, [key], ()).groupBy(key).agg(
+        F.sum("rows").cast("bigint").alias("lines"),
         F.min("day").cast("int").alias("first_day"),
         F.max("day").cast("int").alias("last_day"),
     )
     return per_fn.join(catalog.select(key), key, "left_anti").select(key, "lines", "first_day", "last_day")
 
 
-def approx_distinct_requests(lines: DataFrame, lg_buckets: int = 14, key: str = "funcName") -> DataFrame:
+def approx_distinct_requests(landed: DataFrame, lg_buckets: int = 14, key: str = "funcName") -> DataFrame:
     """Per (function, day): exact line count and a HyperLogLog count of distinct request IDs.
 
     With 2^14 buckets the relative standard deviation is below 1%, and small groups are counted exactly.
     The sketches merge map-side, so a function's IDs are never gathered in one place.
     """
-    out = lines.groupBy(key, "day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("requestID", lg_buckets)), F.lit(0)).alias("distinct_ids"),
+    folds = fold_kept_files(landed, [key], [F.hll_sketch_agg("requestID", lg_buckets).alias("ids")])
+    out = folds.groupBy(key, "day").agg(
+        F.sum("rows").cast("bigint").alias("lines"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("ids")), F.lit(0)).cast("bigint").alias("distinct_ids"),
     )
-    return out.select(key, F.col("day").cast("int").alias("day"), "lines",
-                      F.col("distinct_ids").cast("bigint").alias("distinct_ids"))
+    return out.select(key, F.col("day").cast("int").alias("day"), "lines", "distinct_ids")
 
 
 def landing_delays(typed: DataFrame) -> DataFrame:
@@ -264,7 +273,7 @@ def landing_delay_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def container_load(typed: DataFrame, key: str = "funcName") -> DataFrame:
+def container_load(landed: DataFrame, key: str = "funcName") -> DataFrame:
     """Per (function, day): how many containers served it and how hard each one worked.
 
     A container is a (landing folder, podID) pair, since pod names repeat across clusters. Lines
@@ -273,8 +282,9 @@ def container_load(typed: DataFrame, key: str = "funcName") -> DataFrame:
     ``requests`` and ``cold`` cover all lines of the function-day; the per-container figures use
     the lines with a pod (``unplaced_lines`` counts those without one).
     """
-    pods = with_cluster(typed).withColumn("pod", clean_text("podID")).groupBy(key, "day", "cluster", "pod").agg(
-        *counts(()), F.count(F.lit(1)).alias("lines"))
+    folds = fold_kept_files(landed.withColumn("pod", clean_text("podID")), [key, "pod"], counts(()))
+    pods = with_cluster(folds).groupBy(key, "day", "cluster", "pod").agg(
+        *summed("total", "cold"), F.sum("rows").alias("lines"))
     placed = F.col("pod").isNotNull()
     out = pods.groupBy(key, "day").agg(
         F.count(F.when(placed, 1)).alias("containers"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutewise.config import ADAPTIVE, FIXED_THRESHOLD, NO_WARMING
+from minutewise.config import TEST_DAYS, VAL_DAYS
 from minutewise.operators import metrics as mt
 from minutewise.operators import policy as pol
 from minutewise.operators.alignment import align_predictions as align
@@ -25,8 +25,8 @@ KEYS = ("funcName",)
 
 
 def aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Aligned labels and probabilities, computed once and written."""
-    df = align(feature_table(spark, tables_dir, KEYS), tables.predictions(spark, tables_dir), KEYS)
+    """Aligned labels and probabilities of the evaluated days, computed once and written."""
+    df = align(feature_table(spark, tables_dir, KEYS, VAL_DAYS + TEST_DAYS), tables.predictions(spark, tables_dir), KEYS)
     return write_table(df, fresh_path(spark, "aligned"))
 
 
@@ -114,15 +114,8 @@ def multi_horizon_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of seq, tab and an even blend against the 1-, 5- and 15-minute labels on test rows."""
     al = aligned(spark, tables_dir).filter(F.col("split") == "test")
     al = al.withColumn("prob_even", 0.5 * F.col("prob_seq") + 0.5 * F.col("prob_tab"))
-    horizons = F.array(
-        F.struct(F.lit(1).alias("horizon"), F.col("target_1min").alias("y")),
-        F.struct(F.lit(5).alias("horizon"), F.col("actual").alias("y")),
-        F.struct(F.lit(15).alias("horizon"), F.col("target_15min").alias("y")),
-    )
-    long = mt.long_scores(al.select("*", F.inline(horizons)), {"seq": "prob_seq", "tab": "prob_tab", "blend": "prob_even"},
-                          keep=("horizon", "y"))
-    out = mt.roc_auc(long, "y", "prob", by=("model", "horizon"))
-    return out.select("model", F.col("horizon").cast("int"), "rows", "auc")
+    return mt.multi_horizon_auc(al, {"seq": "prob_seq", "tab": "prob_tab", "blend": "prob_even"},
+                                {1: "target_1min", 5: "actual", 15: "target_15min"})
 
 
 def blend_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +174,3 @@ def fixed_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpoint_choice(tables.train_epochs(spark, tables_dir))
-
-
-STRATEGY_ORDER = (NO_WARMING, FIXED_THRESHOLD, ADAPTIVE)

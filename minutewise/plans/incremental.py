@@ -8,8 +8,9 @@ a file that turns out broken in a later run has its earlier contributions withdr
 2. merges them into the stored per-file tables (flags OR-ed, counts summed);
 3. re-sums only the (function, day, minute) keys touched by new lines or by newly broken files
    and replaces those rows in the minute table (a merge by key);
-4. rebuilds the feature rows of exactly the function-days whose minute rows changed and
-   replaces them (features never cross a function-day, so the rest stays valid);
+4. rebuilds the feature rows of exactly the function-days whose minute rows changed and writes
+   only those (features never cross a function-day, so the rest stays valid); a reader takes each
+   function-day from the run that last rebuilt it;
 5. records its cut-off last, which marks the run complete.
 
 Every stored table is written as a new version per run, so a run that stops half way is simply
@@ -63,6 +64,15 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
+def _matching(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` in which NULL equals NULL, as lines may lack a function name."""
+    named = right.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return left.join(named, same, how)
+
+
 def last_run(spark: SparkSession, store: str) -> tuple[int, object]:
     """Number and cut-off of the last completed run (-1 and None before the first)."""
     run = st.latest_version(spark, f"{store}/progress")
@@ -110,11 +120,11 @@ def ingest_run(spark: SparkSession, landed: DataFrame, store: str, cutoff, run:
 
     withdrawn = prev_contrib.join(newly_broken.select("source_file"), "source_file", "inner").select(*KEY)
     touched = part.select(*KEY).unionByName(withdrawn).distinct()
-    resummed = contrib.join(touched, list(KEY), "left_semi").groupBy(*KEY).agg(
+    resummed = _matching(contrib, touched, KEY, "left_semi").groupBy(*KEY).agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("cold").cast("bigint").alias("cold"))
     resummed = resummed.withColumn("cold_rate", ratio("cold", "total"))
     prev_minutes = st.read_version(spark, f"{store}/minutes", run - 1, MINUTES_SCHEMA)
-    minutes = prev_minutes.join(touched, list(KEY), "left_anti").unionByName(resummed)
+    minutes = _matching(prev_minutes, touched, KEY, "left_anti").unionByName(resummed)
     minutes = st.write_version(minutes, f"{store}/minutes", run)
     changed = st.write_version(touched, f"{store}/changed", run)
     st.write_version(spark.createDataFrame([(run, cutoff)], PROGRESS_SCHEMA), f"{store}/progress", run)
@@ -126,24 +136,30 @@ FEATURE_PROGRESS = T.StructType([T.StructField("run", T.IntegerType())])
 
 
 def feature_run(spark: SparkSession, store: str, run: int) -> DataFrame:
-    """Rebuild the feature rows of the function-days changed since the last feature run, up to ``run``."""
+    """Rebuild the feature rows of the function-days changed since the last feature run, up to ``run``.
+
+    Returns the whole feature table.
+    """
     prev_done = st.latest_version(spark, f"{store}/feature_progress")
-    if prev_done >= run:
-        return spark.read.parquet(st.version_path(f"{store}/features", prev_done))
-    minutes = st.read_version(spark, f"{store}/minutes", run, MINUTES_SCHEMA)
-    changed = spark.createDataFrame([], T.StructType(list(MINUTES_SCHEMA.fields[:3])))
-    for missed in range(prev_done + 1, run + 1):
-        changed = changed.union(st.read_version(spark, f"{store}/changed", missed, changed.schema))
-    days = changed.select("funcName", "day").distinct()
-    rebuilt = build_feature_table(minutes.join(days, ["funcName", "day"], "left_semi"), ("funcName",))
-    if prev_done >= 0:
-        prev = spark.read.parquet(st.version_path(f"{store}/features", prev_done))
-        features = prev.join(days, ["funcName", "day"], "left_anti").unionByName(rebuilt)
-    else:
-        features = rebuilt
-    features = st.write_version(features, f"{store}/features", run)
-    st.write_version(spark.createDataFrame([(run,)], FEATURE_PROGRESS), f"{store}/feature_progress", run)
-    return features
+    if prev_done < run:
+        minutes = st.read_version(spark, f"{store}/minutes", run, MINUTES_SCHEMA)
+        changed = spark.createDataFrame([], T.StructType(list(MINUTES_SCHEMA.fields[:3])))
+        for missed in range(prev_done + 1, run + 1):
+            changed = changed.union(st.read_version(spark, f"{store}/changed", missed, changed.schema))
+        days = st.write_version(changed.select("funcName", "day").distinct(), f"{store}/feature_days", run)
+        rebuilt = build_feature_table(_matching(minutes, days, ("funcName", "day"), "left_semi"), ("funcName",))
+        st.write_version(rebuilt.select(*FUNCTION_FEATURE_COLUMNS), f"{store}/features", run)
+        st.write_version(spark.createDataFrame([(run,)], FEATURE_PROGRESS), f"{store}/feature_progress", run)
+    return stored_features(spark, store)
+
+
+def stored_features(spark: SparkSession, store: str) -> DataFrame:
+    """The feature table: each function-day as the last completed run that rebuilt it left it."""
+    done = st.latest_version(spark, f"{store}/feature_progress")
+    rebuilt = spark.read.parquet(f"{store}/feature_days").filter(F.col("v") <= done)
+    current = rebuilt.groupBy("funcName", "day").agg(F.max("v").alias("v"))
+    features = spark.read.parquet(f"{store}/features")
+    return _matching(features, current, ("funcName", "day", "v"), "left_semi").select(*FUNCTION_FEATURE_COLUMNS)
 
 
 def cutoffs(landed: DataFrame, runs: int) -> list:
@@ -180,5 +196,4 @@ def ingest_trace_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_table_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-function feature table kept current by rebuilding only changed function-days."""
     store = run_all(spark, tables_dir)
-    run = st.latest_version(spark, f"{store}/feature_progress")
-    return spark.read.parquet(st.version_path(f"{store}/features", run)).select(*FUNCTION_FEATURE_COLUMNS)
+    return stored_features(spark, store)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutewise.config import FUNCTION_FEATURE_COLUMNS, TEST_DAYS, TRAIN_DAYS, VAL_DAYS
+from minutewise.config import FUNCTION_FEATURE_COLUMNS
 from minutewise.operators import configuration
 from minutewise.operators import features as feat
 from minutewise.operators import rollup
@@ -25,14 +25,14 @@ def kept_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.typed_lines(tr.kept_lines(landed))
 
 
-def minutes(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
-    """The minute series of the kept trace, per ``keys``, from one scan of the trace."""
-    return rollup.kept_minute_rollup(tables.requests(spark, tables_dir), keys)
+def minutes(spark: SparkSession, tables_dir: str, keys=(), days=None) -> DataFrame:
+    """The minute series of the kept trace (or only of ``days``), per ``keys``, from one scan of the trace."""
+    return rollup.kept_minute_rollup(tables.requests(spark, tables_dir), keys, days)
 
 
-def feature_table(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
-    """The feature table of the kept trace, per ``keys`` (lazy, not written)."""
-    return feat.build_feature_table(minutes(spark, tables_dir, keys), keys)
+def feature_table(spark: SparkSession, tables_dir: str, keys=(), days=None) -> DataFrame:
+    """The feature table of the kept trace (or only of ``days``), per ``keys`` (lazy, not written)."""
+    return feat.build_feature_table(minutes(spark, tables_dir, keys, days), keys)
 
 
 def trace_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def cold_rate_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenant_daily_cold_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.tenant_daily_cold_rate(kept_typed(spark, tables_dir))
+    return rollup.tenant_daily_cold_rate(tables.requests(spark, tables_dir))
 
 
 def function_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +107,11 @@ def cold_rate_by_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.orphan_functions(kept_typed(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+    return rollup.orphan_functions(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
 
 
 def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.approx_distinct_requests(kept_typed(spark, tables_dir))
+    return rollup.approx_distinct_requests(tables.requests(spark, tables_dir))
 
 
 def landing_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,34 +160,31 @@ def hourly_high_cold_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("hour", "minutes", "high_risk", (F.col("high_risk") / F.col("minutes")).alias("share"))
 
 
-DEFAULT_SPLIT_DAYS = (("train", TRAIN_DAYS), ("val", VAL_DAYS), ("test", TEST_DAYS))
-
-
 def cold_start_cost_by_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cold starts and deploy seconds per configured runtime and memory size."""
-    return configuration.cold_start_cost_by_memory(kept_typed(spark, tables_dir),
+    return configuration.cold_start_cost_by_memory(tables.requests(spark, tables_dir),
                                                    tables.func_catalog(spark, tables_dir))
 
 
 def keepalive_gap_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function, idle gaps against its keep-alive and the cold starts a longer one would avoid."""
-    return configuration.keepalive_gap_analysis(kept_typed(spark, tables_dir),
+    return configuration.keepalive_gap_analysis(tables.requests(spark, tables_dir),
                                                 tables.func_catalog(spark, tables_dir))
 
 
 def error_rate_by_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function and day, the error share of cold versus warm requests."""
-    return configuration.error_rate_by_cold_start(kept_typed(spark, tables_dir))
+    return configuration.error_rate_by_cold_start(tables.requests(spark, tables_dir))
 
 
 def container_load_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function and day, the containers that served it and the load and cold starts per container."""
-    return rollup.container_load(kept_typed(spark, tables_dir))
+    return rollup.container_load(tables.requests(spark, tables_dir))
 
 
 def cold_runtime_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function, how much longer cold requests run than warm ones."""
-    return configuration.cold_runtime_penalty(kept_typed(spark, tables_dir))
+    return configuration.cold_runtime_penalty(tables.requests(spark, tables_dir))
 
 
 def high_cold_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,4 +194,4 @@ def high_cold_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keepalive_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function, arrivals that would start a container under 1, 2, 5 and 10 times its keep-alive."""
-    return configuration.keepalive_what_if(kept_typed(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+    return configuration.keepalive_what_if(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))

@@ -97,11 +97,12 @@ def file_verdicts(landed: DataFrame) -> DataFrame:
     return verdicts_from_flags(per_file)
 
 
-def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+               may_be_none: bool = False) -> DataFrame:
     """The kept files as (source_file, day), counted and broadcast when small enough.
 
     The verdict on every file, with the reason for each rejected one, is written to a table whose
-    path is logged. Raises NoTraceFileKept when no file is kept.
+    path is logged. Raises NoTraceFileKept when no file is kept, unless there ``may_be_none``.
     """
     path = fresh_path(verdicts.sparkSession, VERDICT_TABLE)
     verdicts = write_table(verdicts, path)
@@ -110,7 +111,7 @@ def kept_files(verdicts: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMI
         log.warning("%d trace files rejected; the reasons are in %s", rejected, path)
     kept = verdicts.filter(F.col("kept")).select("source_file", "day")
     kept = bounded_broadcast(kept, max_broadcast_rows)
-    if kept.limit(1).count() == 0:
+    if not may_be_none and kept.isEmpty():
         raise NoTraceFileKept("no landed trace file was kept")
     return kept
 

@@ -119,13 +119,17 @@ def start_minute_counts(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def final_minute_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Emitted minute rows plus the minutes still open when the stream ended."""
+    """Emitted minute rows plus the minutes still open when the stream ended.
+
+    A line that arrives out of landing order can reopen a minute already emitted, so rows are summed by minute.
+    """
     cols = ["funcName", "day", "minute", "total", "cold"]
     emitted_schema = T.StructType([*OPEN_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())])
     emitted = spark.read.schema(emitted_schema).parquet(f"{out_path}/minutes")
     last = st.latest_version(spark, f"{out_path}/_progress")
     open_rows = st.read_version(spark, f"{out_path}/_open", last, OPEN_SCHEMA)
-    both = emitted.select(*cols).unionByName(open_rows.select(*cols))
+    both = emitted.select(*cols).unionByName(open_rows.select(*cols)).groupBy("funcName", "day", "minute").agg(
+        F.sum("total").cast("bigint").alias("total"), F.sum("cold").cast("bigint").alias("cold"))
     return both.select("funcName", "day", "minute", "total", "cold", ratio("cold", "total").alias("cold_rate"))
 
 

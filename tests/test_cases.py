@@ -90,6 +90,15 @@ def test_one_scan_rollup_equals_the_line_rollup(landed, keys):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_rollup_of_some_days(landed):
+    whole = rollup.kept_minute_rollup(landed).filter("day = 6").collect()
+    assert rollup.kept_minute_rollup(landed, days=[6]).collect() == whole
+    # day 4 has only a rejected file, but other days have kept ones
+    assert rollup.kept_minute_rollup(landed, days=[4]).count() == 0
+    with pytest.raises(tr.NoTraceFileKept):
+        rollup.kept_minute_rollup(landed.filter(F.col("source_file") == "c/day_4.csv"), days=[4])
+
+
 def test_no_kept_file_is_an_error(spark, landed):
     with pytest.raises(tr.NoTraceFileKept):
         tr.kept_lines(landed.filter(F.col("source_file") == "c/day_x.csv"))
@@ -266,17 +275,17 @@ def configured(spark):
         line("c/day_1.csv", "500", "h", "1", fn=None),
         line("c/day_1.csv", "10", "i", "", fn="u"),
     ]
-    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
+    landed = spark.createDataFrame(rows, LANDED)
     catalog = spark.createDataFrame(
         [("k", "PYTHON3.9 ", 128, 60), ("z", "node18", 256, 120)],
         "funcName string, runtime string, memoryMB int, keepAliveSec int")
-    return typed, catalog
+    return landed, catalog
 
 
 @pytest.mark.parametrize("bucket_seconds", [1, 60, 864000])
 def test_keepalive_gaps(configured, bucket_seconds):
-    typed, catalog = configured
-    got = {r["funcName"]: r.asDict() for r in cfg.keepalive_gap_analysis(typed, catalog, bucket_seconds=bucket_seconds).collect()}
+    landed, catalog = configured
+    got = {r["funcName"]: r.asDict() for r in cfg.keepalive_gap_analysis(landed, catalog, bucket_seconds=bucket_seconds).collect()}
     assert set(got) == {"k", None, "u"}
     k = got["k"]
     # day 1 instants 0, 30 (two lines), 100, 160; day 2 at 5 and at -10, which wraps to 86390
@@ -294,8 +303,8 @@ def test_keepalive_gaps(configured, bucket_seconds):
 
 
 def test_error_rate_by_cold_start(configured):
-    typed, _ = configured
-    got = {(r["funcName"], r["day"]): r for r in cfg.error_rate_by_cold_start(typed).collect()}
+    landed, _ = configured
+    got = {(r["funcName"], r["day"]): r for r in cfg.error_rate_by_cold_start(landed).collect()}
     day1 = got[("k", 1)]
     # the line without a request ID is not a request; 'NA' is a missing error, not a failure
     assert (day1["cold_requests"], day1["cold_errors"], day1["warm_requests"], day1["warm_errors"]) == (3, 1, 1, 1)
@@ -307,8 +316,8 @@ def test_error_rate_by_cold_start(configured):
 
 
 def test_cold_start_cost_by_memory(configured):
-    typed, catalog = configured
-    got = {(r["runtime"], r["memoryMB"]): r for r in cfg.cold_start_cost_by_memory(typed, catalog).collect()}
+    landed, catalog = configured
+    got = {(r["runtime"], r["memoryMB"]): r for r in cfg.cold_start_cost_by_memory(landed, catalog).collect()}
     assert set(got) == {("python3.9", 128), ("unknown", None)}
     k = got[("python3.9", 128)]
     assert (k["functions"], k["requests"], k["cold"]) == (1, 6, 5)
@@ -332,8 +341,7 @@ def test_container_load(spark):
         pod_line("c2/day_1.csv", "8", "d", "0", "NA"),
         pod_line("c2/day_1.csv", "8", "e", "1", None),
     ]
-    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
-    (r,) = rollup.container_load(typed).collect()
+    (r,) = rollup.container_load(spark.createDataFrame(rows, LANDED)).collect()
     assert (r["funcName"], r["day"], r["containers"], r["requests"], r["cold"]) == ("f", 1, 2, 5, 3)
     # placed: c1/p0 has 2 requests (one line lacks an ID), c2/p0 has 1; 2 placed cold lines
     assert r["requests_per_container"] == 1.5
@@ -354,8 +362,7 @@ def test_cold_runtime_penalty(spark):
         timed("4", "d", "0", 100.0),
         timed("5", "e", "", 150.0, fn="g"),
     ]
-    typed = tr.typed_lines(tr.kept_lines(spark.createDataFrame(rows, LANDED)))
-    got = {r["funcName"]: r for r in cfg.cold_runtime_penalty(typed).collect()}
+    got = {r["funcName"]: r for r in cfg.cold_runtime_penalty(spark.createDataFrame(rows, LANDED)).collect()}
     f = got["f"]
     assert (f["cold_requests"], f["warm_requests"]) == (3, 1)
     assert (f["mean_cold_runtime_ms"], f["mean_warm_runtime_ms"], f["penalty_ms"]) == (400.0, 100.0, 300.0)
@@ -383,8 +390,8 @@ def test_high_cold_streaks(spark):
 
 
 def test_keepalive_what_if(configured):
-    typed, catalog = configured
-    got = {(r["funcName"], r["multiple"]): r for r in cfg.keepalive_what_if(typed, catalog).collect()}
+    landed, catalog = configured
+    got = {(r["funcName"], r["multiple"]): r for r in cfg.keepalive_what_if(landed, catalog).collect()}
     # only k has a keep-alive (60 s); its gaps are 30, 70, 60, 86245 and 86385 after the first arrival
     assert {f for f, _ in got} == {"k"}
     one, two, ten = got[("k", 1)], got[("k", 2)], got[("k", 10)]

@@ -1,5 +1,6 @@
 """Evaluation jobs against reference SQL; the adaptive controller against a plain replay."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,9 +96,13 @@ def test_policy_backtest_is_consistent(spark, sf001):
 
 def test_rolling_miss_rate_matches_pandas(spark, sf001):
     got = q.rolling_miss_rate(spark, sf001).toPandas()
+    adaptive = q.adaptive_threshold(spark, sf001).toPandas().assign(strategy=ADAPTIVE)
+    decided = pd.concat([q.static_policies(spark, sf001).toPandas(), adaptive])
     for (fn, strat), g in got.groupby(["funcName", "strategy"]):
         g = g.sort_values(["day", "minute"])
         assert g.miss_rate.iloc[:14].isna().all()
+        cold = decided[(decided.funcName == fn) & (decided.strategy == strat)].sort_values(["day", "minute"]).cold_start
+        assert g.miss_rate.to_numpy() == pytest.approx(cold.rolling(15).mean().to_numpy(), nan_ok=True)
     by_fn = q.policy_backtest_by_function(spark, sf001).toPandas()
     assert set(by_fn.strategy) == {NO_WARMING, FIXED_THRESHOLD, ADAPTIVE}
     assert len(got) == by_fn.rows.sum()

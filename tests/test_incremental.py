@@ -1,6 +1,10 @@
 """Incremental upkeep ends equal to the batch jobs, whatever the run boundaries and restarts."""
 
-from minutewise.plans import incremental, ingest
+from datetime import datetime
+
+from minutewise.operators.features import build_feature_table
+from minutewise.operators.rollup import kept_minute_rollup
+from minutewise.plans import incremental
 from minutewise.plans import ingest_sql as sql
 from oracle import assert_same
 
@@ -10,10 +14,7 @@ def test_incremental_minutes_and_features_equal_batch(spark, sf001):
     run, _ = incremental.last_run(spark, store)
     minutes = incremental.st.read_version(spark, f"{store}/minutes", run, incremental.MINUTES_SCHEMA)
     assert_same(minutes, sf001, sql.MINUTE_ROLLUP_BY_FUNCTION_SQL)
-    feat_run = incremental.st.latest_version(spark, f"{store}/feature_progress")
-    features = spark.read.parquet(incremental.st.version_path(f"{store}/features", feat_run)).select(
-        *ingest.FUNCTION_FEATURE_COLUMNS)
-    assert_same(features, sf001, sql.FEATURE_TABLE_BY_FUNCTION_SQL)
+    assert_same(incremental.stored_features(spark, store), sf001, sql.FEATURE_TABLE_BY_FUNCTION_SQL)
 
 
 def test_broken_file_contributions_are_withdrawn(spark, sf001):
@@ -23,3 +24,25 @@ def test_broken_file_contributions_are_withdrawn(spark, sf001):
     run, _ = incremental.last_run(spark, store)
     minutes = incremental.st.read_version(spark, f"{store}/minutes", run, incremental.MINUTES_SCHEMA)
     assert minutes.filter("day = 12").count() == 0
+
+
+def test_only_changed_function_days_are_rewritten(spark, tmp_path):
+    # Made-up lines: day 1 lands first, then day 2 and a line without a function name.
+    def landed(rows):
+        return spark.createDataFrame(
+            [(f"c/day_{day}.csv", "time,requestID,deployDependencyCost", str(minute * 60), f"r{day}-{minute}", name, cost, at)
+             for day, minute, name, cost, at in rows],
+            "source_file string, file_header string, time string, requestID string, funcName string, "
+            "deployDependencyCost string, landed_at timestamp")
+
+    first, second = datetime(2026, 3, 2), datetime(2026, 3, 3)
+    lines = landed([(1, m, "f", "1", first) for m in range(5)] + [(2, m, "f", "0", second) for m in range(5)]
+                   + [(2, m, None, "0", second) for m in range(5)])
+    store = f"{tmp_path}/store"
+    for run, cut in enumerate((first, second)):
+        incremental.ingest_run(spark, lines, store, cut)
+        features = incremental.feature_run(spark, store, run)
+    written = spark.read.parquet(f"{store}/features").groupBy("v", "funcName", "day").count().drop("count")
+    assert {tuple(r) for r in written.collect()} == {(0, "f", 1), (1, "f", 2), (1, None, 2)}
+    batch = build_feature_table(kept_minute_rollup(lines, ("funcName",)), ("funcName",)).select(*features.columns)
+    assert sorted(map(str, features.collect())) == sorted(map(str, batch.collect()))

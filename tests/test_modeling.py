@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from minutewise.config import SEQUENCE_FEATURES, TRAIN_DAYS
 from minutewise.operators import datasets as ds
 from minutewise.operators import sequence_net as net
-from minutewise.plans import ingest_sql, modeling
+from minutewise.plans import ingest, ingest_sql, modeling
 from minutewise.plans import modeling_sql as sql
 from minutewise.sources import tables
 from oracle import assert_same
@@ -99,5 +100,13 @@ def test_backward_half_sees_only_last_step(spark, sf001):
 def test_sequences_by_function_keep_functions_apart(spark, sf001):
     scored = modeling.score_sequences_by_function(spark, sf001)
     windows = modeling.sequence_windows(spark, sf001)
-    assert scored.count() == windows.count()
+    features = ingest.feature_table(spark, sf001, ("funcName",)).filter(F.col("day").isin(list(TRAIN_DAYS)))
+    train = features.select(*SEQUENCE_FEATURES).toPandas()
+    scale = train.std(ddof=0).replace(0, 1).to_numpy()
+    rows = windows.orderBy("funcName", "day", "minute").toPandas()
+    steps = (np.array([[list(step) for step in seq] for seq in rows.seq]) - train.mean().to_numpy()) / scale
+    want = net.forward(steps, net.weights_from_table(tables.lstm_weights(spark, sf001)))
+    got = scored.orderBy("funcName", "day", "minute").toPandas()
+    assert len(got) == len(rows) and (got.label == rows.label).all()
+    assert got.prob.to_numpy() == pytest.approx(np.ravel(want), abs=1e-4)
     assert scored.filter((F.col("prob") < 0) | (F.col("prob") > 1) | F.col("prob").isNull()).count() == 0
