@@ -8,7 +8,8 @@ differs in one slot at most. So each chunk is looked up with every one of its sl
 Documents with equal sets count as one. Within each group of documents that share a chunk, all are
 compared with one member a few times, and what that links into one component needs no further pairs.
 Members of different components are then compared in blocks, so every pair of the group that could
-still join two components is tried. Links hold only if the full sets are similar enough.
+still join two components is tried. A pair that passes there by its signature must also pass by a wider
+sketch of both sets, since fetching the full sets costs most. Links hold only if those are similar enough.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ PIVOT_ROUNDS = 3
 BOUNDS = np.linspace(0, SLOTS, CHUNKS + 1).astype(int)
 #: Largest number of members compared in one block.
 BLOCK = 1024
+#: Cells of the sketch that tells dissimilar sets apart before their full sets are fetched.
+SKETCH_CELLS = 512
+#: By how many standard deviations a sketch may fall short of the wanted similarity.
+SKETCH_SLACK = 5
 #: Shingle hashes keep 52 bits, which leaves 12 for a text's place in its slice.
 PLACE_BITS = np.uint64(12)
 
@@ -83,6 +88,32 @@ def signatures(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketches(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of SKETCH_CELLS bytes for each text: a mark of the lowest member hashed to each cell, or 0."""
+    out = np.zeros((len(counts), SKETCH_CELLS), dtype=np.uint8)
+    scrambled = mix(sets)
+    at = np.repeat(np.arange(len(counts)) * SKETCH_CELLS, counts) + (scrambled % np.uint64(SKETCH_CELLS)).astype(np.int64)
+    marks = ((scrambled >> np.uint64(32)) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    # Members are sorted, and of several values for a cell the last one written stays.
+    out.reshape(-1)[at[::-1]] = marks[::-1]
+    return out
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches and sizes can be at least ``percent`` % alike.
+
+    The cells filled by either set are a draw without replacement from their union, so the share of equal
+    ones strays from the similarity by a known deviation, which vanishes for sets that the sketch holds whole.
+    """
+    share = percent / 100
+    filled = (a | b) != 0
+    drawn, equal = filled.sum(axis=1), ((a == b) & filled).sum(axis=1)
+    union = (a_size + b_size) / (1 + share)
+    deviation = np.sqrt(share * (1 - share) * drawn * np.clip(1 - drawn / union, 0, 1))
+    fits = 100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size)
+    return fits & (equal + 1 >= share * drawn - SKETCH_SLACK * deviation)
+
+
 def _set_digests(sets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit hashes of each set that don't depend on the order of its members."""
     sums = []
@@ -105,16 +136,20 @@ def describe_documents(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "n_shingles": counts,
                     "high": high, "low": low,
-                    "signature": pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(SLOTS), len(counts), [None, pa.py_buffer(signatures(sets, counts).tobytes())]).cast(pa.binary()),
+                    "signature": _byte_rows(signatures(sets, counts)),
                 })
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         returns_memory(describe), "doc_id long, text_hash long, n_shingles long, high long, low long, signature binary")
 
 
-def _signature_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
+def _byte_rows(values: np.ndarray) -> pa.Array:
+    width = values.shape[1]
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def _signature_rows(column: pa.Array, width: int = SLOTS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
 
 
 def chunk_keys(signature: np.ndarray) -> Iterator[np.ndarray]:
@@ -162,8 +197,10 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -
             .where(100 * both >= rule.percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
-def _pairs_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs of ``members`` (block, slot, side, node, component, signature) of one block that may link components.
+def _pairs_in_blocks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Pairs of ``members`` of one block that may link components.
+
+    ``members`` has the columns block, slot, side, node, component, n_shingles, signature and sketch.
 
     Each pair is returned once. Rows come sorted by block. Members of the same side of a mixed block meet elsewhere.
     """
@@ -171,9 +208,10 @@ def _pairs_in_blocks(members: DataFrame) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            block, slot, side, node, component = (
-                table[c].to_numpy() for c in ("block", "slot", "side", "node", "component"))
+            block, slot, side, node, component, size = (
+                table[c].to_numpy() for c in ("block", "slot", "side", "node", "component", "n_shingles"))
             rows = _signature_rows(table["signature"])
+            sketch = _signature_rows(table["sketch"], SKETCH_CELLS)
             found = [np.zeros((0, 2), dtype=np.int64)]
             for gap in range(1, len(block)):
                 at = np.flatnonzero(block[gap:] == block[:-gap])
@@ -184,6 +222,7 @@ def _pairs_in_blocks(members: DataFrame) -> DataFrame:
                 near = different.sum(axis=1) <= MAX_DIFFERENT
                 at, different = at[near], different[near]
                 at = at[first_shared_slot(different) == slot[at]]
+                at = at[may_be_similar(sketch[at], sketch[at + gap], size[at], size[at + gap], rule.percent)]
                 found.append(np.sort(np.stack([node[at], node[at + gap]], axis=1), axis=1))
             both = np.concatenate(found)
             return pa.RecordBatch.from_pydict({"a": both[:, 0], "b": both[:, 1]})
@@ -260,8 +299,8 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "slot",
         F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "node", "component")
-    cells = cells.join(classes.select("node", "signature"), "node")
-    open_pairs = _pairs_in_blocks(cells.repartition("block").sortWithinPartitions("block"))
+    cells = cells.join(classes.select("node", "n_shingles", "signature"), "node").join(sets.select("node", "sketch"), "node")
+    open_pairs = _pairs_in_blocks(cells.repartition("block").sortWithinPartitions("block"), rule)
     more = write_table(_similar_pairs(open_pairs, sets, rule), fresh_path(spark, "near-links"))
     known = connected_components(links.union(more))
 
@@ -291,7 +330,7 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """(node, shingles): the full sets of some classes, from one text of each."""
+    """(node, shingles, sketch): the full sets of some classes and their sketches, from one text of each."""
     wanted = classes.select("node", F.struct("first.doc_id", "first.text_hash").alias("wanted"))
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
     texts = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("node", "text")
@@ -303,10 +342,11 @@ def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRul
                 offsets = np.concatenate([np.zeros(1, dtype=np.int64), np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "node": part.column("node"),
-                    "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.view(np.int64)))})
+                    "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.view(np.int64))),
+                    "sketch": _byte_rows(sketches(sets, counts))})
 
     # Repeated rows of the same document give the same set more than once.
-    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>").dropDuplicates(["node"])
+    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>, sketch binary").dropDuplicates(["node"])
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:

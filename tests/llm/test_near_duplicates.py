@@ -7,8 +7,8 @@ import pyarrow as pa
 
 from minutewise.llm.components import connected_components
 from minutewise.llm.near_duplicates import (
-    MAX_DIFFERENT, NearDuplicateRule, chunk_keys, drop_near_duplicates, first_shared_slot, near_duplicates,
-    shingle_sets, signatures,
+    MAX_DIFFERENT, NearDuplicateRule, chunk_keys, drop_near_duplicates, first_shared_slot, may_be_similar,
+    near_duplicates, shingle_sets, signatures, sketches,
 )
 
 
@@ -89,6 +89,20 @@ def test_signatures_estimate_similarity():
     assert abs((a == b).mean() - 0.5) < 0.2
 
 
+def test_sketches_pass_all_similar_sets():
+    rng = np.random.default_rng(5)
+    for size in (5, 60, 400, 3000):
+        texts = []
+        for changed in [size // 9] * 100 + [size // 2] * 100:  # 80 % alike or just above, then a third
+            words = rng.integers(0, 10**12, size + changed).astype(str)
+            texts += [" ".join(words[:size]), " ".join(words[changed:])]
+        sets, counts = shingle_sets(pa.array(texts), 1)
+        rows = sketches(sets, counts)
+        passed = may_be_similar(rows[::2], rows[1::2], counts[::2], counts[1::2], 80)
+        assert passed[:100].all()
+        assert size < 50 or not passed[100:].any()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50, 90)] + [(200, 200 + i) for i in range(1, 60)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
