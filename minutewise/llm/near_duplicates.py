@@ -8,8 +8,9 @@ differs in one slot at most. So each chunk is looked up with every one of its sl
 Documents with equal sets count as one. Within each group of documents that share a chunk, all are
 compared with one member a few times, and what that links into one component needs no further pairs.
 Members of different components are then compared in blocks, so every pair of the group that could
-still join two components is tried. A pair that passes there by its signature must also pass by a wider
-sketch of both sets, since fetching the full sets costs most. Links hold only if those are similar enough.
+still join two components is tried. A pair that passes there by its signature must also pass by a sample
+of both sets, since fetching the full sets costs most. The sample holds most sets whole, so few pairs that
+are just below the wanted similarity pass it. Links hold only if the full sets are similar enough.
 """
 
 from __future__ import annotations
@@ -36,10 +37,10 @@ PIVOT_ROUNDS = 3
 BOUNDS = np.linspace(0, SLOTS, CHUNKS + 1).astype(int)
 #: Largest number of members compared in one block.
 BLOCK = 1024
-#: Cells of the sketch that tells dissimilar sets apart before their full sets are fetched.
-SKETCH_CELLS = 512
-#: By how many standard deviations a sketch may fall short of the wanted similarity.
-SKETCH_SLACK = 5
+#: Members in the sample that tells dissimilar sets apart before their full sets are fetched.
+SAMPLE = 512
+#: By how many standard deviations a pair of samples may fall short of the wanted similarity.
+SAMPLE_SLACK = 5
 #: Shingle hashes keep 52 bits, which leaves 12 for a text's place in its slice.
 PLACE_BITS = np.uint64(12)
 
@@ -88,30 +89,46 @@ def signatures(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketches(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of SKETCH_CELLS bytes for each text: a mark of the lowest member hashed to each cell, or 0."""
-    out = np.zeros((len(counts), SKETCH_CELLS), dtype=np.uint8)
-    scrambled = mix(sets)
-    at = np.repeat(np.arange(len(counts)) * SKETCH_CELLS, counts) + (scrambled % np.uint64(SKETCH_CELLS)).astype(np.int64)
-    marks = ((scrambled >> np.uint64(32)) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-    # Members are sorted, and of several values for a cell the last one written stays.
-    out.reshape(-1)[at[::-1]] = marks[::-1]
-    return out
+def samples(sets: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each text the SAMPLE lowest 32-bit hashes of its set's members in order, or all if it has fewer."""
+    text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    ordered = np.sort((text << np.uint64(32)) | (mix(sets) >> np.uint64(32)))
+    place = np.arange(len(ordered)) - np.repeat(np.cumsum(counts) - counts, counts)
+    lowest = ordered[place < SAMPLE].astype(np.uint32)
+    ends = 4 * np.cumsum(np.minimum(counts, SAMPLE))
+    offsets = np.concatenate([np.zeros(1, dtype=np.int64), ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(lowest)])
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets with these sketches and sizes can be at least ``percent`` % alike.
+def may_be_similar(a: np.ndarray, b: np.ndarray, sample: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets at places ``a`` and ``b`` can be at least ``percent`` % alike, by their samples.
 
-    The cells filled by either set are a draw without replacement from their union, so the share of equal
-    ones strays from the similarity by a known deviation, which vanishes for sets that the sketch holds whole.
+    ``sample`` has the samples of all sets one after another, ``size`` how many members each full set has.
+    Up to the lower of both samples' highest hashes, they are a draw without replacement from the union. So
+    the share of equal ones strays from the similarity by a known deviation, which vanishes for whole sets.
     """
+    lengths = np.minimum(size, SAMPLE)
+    starts = np.cumsum(lengths) - lengths
+    reach = np.where(size > SAMPLE, sample[starts + lengths - 1], np.uint32(0xFFFFFFFF))
+    equal, drawn = np.zeros(len(a), dtype=np.int64), np.zeros(len(a), dtype=np.int64)
+    # Members are looked up by 16 bits: a chance match may let a pair pass, but never drops one.
+    seen = np.zeros(1 << 16, dtype=bool)
+    order = np.argsort(a, kind="stable")
+    for pairs in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
+        one, others = a[pairs[0]], b[pairs]
+        own = sample[starts[one]:starts[one] + lengths[one]]
+        first = np.cumsum(lengths[others]) - lengths[others]
+        theirs = sample[np.repeat(starts[others] - first, lengths[others]) + np.arange(lengths[others].sum())]
+        limit = np.minimum(reach[one], reach[others])
+        within = theirs <= np.repeat(limit, lengths[others])
+        seen[own & 0xFFFF] = True
+        equal[pairs] = np.add.reduceat(within & seen[theirs & 0xFFFF], first, dtype=np.int64)
+        seen[own & 0xFFFF] = False
+        drawn[pairs] = np.searchsorted(own, limit, side="right") + np.add.reduceat(within, first, dtype=np.int64) - equal[pairs]
     share = percent / 100
-    filled = (a | b) != 0
-    drawn, equal = filled.sum(axis=1), ((a == b) & filled).sum(axis=1)
-    union = (a_size + b_size) / (1 + share)
+    union = (size[a] + size[b]) / (1 + share)
     deviation = np.sqrt(share * (1 - share) * drawn * np.clip(1 - drawn / union, 0, 1))
-    fits = 100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size)
-    return fits & (equal + 1 >= share * drawn - SKETCH_SLACK * deviation)
+    return equal + 1 >= share * drawn - SAMPLE_SLACK * deviation
 
 
 def _set_digests(sets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +165,8 @@ def _byte_rows(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
 
 
-def _signature_rows(column: pa.Array, width: int = SLOTS) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
+def _signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
 
 
 def chunk_keys(signature: np.ndarray) -> Iterator[np.ndarray]:
@@ -200,7 +217,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -
 def _pairs_in_blocks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Pairs of ``members`` of one block that may link components.
 
-    ``members`` has the columns block, slot, side, node, component, n_shingles, signature and sketch.
+    ``members`` has the columns block, slot, side, node, component, n_shingles, signature and sample.
 
     Each pair is returned once. Rows come sorted by block. Members of the same side of a mixed block meet elsewhere.
     """
@@ -211,21 +228,25 @@ def _pairs_in_blocks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             block, slot, side, node, component, size = (
                 table[c].to_numpy() for c in ("block", "slot", "side", "node", "component", "n_shingles"))
             rows = _signature_rows(table["signature"])
-            sketch = _signature_rows(table["sketch"], SKETCH_CELLS)
-            found = [np.zeros((0, 2), dtype=np.int64)]
+            found = [np.zeros((2, 0), dtype=np.int64)]
             for gap in range(1, len(block)):
                 at = np.flatnonzero(block[gap:] == block[:-gap])
                 if not len(at):
                     break
                 at = at[(component[at] != component[at + gap]) & ((side[at] != side[at + gap]) | (side[at] < 0))]
+                low, high = np.minimum(size[at], size[at + gap]), np.maximum(size[at], size[at + gap])
+                at = at[100 * low >= rule.percent * high]
                 different = rows[at] != rows[at + gap]
                 near = different.sum(axis=1) <= MAX_DIFFERENT
                 at, different = at[near], different[near]
                 at = at[first_shared_slot(different) == slot[at]]
-                at = at[may_be_similar(sketch[at], sketch[at + gap], size[at], size[at + gap], rule.percent)]
-                found.append(np.sort(np.stack([node[at], node[at + gap]], axis=1), axis=1))
-            both = np.concatenate(found)
-            return pa.RecordBatch.from_pydict({"a": both[:, 0], "b": both[:, 1]})
+                found.append(np.stack([at, at + gap]))
+            one, other = np.concatenate(found, axis=1)
+            if len(one):
+                sample = np.frombuffer(b"".join(table["sample"].to_pylist()), dtype=np.uint32)
+                similar = may_be_similar(one, other, sample, size, rule.percent)
+                one, other = node[one[similar]], node[other[similar]]
+            return pa.RecordBatch.from_pydict({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
         for batch in batches:
             if not batch.num_rows:
@@ -299,7 +320,7 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "slot",
         F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "node", "component")
-    cells = cells.join(classes.select("node", "n_shingles", "signature"), "node").join(sets.select("node", "sketch"), "node")
+    cells = cells.join(classes.select("node", "n_shingles", "signature"), "node").join(sets.select("node", "sample"), "node")
     open_pairs = _pairs_in_blocks(cells.repartition("block").sortWithinPartitions("block"), rule)
     more = write_table(_similar_pairs(open_pairs, sets, rule), fresh_path(spark, "near-links"))
     known = connected_components(links.union(more))
@@ -330,7 +351,7 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """(node, shingles, sketch): the full sets of some classes and their sketches, from one text of each."""
+    """(node, shingles, sample): the full sets of some classes and their samples, from one text of each."""
     wanted = classes.select("node", F.struct("first.doc_id", "first.text_hash").alias("wanted"))
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
     texts = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("node", "text")
@@ -343,10 +364,10 @@ def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRul
                 yield pa.RecordBatch.from_pydict({
                     "node": part.column("node"),
                     "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.view(np.int64))),
-                    "sketch": _byte_rows(sketches(sets, counts))})
+                    "sample": samples(sets, counts)})
 
     # Repeated rows of the same document give the same set more than once.
-    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>, sketch binary").dropDuplicates(["node"])
+    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>, sample binary").dropDuplicates(["node"])
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:

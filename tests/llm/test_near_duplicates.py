@@ -8,7 +8,7 @@ import pyarrow as pa
 from minutewise.llm.components import connected_components
 from minutewise.llm.near_duplicates import (
     MAX_DIFFERENT, NearDuplicateRule, chunk_keys, drop_near_duplicates, first_shared_slot, may_be_similar,
-    near_duplicates, shingle_sets, signatures, sketches,
+    near_duplicates, samples, shingle_sets, signatures,
 )
 
 
@@ -89,18 +89,21 @@ def test_signatures_estimate_similarity():
     assert abs((a == b).mean() - 0.5) < 0.2
 
 
-def test_sketches_pass_all_similar_sets():
+def test_samples_pass_all_similar_sets():
     rng = np.random.default_rng(5)
     for size in (5, 60, 400, 3000):
         texts = []
-        for changed in [size // 9] * 100 + [size // 2] * 100:  # 80 % alike or just above, then a third
+        # 80 % alike or just above, then 75 %, then a third.
+        for changed in [size // 9] * 100 + [size // 7] * 100 + [size // 2] * 100:
             words = rng.integers(0, 10**12, size + changed).astype(str)
             texts += [" ".join(words[:size]), " ".join(words[changed:])]
         sets, counts = shingle_sets(pa.array(texts), 1)
-        rows = sketches(sets, counts)
-        passed = may_be_similar(rows[::2], rows[1::2], counts[::2], counts[1::2], 80)
+        sample = np.frombuffer(b"".join(samples(sets, counts).to_pylist()), dtype=np.uint32)
+        evens = np.arange(0, len(texts), 2)
+        passed = may_be_similar(evens, evens + 1, sample, counts, 80)
         assert passed[:100].all()
-        assert size < 50 or not passed[100:].any()
+        assert size < 50 or not passed[200:].any()
+        assert size != 400 or not passed[100:].any(), "sets that the sample holds whole are told apart closely"
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
