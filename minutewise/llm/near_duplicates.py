@@ -32,7 +32,7 @@ SLOTS = 64
 CHUNKS = 13
 MAX_DIFFERENT = 25
 #: How often all members of a group are compared with one of them before blocks are compared.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 #: Where each chunk starts, and the end.
 BOUNDS = np.linspace(0, SLOTS, CHUNKS + 1).astype(int)
 #: Largest number of members compared in one block.
