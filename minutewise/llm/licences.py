@@ -27,7 +27,15 @@ EQUIVALENT_WORDS = {
     "programme": "program", "realise": "realize", "recognise": "recognize",
     "signalling": "signaling", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©|all rights reserved).*$"
+#: Lines that are a copyright notice. Licences also speak of copyright and have clauses "(c)", which may stand at
+#: the start of a line, so a notice needs a sign, a year or a name as well.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©(]*(?:"
+    r"(?i:(?:portions |\(c\) ?)?copyright[ \t:]*(?:\(c\)|©)[ \t:]*[\p{L}\p{N}<\[{(]).*"
+    r"|(?i:(?:portions |\(c\) ?)?copyright[ \t:]*[<\[{(]?(?:[0-9]{4}|year|yyyy)\b).*"
+    r"|Copyright (?!(?i:licen|notice|holder|owner|law|act|interest|statement|disclaimer))\p{Lu}.*"
+    r"|(?:©[ \t]*[\p{L}\p{N}]|\([cC]\)[ \t]*[0-9]{4}).*"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*$)")
 APART_FROM_WORDS = r"[^\p{L}\p{N}\n]+"
 
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -74,7 +82,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 def canonical_lines(text: Column) -> Column:
     """A text's lines in lower case, as words with single spaces, without copyright lines."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), APART_FROM_WORDS, " ")
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), APART_FROM_WORDS, " ")
     swapped = plain
     for word, same in EQUIVALENT_WORDS.items():
         swapped = F.regexp_replace(swapped, rf"\b{word}\b", same)

@@ -16,6 +16,13 @@ def test_whole_texts_and_notices(spark):
         (9, "MIT", ["MIT"], False), (9, "MIT", ["MIT"], False), (0, None, [], False)], key=str)
 
 
+def test_licence_wording_is_no_copyright_notice(spark):
+    wrapped = ISC_TEXT.replace("above copyright", "above\ncopyright")
+    docs = spark.createDataFrame([(1, wrapped), (2, "(c) You must retain"), (3, "(c) 2020 Someone")], "doc_id long, text string")
+    found = {r.doc_id: (r.licence, r.digest is None) for r in scan_licences(docs, known_licences(spark)).collect()}
+    assert found == {1: ("ISC", False), 2: (None, False), 3: (None, True)}
+
+
 def test_notices_in_the_documents(documents):
     notices = ("Apache License, Version 2.0.", "GNU General Public License, version 3.", "Released under the MIT License.", "CC BY-NC 4.0.")
     found = {r.doc_id for r in scan_licences(documents, known_licences(documents.sparkSession)).collect() if r.notices}
