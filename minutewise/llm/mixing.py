@@ -6,8 +6,10 @@ quotients ``target / (2 * seats + 1)``. A source fills its seats with the first
 stream and starts over when the stream ends. As the order is random and the chosen blocks are
 neighbours, documents stay whole but for those at the cut.
 
-Seats are spread evenly over the output's shards: seat k of Q goes to shard ``(k + 1/2) * shards / Q``,
-so the first shards together hold each source's share rounded to whole blocks, however many there are.
+Seats are spread evenly over the output's shards: seat k of Q goes to shard ``(k + 1/2) * shards / Q``.
+That gives every source a whole number of seats in each shard, and its share of the first shards together,
+however many there are. Each time a document is taken, it goes as a whole to the shard of the seat where it
+starts then, so a source's words in a shard differ from its seats by the documents at the shard's ends.
 
 Everything is built-in DataFrame functions. A hot source never meets in one task: positions in its
 stream come from sums over fixed slices of the hash range.
@@ -97,8 +99,10 @@ def apportion(targets: DataFrame, params: MixParams) -> DataFrame:
 def plan_mix(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
     """How many words the mix takes from each document of ``docs`` (doc_id, text, source).
 
-    Returns doc_id, source, text_hash, size, source_size, target, taken, passes (times the whole document is
-    taken), part (further words from its start) and shard (of its first taken word, else null). Null and empty texts have no words; nothing is taken from them. The same rows give the same mix.
+    Returns doc_id, source, text_hash, size, source_size, target, seats (of the source), start (words before
+    it in its source's stream), taken, passes (times the whole document is taken), part (further words from its
+    start), shards (one for each time that it is taken) and shard (the first of them, else null). Null and empty
+    texts have no words; nothing is taken from them. The same rows give the same mix.
     """
     spark = docs.sparkSession
     sizes = write_table(docs.select(
@@ -120,12 +124,20 @@ def plan_mix(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
     mix = F.least(F.col("seats") * params.block_words, F.floor(F.col("source_size") * F.lit(params.max_repeats)))
     whole = F.coalesce(F.floor(F.try_divide(mix, F.col("source_size"))), F.lit(0))
     part = F.greatest(F.lit(0), F.least(size, mix - whole * F.col("source_size") - start))
-    shard = F.floor(F.try_divide((F.floor(start / params.block_words) + 0.5) * params.shards, F.col("seats")))
-    return placed.select(
-        "doc_id", "source", "text_hash", "size", "source_size", "target",
+    planned = placed.select(
+        "doc_id", "source", "text_hash", "size", "source_size", "target", "seats", start.cast("long").alias("start"),
         (whole * size + part).cast("long").alias("taken"), whole.cast("long").alias("passes"),
-        part.cast("long").alias("part"),
-        F.when(whole * size + part > 0, F.least(shard, F.lit(params.shards - 1))).cast("long").alias("shard"))
+        part.cast("long").alias("part"))
+    last = F.col("passes") - F.when(F.col("part") > 0, 0).otherwise(1)
+    shards = F.when(F.col("taken") > 0, F.transform(F.sequence(F.lit(0).cast("long"), last), lambda n: shard_of(n, params)))
+    return planned.withColumn("shards", F.coalesce(shards, F.array().cast("array<long>"))).withColumn(
+        "shard", F.get("shards", F.lit(0)))
+
+
+def shard_of(earlier: Column, params: MixParams) -> Column:
+    """The shard of a planned document (start, source_size, seats) that was taken ``earlier`` times before."""
+    seat = F.floor((earlier * F.col("source_size") + F.col("start")) / params.block_words)
+    return F.floor(F.try_divide((seat + 0.5) * params.shards, F.col("seats"))).cast("long")
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -133,23 +145,26 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, CUT), 1, count), "")
 
 
-def mix_documents(docs: DataFrame, params: MixParams = MixParams()) -> DataFrame:
+def mix_documents(docs: DataFrame, params: MixParams = MixParams(), shard_column: str | None = None) -> DataFrame:
     """The mix as documents: one row for each time that a document is taken, with all its columns.
 
+    ``shard_column`` names a further column for the shard that the row belongs to.
+
     A document at the end of its source's quota keeps the words that fit, and n_chars, if there is
     such a column, follows the text.
     """
-    # Equal rows share evenly what the mix takes from them.
+    # Equal rows share evenly what the mix takes from them, in the shards of the first.
     plan = plan_mix(docs, params).where("taken > 0").groupBy(
-        F.struct("doc_id", "source", "text_hash").alias("mix_key"), "size", "passes").agg(
-        F.floor(F.avg("part")).alias("part"))
+        F.struct("doc_id", "source", "text_hash").alias("mix_key"), "size", "source_size", "seats", "passes").agg(
+        F.floor(F.avg("part")).alias("part"), F.min("start").alias("start"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"),
                        F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key"))
     taken = rows.join(plan, F.col("key").eqNullSafe(F.col("mix_key")))
     cuts = F.concat(F.array_repeat("size", F.col("passes").cast("int")),
                     F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<long>")))
-    taken = taken.select("doc", "size", F.explode(cuts).alias("words"))
+    taken = taken.select("doc", "size", "source_size", "seats", "start", F.posexplode(cuts).alias("earlier", "words"))
     text = F.when(F.col("words") == F.col("size"), F.col("doc.text")).otherwise(
         first_words(F.col("doc.text"), F.col("words").cast("int")))
     changed = {"text": text, "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return taken.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    shard = [shard_of(F.col("earlier"), params).alias(shard_column)] if shard_column else []
+    return taken.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns), *shard)

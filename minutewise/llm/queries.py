@@ -44,9 +44,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources with target weights takes."""
+    """How many words of each document a mix of the sources with target weights takes, and for which shards."""
     return plan_mix(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "shard")
+        "doc_id", "size", "source_size", "target", "taken", "shard", "shards")
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -64,6 +64,20 @@ def test_the_mixed_documents_hold_the_planned_words(odd_documents):
     assert all(any(t.startswith(r.text) for t in texts[r.doc_id]) and r.n_chars == len(r.text) for r in rows)
 
 
+def test_every_shard_holds_each_sources_share(spark):
+    # Made-up texts of 8 words, so that four fill a block; the second source is taken twice.
+    docs = spark.createDataFrame([(i, "w " * 8, "a" if i < 3000 else "b") for i in range(4000)], "doc_id long, text string, source string")
+    params = MixParams(weights=(1.0, 5.0), shards=16)
+    plan = plan_mix(docs, params).collect()
+    assert {r.source: r.passes for r in plan} == {"a": 1, "b": 2}
+    assert all(len(r.shards) == r.passes + (r.part > 0) and r.shard == r.shards[0] for r in plan)
+    seats, planned = {r.source: r.seats for r in plan}, Counter((r.source, shard) for r in plan for shard in r.shards)
+    quotas = Counter((source, int((k + 0.5) * 16 / n)) for source, n in seats.items() for k in range(n))
+    assert len(quotas) == 32 and all(abs(planned[key] - 4 * quota) <= 1 for key, quota in quotas.items())
+    mixed = mix_documents(docs, params, shard_column="shard")
+    assert Counter((r.source, r.shard) for r in mixed.collect()) == planned
+
+
 def test_reruns_agree(odd_documents):
     assert sorted(map(str, plan_mix(odd_documents).collect())) == sorted(map(str, plan_mix(odd_documents.repartition(5)).collect()))
 
