@@ -36,7 +36,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    return mix_documents(docs)
+    return mix_documents(docs, whole_documents=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

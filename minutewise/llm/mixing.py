@@ -145,18 +145,27 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, CUT), 1, count), "")
 
 
-def mix_documents(docs: DataFrame, params: MixParams = MixParams(), shard_column: str | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, params: MixParams = MixParams(), shard_column: str | None = None,
+                  whole_documents: bool = False) -> DataFrame:
     """The mix as documents: one row for each time that a document is taken, with all its columns.
 
     ``shard_column`` names a further column for the shard that the row belongs to.
 
     A document at the end of its source's quota keeps the words that fit, and n_chars, if there is
-    such a column, follows the text.
+    such a column, follows the text. With ``whole_documents`` it is taken whole or not at all instead,
+    whichever ends nearer the source's target within its limit; equal rows there are taken together.
     """
     # Equal rows share evenly what the mix takes from them, in the shards of the first.
+    part = F.floor(F.avg("part"))
+    if whole_documents:
+        # Rows that stand whole before the cut stay so; the others are judged by what the source has given before them.
+        before = F.col("passes") * F.col("source_size") + F.min("start")
+        after = before + F.sum("size")
+        fits = (after <= F.col("source_size") * params.max_repeats) & (after - F.col("target") < F.col("target") - before)
+        part = F.when((F.sum("part") == 0) | (F.sum("part") == F.sum("size")), part).when(fits, F.col("size")).otherwise(0)
     plan = plan_mix(docs, params).where("taken > 0").groupBy(
-        F.struct("doc_id", "source", "text_hash").alias("mix_key"), "size", "source_size", "seats", "passes").agg(
-        F.floor(F.avg("part")).alias("part"), F.min("start").alias("start"))
+        F.struct("doc_id", "source", "text_hash").alias("mix_key"), "size", "source_size", "target", "seats", "passes").agg(
+        part.cast("long").alias("part"), F.min("start").alias("start"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"),
                        F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key"))
     taken = rows.join(plan, F.col("key").eqNullSafe(F.col("mix_key")))

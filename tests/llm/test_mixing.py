@@ -78,6 +78,21 @@ def test_every_shard_holds_each_sources_share(spark):
     assert Counter((r.source, r.shard) for r in mixed.collect()) == planned
 
 
+def test_whole_documents_end_nearest_the_target(odd_documents):
+    plan = plan_mix(odd_documents).collect()
+    assert any(0 < r.part < r["size"] for r in plan)
+    texts, taken = {(r.doc_id, r.source, r.text) for r in odd_documents.collect()}, defaultdict(int)
+    for r in mix_documents(odd_documents, whole_documents=True).collect():
+        assert (r.doc_id, r.source, r.text) in texts and r.n_chars == len(r.text)
+        taken[r.source] += words(r.text)
+    for source in {r.source for r in plan}:
+        rows = [r for r in plan if r.source == source]
+        cut = sum(r["size"] for r in rows if 0 < r.part < r["size"])
+        copies = max(Counter((r.doc_id, r.text_hash) for r in rows).values())
+        assert taken[source] <= 2 * rows[0].source_size
+        assert abs(taken[source] - rows[0].target) <= copies * cut / 2 + 33
+
+
 def test_reruns_agree(odd_documents):
     assert sorted(map(str, plan_mix(odd_documents).collect())) == sorted(map(str, plan_mix(odd_documents.repartition(5)).collect()))
 
