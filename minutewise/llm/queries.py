@@ -16,6 +16,7 @@ from minutewise.llm.secret_scan import scan_secrets
 from minutewise.llm.token_files import read_token_files, write_token_files
 from minutewise.llm.toxicity import fit_toxicity, score_toxicity
 from minutewise.llm.vector_search import top_inner_products
+from minutewise.llm.whitening import fit_whitening, whiten
 from minutewise.session import fresh_path, write_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -95,3 +96,15 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                         fresh_path(spark, "duplicate-groups"))
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 16 strongest principal components, scaled to unit variance: a row for each of them."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    model = fit_whitening(vectors)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
