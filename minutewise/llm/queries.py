@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutewise.llm.byte_pairs import decode_texts, encode_texts, read_merges
 from minutewise.llm.contamination import ContaminationRule, find_passages, is_contaminated
 from minutewise.llm.language_model import score_texts
 from minutewise.llm.licences import known_licences, scan_licences
@@ -20,6 +21,7 @@ from minutewise.llm.whitening import fit_whitening, whiten
 from minutewise.session import fresh_path, write_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 END_ID = 1
 
 
@@ -27,9 +29,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """The tokenizer file in a folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +110,12 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
         F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(shares, "place").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
+    merges = read_merges(tokenizer_path(name=RANK_FILE))
+    rows = decode_texts(encode_texts(_table(spark, tables_dir, "documents"), merges), merges)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
