@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
+import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from minutewise.functions.shipping import ship_package
-from minutewise.llm.words import returns_memory, text_slices
+from minutewise.llm.words import kept_by_worker, returns_memory, text_slices, without_collector
 
 #: What is encoded separately: {S}, {L} and {N} stand for white space, letters and numbers.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 #: Bounds on what a task remembers. Beyond them it starts afresh, which costs time only.
-MAX_STATES = 300_000
-MAX_UNITS = 400_000
+MAX_STATES = 250_000
+MAX_UNITS = 300_000
 #: Tokens decoded in one portion.
 PORTION = 1 << 16
 
@@ -106,7 +107,7 @@ def read_merges(rank_file: str) -> Merges:
                 continue
             made = all(len(half) == 1 or merges.halves.get(ranks[half]) for half in (token[:cut], token[cut:]))
             if made and merges.may_follow(left, right):
-                merges.halves[rank] = pairs[left, right] = (left, right)
+                merges.halves[rank] = (left, right)
                 pairs[left, right] = rank
                 break
     return merges
@@ -127,10 +128,15 @@ class Transducer:
         self.made = {token: rank for token, rank in merges.ranks.items() if len(token) == 1 or rank in merges.halves}
         self.prefixes = {token[:n] for token in self.made for n in range(1, len(token))}
         self.may_follow = lru_cache(MAX_STATES)(merges.may_follow)
+        self.states: dict[tuple, dict] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.states: dict[tuple, dict] = {}
+        """Start afresh. States lead to each other in circles, which only the collector can free."""
+        if self.states:
+            self.states.clear()
+            self.start = None
+            gc.collect()
         self.start = self.state_of(None, [((), b"")])
 
     def state_of(self, last: int | None, paths: list[Path]) -> dict:
@@ -138,33 +144,34 @@ class Transducer:
         state = self.states.get(described)
         if state is None:
             end = next((tokens for tokens, begun in paths if not begun), ())
-            state = self.states[described] = {self.PATHS: (last, paths), self.END: end}
+            state = self.states[described] = {self.PATHS: described, self.END: end}
         return state
 
     def step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are now certain."""
-        last, paths = state[self.PATHS]
+        last, *paths = state[self.PATHS]
         made, prefixes, read = self.made, self.prefixes, bytes([byte])
         found: list[Path] = []
-        agreed = True
         for tokens, begun in paths:
             begun += read
             if begun in prefixes:
                 found.append((tokens, begun))
-                agreed = agreed and tokens
             token = made.get(begun)
             if token is not None:
                 before = tokens[-1] if tokens else last
                 if before is None or self.may_follow(before, token):
                     found.append(((*tokens, token), b""))
-        certain: tuple[int, ...] = ()
-        if agreed:
-            certain = tuple(commonprefix([tokens for tokens, _ in found]))
-            if certain:
-                last = certain[-1]
-                found = [(tokens[len(certain):], begun) for tokens, begun in found]
+        first = found[0][0]
+        shared = len(first)
+        for tokens, _ in found:
+            while tokens[:shared] != first[:shared]:
+                shared -= 1
+        certain = first[:shared]
+        if certain:
+            last = certain[-1]
+            found = [(tokens[shared:], begun) for tokens, begun in found]
         # The last certain token matters only to a row that has no later one.
-        needs_last = any(not tokens for tokens, _ in found)
+        needs_last = not all([tokens for tokens, _ in found])
         state[byte] = after = self.state_of(last if needs_last else None, found), certain
         return after
 
@@ -197,10 +204,10 @@ class Encoder:
         """The ids of a part of a text that no piece reaches across."""
         packed = self.known.get(unit)
         if packed is None:
-            ids = array("i")
-            for piece in self.pieces.findall(unit):
-                ids.extend(self.transducer.encode(piece.encode()))
-            self.known[unit] = packed = ids.tobytes()
+            # Letters behind one space at most are one piece.
+            pieces = [unit] if unit.removeprefix(" ").isalpha() else self.pieces.findall(unit)
+            ids = [token for piece in pieces for token in self.transducer.encode(piece.encode())]
+            self.known[unit] = packed = array("i", ids).tobytes()
         return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -265,9 +272,10 @@ def encode_texts(docs: DataFrame, merges: Merges) -> DataFrame:
     """(doc_id, ids) for each row of ``docs`` (doc_id, text), repeated rows included; a null text has no ids."""
     ship_package()
     shared = docs.sparkSession.sparkContext.broadcast(merges)
+    name = f"byte pairs {uuid.uuid4().hex}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = kept_by_worker(name, lambda: Encoder(shared.value))
         for batch in batches:
             for part in text_slices(batch):
                 ids, counts = encoder.encode(part.column("text"))
@@ -275,7 +283,7 @@ def encode_texts(docs: DataFrame, merges: Merges) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))})
 
-    return docs.select("doc_id", "text").mapInArrow(returns_memory(encode), "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(returns_memory(without_collector(encode)), "doc_id long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, merges: Merges) -> DataFrame:

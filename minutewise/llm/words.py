@@ -43,6 +43,31 @@ def returns_memory(task: Callable) -> Callable:
     return run
 
 
+def without_collector(task: Callable) -> Callable:
+    """Run a batch function that makes many small lasting objects without searching them for garbage over and over."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()
+        try:
+            yield from task(batches)
+        finally:
+            gc.enable()
+
+    return run
+
+
+def kept_by_worker(name: str, make: Callable):
+    """What ``make`` returns, kept for later tasks of the same job in this worker process.
+
+    Task code is sent along with each task, so its own global names last for that task only; an imported
+    module stays as long as the process. Only the latest name is kept.
+    """
+    kept = vars(xxhash).setdefault("minutewise_kept", {})
+    if name not in kept:
+        kept.clear()
+        kept[name] = make()
+    return kept[name]
+
+
 def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text, or one row if it is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
