@@ -18,10 +18,9 @@ import codecs
 import gc
 import re
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +32,11 @@ from minutewise.llm.words import kept_by_worker, returns_memory, text_slices, wi
 
 #: What is encoded separately: {S}, {L} and {N} stand for white space, letters and numbers.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-#: Bounds on what a task remembers. Beyond them it starts afresh, which costs time only.
+#: States that a worker remembers. Beyond that it starts afresh, which costs time only.
 MAX_STATES = 250_000
-MAX_UNITS = 300_000
 #: Tokens decoded in one portion.
 PORTION = 1 << 16
 
-Path = tuple[tuple[int, ...], bytes]
-
 
 @dataclass(frozen=True)
 class Merges:
@@ -116,18 +112,18 @@ def read_merges(rank_file: str) -> Merges:
 class Transducer:
     """Encodes pieces of text.
 
-    A state maps each byte met there to the next state and the tokens that are then certain. Under ``PATHS`` it
-    keeps the rows of tokens that are still possible, each with the bytes begun after it, and under ``END`` the
-    tokens to write if the piece ends there.
+    A state maps each byte met there to the next state and the tokens that are then certain. Under ``ROWS`` it has the
+    last certain token and then all rows of tokens that are still possible, each with the bytes begun after it;
+    under ``END``, once it was needed, the tokens to write if the piece ends there.
     """
 
-    PATHS, END = -1, -2
+    ROWS, END = -1, -2
 
     def __init__(self, merges: Merges):
         self.merges = merges
         self.made = {token: rank for token, rank in merges.ranks.items() if len(token) == 1 or rank in merges.halves}
-        self.prefixes = {token[:n] for token in self.made for n in range(1, len(token))}
-        self.may_follow = lru_cache(MAX_STATES)(merges.may_follow)
+        # Maps to itself, so that equal beginnings are one object in all states.
+        self.begun = {part: part for token in self.made for part in (token[:n] for n in range(1, len(token)))}
         self.states: dict[tuple, dict] = {}
         self.forget()
 
@@ -137,59 +133,66 @@ class Transducer:
             self.states.clear()
             self.start = None
             gc.collect()
-        self.start = self.state_of(None, [((), b"")])
-
-    def state_of(self, last: int | None, paths: list[Path]) -> dict:
-        described = (last, *paths)
-        state = self.states.get(described)
-        if state is None:
-            end = next((tokens for tokens, begun in paths if not begun), ())
-            state = self.states[described] = {self.PATHS: described, self.END: end}
-        return state
+        self.start = self.states.setdefault((None, b""), {self.ROWS: (None, b"")})
 
     def step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are now certain."""
-        last, *paths = state[self.PATHS]
-        made, prefixes, read = self.made, self.prefixes, bytes([byte])
-        found: list[Path] = []
-        for tokens, begun in paths:
-            begun += read
-            if begun in prefixes:
-                found.append((tokens, begun))
-            token = made.get(begun)
+        read, tokens, found = bytes([byte]), (), []
+        last, *rows = state[self.ROWS]
+        for part in rows:
+            if type(part) is int:
+                tokens += (part,)
+                continue
+            grown = part + read
+            if grown in self.begun:
+                found.append((tokens, self.begun[grown]))
+            token = self.made.get(grown)
             if token is not None:
                 before = tokens[-1] if tokens else last
-                if before is None or self.may_follow(before, token):
+                if before is None or self.merges.may_follow(before, token):
                     found.append(((*tokens, token), b""))
+            tokens = ()
         first = found[0][0]
         shared = len(first)
         for tokens, _ in found:
             while tokens[:shared] != first[:shared]:
                 shared -= 1
         certain = first[:shared]
-        if certain:
-            last = certain[-1]
-            found = [(tokens[shared:], begun) for tokens, begun in found]
         # The last certain token matters only to a row that has no later one.
-        needs_last = not all([tokens for tokens, _ in found])
-        state[byte] = after = self.state_of(last if needs_last else None, found), certain
-        return after
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The piece's token ids. A piece that is itself in the vocabulary is one token, even if no merge makes it."""
+        described = [None if all([len(tokens) > shared for tokens, _ in found]) else certain[-1] if certain else last]
+        for tokens, begun in found:
+            described += (*tokens[shared:], begun)
+        described = tuple(described)
+        after = self.states.get(described)
+        if after is None:
+            after = self.states[described] = {self.ROWS: described}
+        state[byte] = after, certain
+        return after, certain
+
+    def end(self, state: dict) -> tuple[int, ...]:
+        """The tokens of the one row with nothing begun after it."""
+        _, *rows = state[self.ROWS]
+        end = rows.index(b"")
+        start = end
+        while start and type(rows[start - 1]) is int:
+            start -= 1
+        state[self.END] = tokens = tuple(rows[start:end])
+        return tokens
+
+    def encode(self, piece: bytes, out: list[int]) -> None:
+        """Append the piece's token ids. A piece that is itself in the vocabulary is one token, even if no merge makes it."""
         whole = self.merges.ranks.get(piece)
         if whole is not None:
-            return [whole]
-        if len(self.states) > MAX_STATES:
-            self.forget()
-        state, out = self.start, []
+            out.append(whole)
+            return
+        state = self.start
         for byte in piece:
             after = state.get(byte)
             state, certain = after if after else self.step(state, byte)
             if certain:
                 out += certain
-        out += state[self.END]
-        return out
+        tokens = state.get(self.END)
+        out += self.end(state) if tokens is None else tokens
 
 
 class Encoder:
@@ -198,22 +201,24 @@ class Encoder:
     def __init__(self, merges: Merges):
         self.transducer = Transducer(merges)
         self.pieces = re.compile(re.sub(r"\{([SLN])\}", lambda name: merges.classes[name[1]], PIECES))
-        self.known: dict[str, bytes] = {}
 
-    def packed_ids(self, unit: str) -> bytes:
-        """The ids of a part of a text that no piece reaches across."""
-        packed = self.known.get(unit)
-        if packed is None:
+    def encode_units(self, units: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts of texts that no piece reaches across, and how many each has."""
+        if len(self.transducer.states) > MAX_STATES:
+            self.transducer.forget()
+        ids, ends, encode = [], [0], self.transducer.encode
+        for unit in units:
             # Letters behind one space at most are one piece.
-            pieces = [unit] if unit.removeprefix(" ").isalpha() else self.pieces.findall(unit)
-            ids = [token for piece in pieces for token in self.transducer.encode(piece.encode())]
-            self.known[unit] = packed = array("i", ids).tobytes()
-        return packed
+            if unit.removeprefix(" ").isalpha():
+                encode(unit.encode(), ids)
+            else:
+                for piece in self.pieces.findall(unit):
+                    encode(piece.encode(), ids)
+            ends.append(len(ids))
+        return np.array(ids, dtype=np.int32), np.diff(ends)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (null: empty) in a row, and how many each text has."""
-        if len(self.known) > MAX_UNITS:
-            self.known.clear()
         if not len(texts):
             return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
         words = pc.split_pattern(pc.fill_null(texts, ""), " ")
@@ -234,21 +239,22 @@ class Encoder:
         units[joined] = 2 * len(distinct) + np.arange(len(joined))
 
         used, units = np.unique(units, return_inverse=True)
-        table = []
-        for unit in used.tolist():
-            if unit < len(distinct):
-                table.append(self.packed_ids(" " + distinct[unit]))
-            elif unit < 2 * len(distinct):
-                table.append(self.packed_ids(distinct[unit - len(distinct)]))
-            else:
-                at = starts[joined[unit - 2 * len(distinct)]]
-                end = at + sizes[joined[unit - 2 * len(distinct)]]
-                table.append(self.packed_ids(" " * (not leads[at]) + " ".join(distinct[i] for i in index[at:end])))
-        lengths = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
+
+        def unit_texts() -> Iterator[str]:
+            for unit in used.tolist():
+                if unit < len(distinct):
+                    yield " " + distinct[unit]
+                elif unit < 2 * len(distinct):
+                    yield distinct[unit - len(distinct)]
+                else:
+                    group = joined[unit - 2 * len(distinct)]
+                    at = starts[group]
+                    yield " " * (not leads[at]) + " ".join(distinct[i] for i in index[at:at + sizes[group]])
+
+        table, lengths = self.encode_units(unit_texts())
         counts = lengths[units]
         shift = np.repeat((np.cumsum(lengths) - lengths)[units] - (np.cumsum(counts) - counts), counts)
-        ids = np.frombuffer(b"".join(table), dtype=np.int32)[shift + np.arange(len(shift))]
-        return ids, np.add.reduceat(counts, np.searchsorted(starts, first))
+        return table[shift + np.arange(len(shift))], np.add.reduceat(counts, np.searchsorted(starts, first))
 
 
 class TextStream:
@@ -289,10 +295,10 @@ def encode_texts(docs: DataFrame, merges: Merges) -> DataFrame:
 def decode_texts(encoded: DataFrame, merges: Merges) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ids' text; null ids give an empty text. An id that is no token is an error."""
     ship_package()
-    shared = encoded.sparkSession.sparkContext.broadcast(merges)
+    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in merges.ranks.items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.ranks.items()}
+        tokens = shared.value
         for batch in batches:
             texts = []
             for ids in batch.column("ids"):
