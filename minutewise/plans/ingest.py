@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutewise.config import FUNCTION_FEATURE_COLUMNS
-from minutewise.operators import configuration
+from minutewise.operators import configuration, containers, drift
 from minutewise.operators import features as feat
 from minutewise.operators import rollup
 from minutewise.session import fresh_path, write_table
@@ -195,3 +195,13 @@ def high_cold_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keepalive_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per function, arrivals that would start a container under 1, 2, 5 and 10 times its keep-alive."""
     return configuration.keepalive_what_if(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+
+
+def idle_container_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function, how long its containers stay up, how much of that is idle memory, and how many are up at once."""
+    return containers.idle_container_cost(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature's distribution on every later day has moved from the training days, all functions pooled."""
+    return drift.feature_drift(feature_table(spark, tables_dir, ("funcName",)))

@@ -375,3 +375,44 @@ SELECT funcName, CAST(any_value(ka) AS INTEGER) AS keepAliveSec, CAST(multiple A
   coalesce(sum(cold) FILTER (WHERE gap_sec IS NULL OR gap_sec > ka * multiple), 0) AS cold_lines,
   (count(*) FILTER (WHERE gap_sec IS NULL OR gap_sec > ka * multiple)) / count(*) AS idle_share
 FROM j GROUP BY funcName, multiple"""
+
+
+# Islands of overlapping stretches per container; the peak counts the islands that hold each island's start.
+IDLE_CONTAINER_COST_SQL = f"""WITH {KEPT_LINES_CTE},
+stretches AS (
+  SELECT t.funcName, regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS cluster, podID, s, s + r AS busy_e,
+    s + r + c.keepAliveSec * 1000000 AS up_e
+  FROM (SELECT *, day * 86400000000 + ((CAST(round(t * 1e6) AS BIGINT) % 86400000000) + 86400000000) % 86400000000 AS s,
+          CASE WHEN runtimeMs IS NULL OR isnan(runtimeMs) OR runtimeMs < 0 THEN 0 ELSE CAST(round(runtimeMs * 1000) AS BIGINT) END AS r
+        FROM typed WHERE podID IS NOT NULL) t
+  JOIN func_catalog c ON t.funcName = c.funcName WHERE c.keepAliveSec IS NOT NULL
+),
+ends AS (
+  SELECT funcName, cluster, podID, s, busy_e AS e, 'busy' AS kind FROM stretches
+  UNION ALL SELECT funcName, cluster, podID, s, up_e, 'up' FROM stretches
+),
+marked AS (
+  SELECT *, CASE WHEN s <= max(e) OVER (PARTITION BY kind, funcName, cluster, podID ORDER BY s, e
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens
+  FROM ends
+),
+islands AS (
+  SELECT kind, funcName, cluster, podID, min(s) AS s, max(e) AS e
+  FROM (SELECT *, sum(opens) OVER (PARTITION BY kind, funcName, cluster, podID ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS island
+        FROM marked)
+  GROUP BY kind, funcName, cluster, podID, island
+),
+peaks AS (
+  SELECT funcName, max(n) AS peak_up FROM (
+    SELECT a.funcName, a.s, count(DISTINCT (b.cluster, b.podID)) AS n
+    FROM islands a JOIN islands b ON a.funcName = b.funcName AND b.s <= a.s AND a.s < b.e
+    WHERE a.kind = 'up' AND b.kind = 'up' GROUP BY ALL)
+  GROUP BY funcName
+),
+sums AS (
+  SELECT funcName, count(DISTINCT (cluster, podID)) AS containers,
+    sum(e - s) FILTER (WHERE kind = 'up') / 1e6 AS up_seconds, sum(e - s) FILTER (WHERE kind = 'busy') / 1e6 AS busy_seconds
+  FROM islands GROUP BY funcName
+)
+SELECT s.*, (up_seconds - busy_seconds) * c.memoryMB / 1024 AS idle_gb_seconds, coalesce(peak_up, 0) AS peak_up
+FROM sums s LEFT JOIN peaks USING (funcName) LEFT JOIN func_catalog c USING (funcName)"""

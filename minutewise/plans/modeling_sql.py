@@ -60,3 +60,24 @@ w AS (
   FROM tagged WHERE split IS NOT NULL
 )
 SELECT split, day, minute, tab, seq, label FROM w WHERE pos >= 30"""
+
+_WATCHED = (*TABULAR_FEATURES, "total_norm", "cold_rate")
+
+FEATURE_DRIFT_SQL = f"""WITH {feature_table_cte(("funcName",))},
+long AS (
+  SELECT day, unnest([{", ".join(f"'{c}'" for c in _WATCHED)}]) AS feature,
+    unnest([{", ".join(f"round(CAST({c} AS DOUBLE), 6)" for c in _WATCHED)}]) AS value
+  FROM features WHERE day BETWEEN 0 AND 30
+),
+days AS (SELECT DISTINCT day AS watched FROM long WHERE day >= 19),
+counts AS (
+  SELECT watched, feature, value, count(*) FILTER (WHERE day <= 18) AS t, count(*) FILTER (WHERE day = watched) AS d
+  FROM long JOIN days ON day <= 18 OR day = watched GROUP BY ALL
+),
+shares AS (
+  SELECT *, sum(t) OVER w / nullif(sum(t) OVER g, 0) AS t_share, sum(d) OVER w / sum(d) OVER g AS d_share
+  FROM counts WINDOW w AS (PARTITION BY watched, feature ORDER BY value), g AS (PARTITION BY watched, feature)
+)
+SELECT watched AS day, feature, CAST(sum(d) AS BIGINT) AS rows, sum(t * value) / nullif(sum(t), 0) AS train_mean,
+  sum(d * value) / sum(d) AS day_mean, max(abs(d_share - t_share)) AS distance
+FROM shares GROUP BY watched, feature"""

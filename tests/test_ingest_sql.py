@@ -4,6 +4,7 @@ import pytest
 
 from minutewise.plans import ingest as q
 from minutewise.plans import ingest_sql as sql
+from minutewise.plans.modeling_sql import FEATURE_DRIFT_SQL
 from minutewise.sources.trace import NoTraceFileKept
 from oracle import assert_same
 
@@ -31,6 +32,8 @@ CASES = {
     "cold_runtime_penalty": (q.cold_runtime_penalty, sql.COLD_RUNTIME_PENALTY_SQL),
     "high_cold_streaks": (q.high_cold_streaks, sql.HIGH_COLD_STREAKS_SQL),
     "keepalive_what_if": (q.keepalive_what_if, sql.KEEPALIVE_WHAT_IF_SQL),
+    "idle_container_cost": (q.idle_container_cost, sql.IDLE_CONTAINER_COST_SQL),
+    "feature_drift": (q.feature_drift, FEATURE_DRIFT_SQL),
     "rolling_features": (q.rolling_features, sql.ROLLING_FEATURES_SQL),
     "lag_trend_features": (q.lag_trend_features, sql.LAG_TREND_FEATURES_SQL),
     "day_normalized_volume": (q.day_normalized_volume, sql.DAY_NORMALIZED_VOLUME_SQL),
