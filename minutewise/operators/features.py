@@ -113,6 +113,21 @@ def with_position(df: DataFrame, keys=(), name: str = "_pos") -> DataFrame:
     return df.withColumn(name, (F.row_number().over(day_window(keys)) - 1).cast("int"))
 
 
+def time_order(df: DataFrame, keys=(), name: str = "position") -> DataFrame:
+    """Row number from 0 over each whole series, by day and minute.
+
+    Days are numbered by themselves, and the rows of earlier days are added from a table with one row per
+    series-day, so a long series is not sorted in one task.
+    """
+    keys = list(keys)
+    earlier = Window.partitionBy("_series").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # A struct of the keys, so that rows with a null key are a series of their own.
+    keyed = with_position(df, keys, "_pos").withColumn("_series", F.to_json(F.struct(F.lit(0).alias("_"), *keys)))
+    days = keyed.groupBy("_series", "day").agg(F.count(F.lit(1)).alias("_rows"))
+    before = days.select("_series", "day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return keyed.join(before, ["_series", "day"]).select(*df.columns, (F.col("_before") + F.col("_pos")).alias(name))
+
+
 def feature_frame(minutes: DataFrame, keys=(), widths=ROLL_WIDTHS, lags=LAGS,
                   horizons=HORIZONS, threshold=LABEL_THRESHOLD) -> DataFrame:
     """All feature and label columns on every minute row (rows with NULL cold_rate kept)."""

@@ -185,7 +185,7 @@ def long_scores(df: DataFrame, models: dict[str, str], keep=()) -> DataFrame:
 
 
 def multi_horizon_auc(rows: DataFrame, models: dict[str, str], labels: dict[int, str]) -> DataFrame:
-    """AUC of each model's probability column against the label column of each horizon in minutes."""
+    """Rows, positives and AUC of each model's probability column against the label column of each horizon in minutes."""
     horizons = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(c).alias("y")) for h, c in labels.items()])
     long = long_scores(rows.select("*", F.inline(horizons)), models, keep=("horizon", "y"))
-    return roc_auc(long, "y", "prob", by=("model", "horizon")).select("model", F.col("horizon").cast("int"), "rows", "auc")
+    return roc_auc(long, "y", "prob", by=("model", "horizon")).select("model", F.col("horizon").cast("int"), "rows", "positives", "auc")

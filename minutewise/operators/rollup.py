@@ -237,9 +237,11 @@ def approx_distinct_requests(landed: DataFrame, lg_buckets: int = 14, key: str =
     """Per (function, day): exact line count and a HyperLogLog count of distinct request IDs.
 
     With 2^14 buckets the relative standard deviation is below 1%, and small groups are counted exactly.
-    The sketches merge map-side, so a function's IDs are never gathered in one place.
+    The sketches merge map-side, so a function's IDs are never gathered in one place. They take hashes of
+    the IDs, since a sketch skips empty text.
     """
-    folds = fold_kept_files(landed, [key], [F.hll_sketch_agg("requestID", lg_buckets).alias("ids")])
+    hashed = F.when(F.col("requestID").isNotNull(), F.xxhash64("requestID"))
+    folds = fold_kept_files(landed, [key], [F.hll_sketch_agg(hashed, lg_buckets).alias("ids")])
     out = folds.groupBy(key, "day").agg(
         F.sum("rows").cast("bigint").alias("lines"),
         F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("ids")), F.lit(0)).cast("bigint").alias("distinct_ids"),

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from minutewise.config import TEST_DAYS, VAL_DAYS
 from minutewise.operators import metrics as mt
 from minutewise.operators import policy as pol
+from minutewise.operators import schedule, tuning
 from minutewise.operators.alignment import align_predictions as align
 from minutewise.operators.training_log import select_checkpoint as checkpoint_choice
-from minutewise.plans.ingest import feature_table
+from minutewise.plans.ingest import feature_table, minutes
 from minutewise.session import fresh_path, write_table
 from minutewise.sources import tables
 
@@ -75,14 +76,17 @@ def ensemble_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, val_auc double, weight double")
 
 
+def _blended(w_seq, w_tab):
+    """w_seq * prob_seq + w_tab * prob_tab, NULL without weights."""
+    if w_seq is None or w_tab is None:
+        return F.lit(None).cast("double")
+    return F.lit(float(w_seq)) * F.col("prob_seq") + F.lit(float(w_tab)) * F.col("prob_tab")
+
+
 def blend(al: DataFrame, w_seq, w_tab) -> DataFrame:
-    """Test rows with prob_blend = w_seq * prob_seq + w_tab * prob_tab."""
+    """Test rows with the weighted sum of both models' probabilities as prob_blend."""
     t = al.filter(F.col("split") == "test")
-    if w_seq is None or w_tab is None:
-        b = F.lit(None).cast("double")
-    else:
-        b = F.lit(float(w_seq)) * F.col("prob_seq") + F.lit(float(w_tab)) * F.col("prob_tab")
-    return t.select("funcName", "day", "minute", "prob_seq", "prob_tab", b.alias("prob_blend"), "actual")
+    return t.select("funcName", "day", "minute", "prob_seq", "prob_tab", _blended(w_seq, w_tab).alias("prob_blend"), "actual")
 
 
 def blended(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +119,7 @@ def multi_horizon_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     al = aligned(spark, tables_dir).filter(F.col("split") == "test")
     al = al.withColumn("prob_even", 0.5 * F.col("prob_seq") + 0.5 * F.col("prob_tab"))
     return mt.multi_horizon_auc(al, {"seq": "prob_seq", "tab": "prob_tab", "blend": "prob_even"},
-                                {1: "target_1min", 5: "actual", 15: "target_15min"})
+                                {1: "target_1min", 5: "actual", 15: "target_15min"}).drop("positives")
 
 
 def blend_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,3 +178,19 @@ def fixed_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpoint_choice(tables.train_epochs(spark, tables_dir))
+
+
+def warming_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When to keep each function warm, from the blended test forecasts, with the traffic met and the memory taken."""
+    windows = write_table(schedule.warming_windows(_scored(spark, tables_dir)), fresh_path(spark, "warming_windows"))
+    # The last window may reach into the day after.
+    traffic = minutes(spark, tables_dir, KEYS, (*TEST_DAYS, max(TEST_DAYS) + 1))
+    return schedule.warming_schedule(windows, traffic, tables.func_catalog(spark, tables_dir))
+
+
+def tune_adaptive_controller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adaptive controller's settings tried on the validation days, and what the choice brings on the test days."""
+    al = aligned(spark, tables_dir)
+    weights = ensemble_weight_values(al)
+    return tuning.tune_controller(al.select(*KEYS, "split", "day", "minute", "actual", _blended(
+        weights["seq"]["weight"], weights["tab"]["weight"]).alias("prob")), KEYS)

@@ -207,3 +207,16 @@ SELECT st.run_id, st.epochs,
   (SELECT arg_max(smoothed, epoch) FROM k WHERE k.run_id = st.run_id AND improves AND epoch <= st.stop_epoch) AS best_auc,
   CAST(st.stop_epoch AS INTEGER) AS stop_epoch
 FROM st"""
+
+# Every minute asked for once; islands of neighbouring minutes are the windows.
+WARMING_SCHEDULE_SQL = f"""WITH {ALIGNED_CTE}, {WEIGHTS_CTE},
+asks AS (SELECT funcName, day * 1440 + minute AS clock FROM blend WHERE prob_blend >= 0.5),
+wanted AS (SELECT DISTINCT funcName, clock + k AS clock FROM asks, (SELECT unnest([1, 2, 3, 4, 5]) AS k)),
+islands AS (SELECT *, clock - row_number() OVER (PARTITION BY funcName ORDER BY clock) AS island FROM wanted),
+windows AS (SELECT funcName, min(clock) AS first, max(clock) AS last FROM islands GROUP BY funcName, island)
+SELECT w.funcName, CAST(w.first // 1440 AS INTEGER) AS day, CAST(w.first % 1440 AS INTEGER) AS minute, last - first + 1 AS minutes,
+  (SELECT count(*) FROM asks a WHERE a.funcName = w.funcName AND a.clock + 1 BETWEEN w.first AND w.last) AS triggers,
+  coalesce((SELECT sum(total) FROM minutes m WHERE m.funcName = w.funcName AND m.day * 1440 + m.minute BETWEEN w.first AND w.last), 0) AS requests,
+  coalesce((SELECT sum(cold) FROM minutes m WHERE m.funcName = w.funcName AND m.day * 1440 + m.minute BETWEEN w.first AND w.last), 0) AS cold,
+  (last - first + 1) * 60 * c.memoryMB / 1024 AS gb_seconds
+FROM windows w LEFT JOIN func_catalog c ON w.funcName = c.funcName"""

@@ -54,6 +54,16 @@ def ingest_trace_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, fresh_path(spark, "minutes"), partition_by=("day",))
 
 
+def minutes_from_files(spark: SparkSession, paths, glob: str = "day_*.csv") -> DataFrame:
+    """The global minute series of a folder, or a list of files, of headed CSV traces.
+
+    Files are judged as those of the landed table, and the verdict on each is written. Raises FileNotFoundError
+    when no file is found and NoTraceFileKept when none is kept.
+    """
+    out = rollup.kept_minute_rollup(tr.read_trace_csv(spark, paths, glob=glob))
+    return write_table(out, fresh_path(spark, "minutes"), partition_by=("day",))
+
+
 def minute_rollup_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One minute series per function, written partitioned by day."""
     out = minutes(spark, tables_dir, ("funcName",))

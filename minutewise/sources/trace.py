@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from minutewise.config import BROADCAST_ROW_LIMIT, LANDED_COLUMNS, REQUIRED_TRACE_COLUMNS
 from minutewise.functions.columns import (
+    clean_text,
     cold_flag,
     day_from_file_name,
     is_bad_number,
@@ -162,8 +163,8 @@ def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
     columns; a file's header line is recognised as the line that names at least two known trace
     columns, or nothing else, and each data line takes its values by the position of each name in
     its own file's header. Other columns are allowed anywhere, and quoted text may hold line breaks.
-    ``source_file`` is the file's whole path and ``landed_at`` its modification time. Raises
-    FileNotFoundError when no file matches.
+    ``source_file`` is the file's whole path and ``landed_at`` its modification time. A missing token as
+    request ID becomes NULL. Raises FileNotFoundError when no file matches.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -204,11 +205,11 @@ def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
         pos = F.array_position(names, name)
         return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
 
-    out = data.select(
+    return data.select(
         F.col("_path").alias("source_file"),
         F.col("file_header"),
         pick("time").alias("time"),
-        pick("requestID").alias("requestID"),
+        clean_text(pick("requestID")).alias("requestID"),
         pick("funcName").alias("funcName"),
         pick("podID").alias("podID"),
         pick("userID").try_cast("bigint").alias("userID"),
@@ -217,5 +218,3 @@ def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
         pick("errorMessage").alias("errorMessage"),
         F.col("_mtime").alias("landed_at"),
     )
-    return out
-

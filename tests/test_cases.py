@@ -260,6 +260,28 @@ def test_csv_round_trip_binds_columns_by_name(spark, tmp_path):
     assert got == {(0, 0): (2, 1), (0, 1): (1, 1), (1, 0): (2, 1)}
 
 
+def test_missing_request_ids_in_csv_files_are_no_requests(spark, tmp_path):
+    # Made-up trace file with every token for a missing value.
+    (tmp_path / "day_0.csv").write_text("zone,requestID,time,deployDependencyCost\na,r1,0,0\na,NA,1,0\na,null,2,1\na,NaN,3,0\na,,4,0\n")
+    row = rollup.kept_minute_rollup(tr.read_trace_csv(spark, str(tmp_path))).first()
+    assert (row.day, row.minute, row.total, row.cold) == (0, 0, 1, 1)
+
+
+def test_empty_request_ids_count_as_one_value(spark):
+    rows = [line("c/day_0.csv", "0", rid, "0") for rid in ("", "a", "a", None)] + [line("c/day_1.csv", "0", None, "0")]
+    got = rollup.approx_distinct_requests(spark.createDataFrame(rows, LANDED)).collect()
+    assert {r.day: (r.lines, r.distinct_ids) for r in got} == {0: (4, 2), 1: (1, 0)}
+
+
+def test_time_order_runs_on_across_days(spark):
+    rows = [("a", 3, 5), ("a", 1, 9), ("a", 1, 2), ("a", 2, 0), ("b", 2, 7), (None, 1, 1), (None, 4, 0)]
+    frame = spark.createDataFrame(rows, "funcName string, day int, minute int")
+    got = {tuple(r)[:3]: r.position for r in feat.time_order(frame, ("funcName",)).collect()}
+    assert got == {("a", 1, 2): 0, ("a", 1, 9): 1, ("a", 2, 0): 2, ("a", 3, 5): 3, ("b", 2, 7): 0, (None, 1, 1): 0, (None, 4, 0): 1}
+    whole = {tuple(r)[1:3]: r.position for r in feat.time_order(frame.where("funcName = 'a'")).collect()}
+    assert whole == {(1, 2): 0, (1, 9): 1, (2, 0): 2, (3, 5): 3}
+
+
 @pytest.fixture(scope="module")
 def configured(spark):
     # Made-up lines and catalog rows; the error texts stand in for real stack traces.

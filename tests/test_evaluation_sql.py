@@ -21,6 +21,7 @@ CASES = {
     "blend_and_evaluate": (q.blend_and_evaluate, sql.BLEND_AND_EVALUATE_SQL),
     "static_policies": (q.static_policies, sql.STATIC_POLICIES_SQL),
     "fixed_threshold_sweep": (q.fixed_threshold_sweep, sql.FIXED_THRESHOLD_SWEEP_SQL),
+    "warming_schedule": (q.warming_schedule, sql.WARMING_SCHEDULE_SQL),
     "select_checkpoint": (q.select_checkpoint, sql.SELECT_CHECKPOINT_SQL),
 }
 

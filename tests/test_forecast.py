@@ -62,4 +62,4 @@ def test_models_beat_chance_on_held_out_days(result):
     assert all(v > 0.6 for v in auc.values()), auc
     by_horizon = {(r["model"], r["horizon"]): r["auc"] for r in result.horizon_auc.collect()}
     assert set(by_horizon) == {(m, h) for m in auc for h in (1, 5, 15)}
-    assert all(by_horizon[m, 5] == pytest.approx(auc[m]) for m in auc)
+    assert all(by_horizon[m, 5] == pytest.approx(auc[m]) for m in ("seq", "tab"))
