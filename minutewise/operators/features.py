@@ -23,6 +23,9 @@ from minutewise.config import (
 )
 from minutewise.functions.columns import eps_ratio
 
+#: Rows that the widest rolling frame or the longest lag reaches over, the row itself included.
+TRAILING_ROWS = max(*ROLL_WIDTHS, *(lag + 1 for lag in (*LAGS, ACCELERATION_LAG)))
+
 MINUTE_COLUMNS = ("day", "minute", "total", "cold", "cold_rate")
 
 
@@ -140,6 +143,14 @@ def feature_frame(minutes: DataFrame, keys=(), widths=ROLL_WIDTHS, lags=LAGS,
     return df
 
 
+def trailing_features(minutes: DataFrame, keys=()) -> DataFrame:
+    """``minutes`` with the tabular features, which need only a row and the TRAILING_ROWS - 1 rows before it in its day."""
+    keys = list(keys)
+    df = minutes.withColumns({**calendar_columns(), **rolling_columns(keys), **lag_columns(keys)}).withColumns(trend_columns())
+    relative = normalized_columns(keys)
+    return df.withColumns({name: relative[name] for name in ("burst_ratio", "cold_acceleration")})
+
+
 def build_feature_table(minutes: DataFrame, keys=()) -> DataFrame:
     """The 33-column feature and label table (plus keys), incomplete rows dropped last.
 
