@@ -112,5 +112,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination
     """The documents that the rule leaves, with all their columns."""
     bad = bounded_broadcast(find_passages(docs, benchmark).where(is_contaminated(rule)).select(
         F.struct("doc_id", "text_hash").alias("bad")).distinct())
-    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
-    return docs.join(bad, key.eqNullSafe(F.col("bad")), "left_anti")
+    # The columns go into a struct, so none can have the name of a key.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    return rows.join(bad, F.col("key").eqNullSafe(F.col("bad")), "left_anti").select("doc.*")

@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
 from minutewise.llm.components import connected_components
+from minutewise.llm.url_filter import possibly_listed
 from minutewise.llm.words import mix, returns_memory, split_words, text_slices, word_hashes
 from minutewise.session import fresh_path, write_table
 
@@ -206,7 +207,11 @@ def _memberships(classes: DataFrame) -> DataFrame:
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough. Only the sets in pairs are shuffled."""
+    spark = pairs.sparkSession
+    pairs = write_table(pairs, fresh_path(spark, "close-pairs"))
+    nodes = write_table(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), fresh_path(spark, "close-nodes"))
+    sets = possibly_listed(sets, F.col("node"), nodes)
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
@@ -326,7 +331,8 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule
     known = connected_components(links.union(more))
 
     grouped = classes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
+    # Written first, so that the join can split a large group.
+    keepers = write_table(grouped.groupBy("component").agg(F.min("first").alias("keeper")), fresh_path(spark, "keepers"))
     grouped = grouped.join(keepers, "component").select("high", "low", "n_shingles", "keeper")
     found = described.join(grouped, ["high", "low", "n_shingles"], "left")
     alone = F.col("n_shingles") == 0
@@ -352,9 +358,15 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """(node, shingles, sample): the full sets of some classes and their samples, from one text of each."""
-    wanted = classes.select("node", F.struct("first.doc_id", "first.text_hash").alias("wanted"))
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
-    texts = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("node", "text")
+    def key(doc_id: str, text_hash: str) -> list[Column]:
+        return [F.col(doc_id).isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.col(text_hash).alias("text_hash")]
+
+    names = ["no_id", "id", "text_hash"]
+    wanted = write_table(classes.select("node", *key("first.doc_id", "first.text_hash")), fresh_path(docs.sparkSession, "wanted-texts"))
+    texts = possibly_listed(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(*key("doc_id", "text_hash"), "text"),
+                            F.xxhash64(*names), wanted.select(F.xxhash64(*names).alias("key")))
+    # Repeated rows of the same document count once.
+    texts = texts.groupBy(*names).agg(F.first("text").alias("text")).join(wanted, names).select("node", "text")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -366,8 +378,7 @@ def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRul
                     "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.view(np.int64))),
                     "sample": samples(sets, counts)})
 
-    # Repeated rows of the same document give the same set more than once.
-    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>, sample binary").dropDuplicates(["node"])
+    return texts.mapInArrow(returns_memory(expand), "node long, shingles array<long>, sample binary")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:

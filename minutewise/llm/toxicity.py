@@ -30,11 +30,18 @@ PIECE = 5
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    """Settings of the fit. ``sample`` bounds the labelled documents that it sees."""
+    """Settings of the fit. ``sample`` bounds the labelled documents that it sees.
+
+    A slot carries weight if the classes differ in it by ``min_z`` standard errors, or if beside another of the
+    ``paired`` most frequent slots it changes the share of toxic texts by ``min_pair_z`` standard errors more than
+    without it. There are millions of pairs, hence the higher bar.
+    """
 
     sample: int = 12_000
     slots: int = 1 << 18
     min_z: float = 5.0
+    paired: int = 2048
+    min_pair_z: float = 7.0
     factors: int = 8
     epochs: int = 15
     rate: float = 0.1
@@ -109,11 +116,46 @@ class Terms:
         return pairs % len(self.place), pairs // len(self.place)
 
 
+def interacting_slots(samples: list[np.ndarray], toxic: np.ndarray, slots: np.ndarray, min_z: float) -> np.ndarray:
+    """Those of ``slots`` that matter beside another of them, whatever they do alone.
+
+    For each pair the share of toxic texts is taken with both, one, the other and neither. If the two add up, the first
+    and last share together equal the middle ones.
+    """
+    place = np.full(1 + max(int(s.max(initial=0)) for s in (*samples, slots)), -1)
+    place[slots] = np.arange(len(slots))
+    texts = np.zeros((2, len(slots), len(slots)), dtype=np.float32)
+    for label in (0, 1):
+        of_label = np.flatnonzero(toxic == label)
+        for start in range(0, len(of_label), 1024):
+            part = of_label[start:start + 1024]
+            has = np.zeros((len(part), len(slots)), dtype=np.float32)
+            for row, i in enumerate(part):
+                found = place[samples[i]]
+                has[row, found[found >= 0]] = 1
+            texts[label] += has.T @ has
+    matters = np.zeros(len(slots), dtype=bool)
+    totals = [float((toxic == label).sum()) for label in (0, 1)]
+    alone = [np.diag(texts[label]).astype(float) for label in (0, 1)]
+    for one in range(len(slots)):
+        contrast, variance, cells = 0.0, 0.0, []
+        for label in (0, 1):
+            both, own, other = texts[label, one].astype(float), alone[label][one], alone[label]
+            cells.append((both, own - both, other - both, totals[label] - own - other + both))
+        for sign, clean, bad in zip((1, -1, -1, 1), *cells, strict=True):
+            share = (bad + 0.5) / (clean + bad + 1)
+            contrast = contrast + sign * share
+            variance = variance + share * (1 - share) / (clean + bad + 1)
+        strong = np.abs(contrast) >= min_z * np.sqrt(variance)
+        strong[one] = False
+        matters[one] = strong.any()
+    return slots[matters]
+
+
 def fit_machine(samples: list[np.ndarray], toxic: np.ndarray, params: ToxicityParams) -> FactorizationMachine:
     """Fit to the hash slots of each sample and its 0/1 label.
 
-    Slots whose share differs between the classes by less than ``min_z`` standard errors get no
-    weight. With one class only, or none, every text scores that class's share.
+    ``ToxicityParams`` says which slots get weight. With one class only, or none, every text scores that class's share.
     """
     count, positive = len(toxic), int(toxic.sum())
     share = positive / count if count else 0.0
@@ -128,7 +170,9 @@ def fit_machine(samples: list[np.ndarray], toxic: np.ndarray, params: ToxicityPa
     overall = seen.sum(axis=0) / count
     error = np.sqrt(np.maximum(overall * (1 - overall), 1e-9) * (1 / positive + 1 / (count - positive)))
     z = np.abs(seen[1] / positive - seen[0] / (count - positive)) / error
-    kept = np.flatnonzero(z >= params.min_z)
+    frequent = np.argsort(-overall, kind="stable")[:params.paired]
+    frequent = frequent[overall[frequent] > 0]
+    kept = np.union1d(np.flatnonzero(z >= params.min_z), interacting_slots(samples, toxic, frequent, params.min_pair_z))
     rng = np.random.default_rng(params.seed)
     model = FactorizationMachine(params.slots, bias, kept, np.zeros(len(kept)),
                                  rng.normal(0, 0.01, (len(kept), params.factors)))

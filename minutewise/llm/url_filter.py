@@ -75,6 +75,15 @@ def may_be_listed(key: Column, words: Column, blocks: int) -> Column:
     return found
 
 
+def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys`` (key, a written table), and a few more.
+
+    Filtering where the rows are read spares an exact join that follows from shuffling the rest.
+    """
+    blocks = max(1, min(MAX_BLOCKS, -(-keys.count() * BITS_PER_KEY // (64 * LANES))))
+    return rows.where(may_be_listed(key, long_array(bloom_filter(keys, blocks)), blocks))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
     """Judge every page of ``pages`` (page_id, url): page_id, host, path, rule, verdict and by_list.
 

@@ -56,3 +56,11 @@ def test_only_contaminated_documents_go(spark, odd_documents):
     none = benchmark.where("false")
     assert drop_contaminated(odd_documents, none).count() == odd_documents.count()
     assert find_passages(odd_documents.where("false"), benchmark).count() == 0
+
+
+def test_columns_may_have_the_names_of_keys(spark):
+    text = " ".join(f"w{i}" for i in range(13))
+    rows = spark.createDataFrame([(1, text, "x", 1, 2, "d"), (2, "clean", "y", 3, 4, "e")],
+                                 "doc_id long, text string, bad string, key int, text_hash int, doc string")
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert list(map(tuple, drop_contaminated(rows, benchmark).collect())) == [(2, "clean", "y", 3, 4, "e")]
