@@ -75,12 +75,13 @@ def may_be_listed(key: Column, words: Column, blocks: int) -> Column:
     return found
 
 
-def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame, bits_per_key: int = 8, max_blocks: int = 1 << 14) -> DataFrame:
     """The ``rows`` whose ``key`` is among ``keys`` (key, a written table), and a few more.
 
-    Filtering where the rows are read spares an exact join that follows from shuffling the rest.
+    Filtering where the rows are read spares an exact join that follows from shuffling the rest. The filter
+    is part of the query plan, so it is kept to 1 MB; more keys than fit let more rows pass.
     """
-    blocks = max(1, min(MAX_BLOCKS, -(-keys.count() * BITS_PER_KEY // (64 * LANES))))
+    blocks = max(1, min(max_blocks, -(-keys.count() * bits_per_key // (64 * LANES))))
     return rows.where(may_be_listed(key, long_array(bloom_filter(keys, blocks)), blocks))
 
 
