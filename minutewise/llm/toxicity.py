@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutewise.functions.shipping import ship_package
-from minutewise.llm.words import returns_memory, split_words, text_slices
+from minutewise.llm.words import return_memory, returns_memory, split_words, text_slices
 
 MEMO_WORDS = 300_000
 PIECE = 5
@@ -225,8 +225,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("doc_id")
-        slots = [np.frombuffer(s, dtype="<u4").astype(np.int64) for s in sample["slots"].to_pylist()]
+        packed = pa.concat_arrays(sample["slots"].cast(pa.large_binary()).chunks)
+        ends = np.frombuffer(packed.buffers()[1], dtype=np.int64)[:len(packed) + 1] // 4
+        slots = np.split(np.frombuffer(packed.buffers()[2], dtype="<u4")[:ends[-1]], ends[1:-1])
         model = fit_machine(slots, sample["toxic"].to_numpy(), params)
+        del sample, packed, slots
+        return_memory()
         return pa.table({"bias": [model.bias], "kept": [model.kept.astype("<i8").tobytes()],
                          "weights": [model.weights.astype("<f8").tobytes()],
                          "vectors": [model.vectors.astype("<f8").tobytes()]})

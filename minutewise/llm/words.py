@@ -30,15 +30,20 @@ class Words:
     counts: np.ndarray
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as this worker process may wait beside others for its next task."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def returns_memory(task: Callable) -> Callable:
-    """Let a batch function give freed memory back at its end, as its worker process waits for other tasks."""
+    """Let a batch function give freed memory back at its end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        return_memory()
 
     return run
 
