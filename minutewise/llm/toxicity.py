@@ -26,6 +26,8 @@ from minutewise.llm.words import return_memory, returns_memory, split_words, tex
 
 MEMO_WORDS = 300_000
 PIECE = 5
+#: Each word has several pieces, so texts are taken in smaller slices than elsewhere.
+SLICE_BYTES = 3 << 19
 
 
 @dataclass(frozen=True)
@@ -214,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, params: ToxicityParams = To
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(np.arange(params.slots, dtype=np.int32))
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 slots, text = terms.of_texts(part.column("text"))
                 cuts = np.searchsorted(text, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_pydict({
@@ -254,7 +256,7 @@ def _score_batches(docs: DataFrame, model: FactorizationMachine, schema, build)
         model = shared.value
         terms = Terms(model.place())
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 rows, texts = terms.of_texts(part.column("text"))
                 yield build(part, model.score(rows, texts, part.num_rows))
 
