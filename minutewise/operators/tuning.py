@@ -47,10 +47,11 @@ def replay_settings(probs: np.ndarray, actuals: np.ndarray, grid=GRID, base_thre
         else:
             false_alarms += warmed[i]
         if leaves.any():
-            gone, at = warmed[left, every] & leaves, positive[left] & leaves
-            false_alarms -= gone & ~at
-            misses -= at & ~gone
-            positives -= at
+            left = np.maximum(left, 0)
+            was_warmed, was_positive = warmed[left, every], positive[left]
+            false_alarms -= leaves & was_warmed & ~was_positive
+            misses -= leaves & was_positive & ~was_warmed
+            positives -= leaves & was_positive
         held = np.minimum(i + 1, history)
         ready = held >= min_history
         raises = ready & (false_alarms / np.maximum(1, held - positives) > fp_limit)

@@ -28,7 +28,7 @@ def random_series(rows, seed):
     return [draw.choice([None, *[draw.random()] * 9]) for _ in range(rows)], [int(draw.random() < 0.4) for _ in range(rows)]
 
 
-@pytest.mark.parametrize("rows", [1, 9, 200])
+@pytest.mark.parametrize("rows", [1, 9, 17, 41, 200])
 def test_all_settings_at_once_equal_one_replay_each(rows):
     probs, actuals = random_series(rows, rows)
     together = replay_settings(np.array(probs, dtype=float), np.array(actuals))
