@@ -23,6 +23,18 @@ def microseconds(seconds: Column) -> Column:
     return F.round(seconds * 1_000_000).cast("bigint")
 
 
+def start_instant() -> Column:
+    """When a typed line starts, in microseconds since the trace start: its file's day plus its time within the day."""
+    day = SECONDS_PER_DAY * 1_000_000
+    return F.col("day").cast("bigint") * day + F.pmod(microseconds(F.col("time_s")), F.lit(day))
+
+
+def busy_time() -> Column:
+    """How long a line keeps its container busy, in microseconds; 0 for a missing or negative execution time."""
+    runtime = F.when(F.isnan("runtimeMs") | (F.col("runtimeMs") < 0), 0.0).otherwise(F.coalesce("runtimeMs", F.lit(0.0)))
+    return microseconds(runtime / 1000)
+
+
 def container_stretches(landed: DataFrame, catalog: DataFrame, key: str = "funcName",
                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """(key, cluster, podID, start, busy_until, up_until) in microseconds, once for all requests that start together.
@@ -32,11 +44,8 @@ def container_stretches(landed: DataFrame, catalog: DataFrame, key: str = "funcN
     settings = catalog.where("keepAliveSec IS NOT NULL").select(key, "keepAliveSec").dropDuplicates([key])
     lines = typed_lines(kept_lines(landed)).where("podID IS NOT NULL").join(
         bounded_broadcast(settings, max_broadcast_rows), key)
-    runtime = F.when(F.isnan("runtimeMs") | (F.col("runtimeMs") < 0), 0.0).otherwise(F.coalesce("runtimeMs", F.lit(0.0)))
-    day = SECONDS_PER_DAY * 1_000_000
-    start = F.col("day").cast("bigint") * day + F.pmod(microseconds(F.col("time_s")), F.lit(day))
-    starts = lines.select(key, folder_name("source_file").alias("cluster"), "podID", "keepAliveSec", start.alias("start"),
-                          microseconds(runtime / 1000).alias("busy"))
+    starts = lines.select(key, folder_name("source_file").alias("cluster"), "podID", "keepAliveSec",
+                          start_instant().alias("start"), busy_time().alias("busy"))
     together = starts.groupBy(key, "cluster", "podID", "start", "keepAliveSec").agg(F.max("busy").alias("busy"))
     busy_until = F.col("start") + F.col("busy")
     return together.select(key, "cluster", "podID", "start", busy_until.alias("busy_until"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutewise.config import FUNCTION_FEATURE_COLUMNS
-from minutewise.operators import configuration, containers, drift
+from minutewise.operators import causes, configuration, containers, drift
 from minutewise.operators import features as feat
-from minutewise.operators import rollup
+from minutewise.operators import keepalive, rollup, triggers
 from minutewise.session import fresh_path, write_table
 from minutewise.sources import tables
 from minutewise.sources import trace as tr
@@ -212,6 +212,21 @@ def idle_container_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return containers.idle_container_cost(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
 
 
+def cold_start_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each function's cold starts happened: first use, keep-alive run out, all busy, or reclaimed too early."""
+    return causes.cold_start_causes(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+
+
+def allocate_keepalive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A keep-alive time for every function, with fewer cold starts in all for no more idle memory than today."""
+    return keepalive.allocate_keepalive(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
+
+
+def warming_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function, the other function of its tenant whose requests best announce its cold starts."""
+    return triggers.warming_triggers(tables.requests(spark, tables_dir))
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each feature's distribution on every later day has moved from the training days, all functions pooled."""
     return drift.feature_drift(feature_table(spark, tables_dir, ("funcName",)))
