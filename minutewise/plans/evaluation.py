@@ -8,6 +8,8 @@ Only two model weights ever reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from minutewise.operators import metrics as mt
 from minutewise.operators import policy as pol
 from minutewise.operators import schedule, tuning
 from minutewise.operators.alignment import align_predictions as align
+from minutewise.operators.calibration import calibrate, squared_errors
 from minutewise.operators.training_log import select_checkpoint as checkpoint_choice
 from minutewise.plans.ingest import feature_table, minutes
 from minutewise.session import fresh_path, write_table
 from minutewise.sources import tables
 
+log = logging.getLogger(__name__)
+
 MODELS = {"seq": "prob_seq", "tab": "prob_tab"}
 KEYS = ("funcName",)
 
@@ -194,3 +199,20 @@ def tune_adaptive_controller(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = ensemble_weight_values(al)
     return tuning.tune_controller(al.select(*KEYS, "split", "day", "minute", "actual", _blended(
         weights["seq"]["weight"], weights["tab"]["weight"]).alias("prob")), KEYS)
+
+
+def calibrate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The blended test forecasts with the probability that the validation days give each.
+
+    The mean squared error before and after is logged and written to a table of one row.
+    """
+    al = aligned(spark, tables_dir)
+    weights = ensemble_weight_values(al)
+    prob = F.round(_blended(weights["seq"]["weight"], weights["tab"]["weight"]), 9)
+    out = calibrate(al.select(*KEYS, "day", "minute", "split", prob.alias("prob"), "actual"))
+    out = write_table(out.select(*KEYS, "day", "minute", "prob", "calibrated", "actual"), fresh_path(spark, "calibrated"))
+    path = fresh_path(spark, "calibration_errors")
+    errors = write_table(squared_errors(out), path).first()
+    log.warning("mean squared error of %d forecasts: %s before calibration, %s after (%s)", errors["rows"], errors["before"],
+                errors["after"], path)
+    return out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutewise.config import FUNCTION_FEATURE_COLUMNS
-from minutewise.operators import causes, configuration, containers, drift
+from minutewise.operators import as_known, causes, configuration, containers, drift
 from minutewise.operators import features as feat
 from minutewise.operators import keepalive, rollup, triggers
 from minutewise.session import fresh_path, write_table
@@ -217,6 +217,12 @@ def cold_start_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return causes.cold_start_causes(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
 
 
+def features_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of every function from the lines landed by each decision, written partitioned by day."""
+    out = as_known.features_as_known(tables.requests(spark, tables_dir))
+    return write_table(out, fresh_path(spark, "features_as_known"), partition_by=("day",))
+
+
 def allocate_keepalive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A keep-alive time for every function, with fewer cold starts in all for no more idle memory than today."""
     return keepalive.allocate_keepalive(tables.requests(spark, tables_dir), tables.func_catalog(spark, tables_dir))
