@@ -55,12 +55,16 @@ def _bit(key: Column, lane: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, F.lit("bits")), lane * 6).bitwiseAND(F.lit(63)).cast("int")
 
 
+def bloom_blocks(keys: DataFrame, blocks: int) -> DataFrame:
+    """The filter of ``keys`` (key): one row for each block with a key, with its number and LANES 64-bit words."""
+    lanes = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("key"), i))).alias(f"lane{i}") for i in range(LANES)]
+    return keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(*lanes)
+
+
 def bloom_filter(keys: DataFrame, blocks: int) -> list[int]:
     """The filter of ``keys`` (key): LANES 64-bit words for each block."""
-    lanes = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("key"), i))).alias(f"lane{i}") for i in range(LANES)]
-    filled = keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(*lanes)
     words = [0] * (blocks * LANES)
-    for row in filled.select("block", F.array(*(f"lane{i}" for i in range(LANES))).alias("words")).collect():
+    for row in bloom_blocks(keys, blocks).select("block", F.array(*(f"lane{i}" for i in range(LANES))).alias("words")).collect():
         words[row.block * LANES:(row.block + 1) * LANES] = row.words
     return words
 
@@ -75,14 +79,18 @@ def may_be_listed(key: Column, words: Column, blocks: int) -> Column:
     return found
 
 
-def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame, bits_per_key: int = 8, max_blocks: int = 1 << 14) -> DataFrame:
+def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame, bits_per_key: int = 8, max_blocks: int = 1 << 16) -> DataFrame:
     """The ``rows`` whose ``key`` is among ``keys`` (key, a written table), and a few more.
 
     Filtering where the rows are read spares an exact join that follows from shuffling the rest. The filter
-    is part of the query plan, so it is kept to 1 MB; more keys than fit let more rows pass.
+    is broadcast as a table of blocks, so query plans stay small. It is kept to 4 MB; more keys than fit let more rows pass.
     """
     blocks = max(1, min(max_blocks, -(-keys.count() * bits_per_key // (64 * LANES))))
-    return rows.where(may_be_listed(key, long_array(bloom_filter(keys, blocks)), blocks))
+    words = bloom_blocks(keys, blocks).select(F.col("block").alias("_block"), *(F.col(f"lane{i}").alias(f"_lane{i}") for i in range(LANES)))
+    found = F.col("_block") == _block(key, blocks)
+    for i in range(LANES):
+        found = found & (F.getbit(F.col(f"_lane{i}"), _bit(key, i)) == 1)
+    return rows.join(F.broadcast(words), found, "left_semi")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:

@@ -1,8 +1,11 @@
 import re
 from collections import Counter
 
-from minutewise.llm.url_filter import RULE_SCHEMA, bloom_filter, judge_urls, may_be_listed
+from pyspark.sql import functions as F
+
+from minutewise.llm.url_filter import RULE_SCHEMA, bloom_filter, judge_urls, may_be_listed, possibly_listed
 from minutewise.llm.literals import long_array
+from minutewise.session import write_table
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/f", "block"), ("odd.net", "", "allow")]
@@ -55,3 +58,12 @@ def test_the_filter_passes_every_listed_key_and_few_others(spark):
     counts = {(r["last"] < "5", r.may): r["count"] for r in passed.selectExpr("last", "may").groupBy("last", "may").count().collect()}
     assert (True, False) not in counts
     assert passed.where("may AND last >= '5'").count() < 40
+
+
+def test_a_filter_of_many_keys_stays_out_of_the_plan(spark, tmp_path, capsys):
+    listed = write_table(spark.range(0, 400_000, 2).withColumnRenamed("id", "key"), str(tmp_path / "keys"))
+    passed = possibly_listed(spark.range(400_000), F.col("id"), listed)
+    assert passed.where("id % 2 = 0").count() == 200_000
+    assert passed.where("id % 2 = 1").count() < 20_000
+    passed.explain(True)
+    assert len(capsys.readouterr().out) < 100_000
