@@ -42,6 +42,8 @@ BLOCK = 1024
 SAMPLE = 512
 #: By how many standard deviations a pair of samples may fall short of the wanted similarity.
 SAMPLE_SLACK = 5
+#: Shingles take many times the memory of their text, so texts are taken in smaller slices than elsewhere.
+SLICE_BYTES = 1 << 20
 #: Shingle hashes keep 52 bits, which leaves 12 for a text's place in its slice.
 PLACE_BITS = np.uint64(12)
 
@@ -148,7 +150,7 @@ def describe_documents(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 sets, counts = shingle_sets(part.column("text"), rule.shingle)
                 high, low = _set_digests(sets, counts)
                 yield pa.RecordBatch.from_pydict({
@@ -370,7 +372,7 @@ def _shingle_sets_of(docs: DataFrame, classes: DataFrame, rule: NearDuplicateRul
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 sets, counts = shingle_sets(part.column("text"), rule.shingle)
                 offsets = np.concatenate([np.zeros(1, dtype=np.int64), np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({

@@ -28,6 +28,8 @@ MEMO_WORDS = 300_000
 PIECE = 5
 #: Each word has several pieces, so texts are taken in smaller slices than elsewhere.
 SLICE_BYTES = 3 << 19
+#: Most words have no weight. They share one array, as hundreds of thousands are remembered.
+NO_ROWS = np.zeros(0, dtype=np.int32)
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class Terms:
         term = f"<{word.strip(string.punctuation)}>"
         pieces = {term, *(term[i:i + PIECE] for i in range(len(term) - PIECE + 1))}
         rows = self.place[[zlib.crc32(p.encode()) % len(self.place) for p in pieces]]
-        return np.unique(rows[rows >= 0])
+        rows = rows[rows >= 0]
+        return np.unique(rows) if len(rows) else NO_ROWS
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(row, text) of every term that occurs, once for each text."""
