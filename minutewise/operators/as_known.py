@@ -2,7 +2,7 @@
 
 A minute's counts grow while its lines land, so every decision sees another version of the minutes before it. Lines are
 folded to counts per minute and per first decision that knows them. A function's day then holds at most 1,440 minutes
-and decisions however many requests it had, and each is worked out by itself.
+and decisions however many requests it had. Days don't depend on each other, so many are worked out together.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from minutewise.operators.rollup import counts, fold_kept_files, summed
 from minutewise.session import fresh_path, write_table
 
 MINUTES_PER_DAY = SECONDS_PER_DAY // 60
-#: Decisions worked out at once; each needs a row as long as the day has minutes.
+#: Decisions worked out at once if their day has a row for every minute; more of shorter days.
 DECISIONS_AT_ONCE = 256
+#: About how many counts one call works on. Most function-days have few, and a call for each would cost more than its work.
+ROWS_AT_ONCE = 10_000
 
 SEEN_COLUMNS = (
     *(f"roll_{kind}_{w}" for w in ROLL_WIDTHS for kind in ("mean", "std", "cold")),
@@ -32,7 +34,8 @@ SEEN_COLUMNS = (
 def features_at(decisions: np.ndarray, minutes: np.ndarray, total: np.ndarray, cold: np.ndarray, landed: np.ndarray) -> pd.DataFrame:
     """Features of the minutes ``decisions``, one row each.
 
-    ``total``, ``cold`` and ``landed`` (whether the minute is a row yet) have a row per decision and a column per minute.
+    ``minutes``, ``total``, ``cold`` and ``landed`` (whether the minute is a row yet) have a row per decision and a
+    column per minute of its day.
     """
     trailing = landed & (minutes <= decisions[:, None])
     # How many rows back each minute lies from the decision's own.
@@ -62,27 +65,53 @@ def features_at(decisions: np.ndarray, minutes: np.ndarray, total: np.ndarray, c
     return pd.DataFrame(out)[own_landed & (own_total > 0)]
 
 
-def features_of_day(versions: pd.DataFrame) -> pd.DataFrame:
-    """Features at every decision of one function's day, from counts per (minute, first decision that knows them)."""
-    versions = versions.sort_values("known")
-    minutes, column = np.unique(versions["minute"].to_numpy(), return_inverse=True)
-    known, total, cold = (versions[c].to_numpy() for c in ("known", "total", "cold"))
-    so_far = np.zeros((3, len(minutes)))
-    parts, done = [], 0
-    for start in range(0, len(minutes), DECISIONS_AT_ONCE):
-        decisions = minutes[start:start + DECISIONS_AT_ONCE]
-        seen = np.zeros((3, len(decisions), len(minutes)))
-        upto = np.searchsorted(known, decisions[-1], side="right")
-        new = slice(done, upto)
+def features_of_days(versions: pd.DataFrame) -> pd.DataFrame:
+    """Features at every decision of some function-days, from counts per (series, minute, first decision that knows them).
+
+    ``series`` numbers the function-days; each row of the result has its own.
+    """
+    versions = versions.sort_values(["series", "minute"])
+    series, minute, known, total, cold = (versions[c].to_numpy() for c in ("series", "minute", "known", "total", "cold"))
+    new_day = np.diff(series, prepend=-1) != 0
+    new_minute = new_day | (np.diff(minute, prepend=-1) != 0)
+    day = new_day.cumsum() - 1
+    # Each minute's place among those of its function-day.
+    column = new_minute.cumsum()
+    column -= column[new_day][day]
+    numbers, sizes = series[new_day], np.bincount(day[new_minute])
+
+    cells = DECISIONS_AT_ONCE * MINUTES_PER_DAY
+    by_size = np.argsort(sizes, kind="stable")
+    parts, start = [], 0
+    while start < len(by_size):
+        # Days with about as many minutes are stacked, so that little is padding.
+        longest = sizes[by_size[start]] * 5 // 4 + 4
+        end = np.searchsorted(sizes[by_size], longest, side="right")
+        days = by_size[start:min(end, start + max(1, cells // longest ** 2))]
+        start += len(days)
+        width = sizes[days[-1]]
+        layer_of = np.full(len(sizes), -1)
+        layer_of[days] = np.arange(len(days))
+        own = np.flatnonzero(layer_of[day] >= 0)
+        layer = layer_of[day[own]]
+        minutes = np.full((len(days), width), MINUTES_PER_DAY)
+        minutes[layer, column[own]] = minute[own]
+
         # Counts go to the first decision that knows them, and are then carried on to all later ones.
-        first = np.searchsorted(decisions, known[new])
-        for layer, values in zip(seen, (total[new], cold[new], np.ones(upto - done))):
-            np.add.at(layer, (first, column[new]), values)
-        seen[:, 0] += so_far
-        seen = seen.cumsum(1)
-        so_far, done = seen[:, -1], upto
-        parts.append(features_at(decisions, minutes, seen[0], seen[1], seen[2] > 0))
-    return pd.concat(parts)
+        offset = np.arange(len(days)) * (MINUTES_PER_DAY + 1)
+        first = np.searchsorted((minutes + offset[:, None]).ravel(), known[own] + offset[layer]) - layer * width
+        own, layer, first = (x[first < sizes[days[layer]]] for x in (own, layer, first))
+        seen = np.zeros((3, len(days), width, width))
+        for counted, values in zip(seen, (total[own], cold[own], 1)):
+            np.add.at(counted, (layer, first, column[own]), values)
+        seen = seen.cumsum(2, out=seen).reshape(3, -1, width)
+
+        decisions = np.flatnonzero(minutes.ravel() < MINUTES_PER_DAY)
+        for rows in np.split(decisions, range(max(1, cells // width), len(decisions), max(1, cells // width))):
+            of_day = rows // width
+            part = features_at(minutes.ravel()[rows], minutes[of_day], seen[0, rows], seen[1, rows], seen[2, rows] > 0)
+            parts.append(part.assign(series=numbers[days[of_day[part.index]]]))
+    return pd.concat(parts, ignore_index=True)
 
 
 def features_as_known(landed: DataFrame, key: str = "funcName", delay_seconds: int = 60) -> DataFrame:
@@ -101,14 +130,16 @@ def features_as_known(landed: DataFrame, key: str = "funcName", delay_seconds: i
 
     key_type = versions.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, day int, minute int, total bigint, cold bigint, " + ", ".join(f"{c} double" for c in SEEN_COLUMNS)
+    names = [key, "day", "minute", "total", "cold", *SEEN_COLUMNS]
 
-    def seen(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        out = features_of_day(rows)
-        out.insert(0, "day", group[1])
-        out.insert(0, key, group[0])
-        return out
+    def seen(rows: pd.DataFrame) -> pd.DataFrame:
+        rows["series"] = rows.groupby([key, "day"], dropna=False, sort=False).ngroup()
+        days = rows.drop_duplicates("series").set_index("series")[[key, "day"]]
+        return features_of_days(rows).join(days, "series")[names]
 
-    features = versions.where(F.col("known") < MINUTES_PER_DAY).groupBy(key, "day").applyInPandas(seen, schema)
+    in_time = versions.where(F.col("known") < MINUTES_PER_DAY)
+    part = F.pmod(F.xxhash64(key, "day"), F.lit(1 + versions.count() // ROWS_AT_ONCE))
+    features = in_time.groupBy(part.alias("part")).applyInPandas(seen, schema)
     complete = versions.groupBy(key, "day", "minute").agg(*summed("total", "cold")).withColumn("cold_rate", ratio("cold", "total"))
     labels = horizon_labels(complete, (key,)).withColumnRenamed(key, "_key")
     same = F.col(key).eqNullSafe(F.col("_key")) & (features["day"] == labels["day"]) & (features["minute"] == labels["minute"])

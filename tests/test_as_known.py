@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from minutewise.config import HORIZONS
 from minutewise.operators import features as feat
+from minutewise.operators import as_known
 from minutewise.operators.as_known import DECISIONS_AT_ONCE, features_as_known
 from minutewise.operators.calibration import calibrate, squared_errors
 from minutewise.operators.rollup import kept_minute_rollup
@@ -41,6 +43,21 @@ def test_features_as_known_equal_a_table_per_decision(spark, monkeypatch, at_onc
         assert got[k].asDict() == pytest.approx(expected), [c for c, v in got[k].asDict().items() if v != expected[c]]
 
 
+def test_short_days_are_worked_out_together(monkeypatch):
+    draw = random.Random(3)
+    rows = [(series, minute, min(1439, minute + draw.choice([0, 0, 1, 30])), draw.randrange(4), draw.randrange(2))
+            for series in range(300) for minute in draw.sample(range(1440), 1 + series % 40) for _ in range(2)]
+    versions = pd.DataFrame(rows, columns=["series", "minute", "known", "total", "cold"])
+    alone = pd.concat([as_known.features_of_days(day) for _, day in versions.groupby("series")])
+
+    calls, one_call = [], as_known.features_at
+    monkeypatch.setattr(as_known, "features_at", lambda *given: calls.append(1) or one_call(*given))
+    together = as_known.features_of_days(versions)
+    order = ["series", "minute"]
+    pd.testing.assert_frame_equal(*(t.sort_values(order).reset_index(drop=True) for t in (alone, together)))
+    assert len(calls) < 20
+
+
 def pooled(points):
     """The closest non-decreasing values, by merging neighbours that fall; points are (score, label) in order."""
     blocks = []
