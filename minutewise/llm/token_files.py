@@ -17,9 +17,9 @@ those of the attempt that Spark committed.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +35,7 @@ from minutewise.llm.words import returns_memory, split_words, text_slices
 
 #: Words whose ids are remembered in each of two generations, and words encoded in one call.
 MEMO_WORDS = 400_000
-CALL_WORDS = 4096
+CALL_WORDS = 512
 SLICE_BYTES = 8 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
@@ -56,11 +56,22 @@ class Encoder:
         largest = max(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
         self.width = 2 if largest < 1 << 16 else 4
         # Special tokens count as written, so texts that may hold one keep their case.
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = os.path.commonprefix([token.content for token in added])
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = os.path.commonprefix([token.content for token in added.values()])
+        self.between, self.between_id = self._rare_word(added) if by_word else (None, None)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _rare_word(self, added: dict) -> tuple[str | None, int | None]:
+        """The last word of the vocabulary that is encoded as one id, and that id. Later entries are rarer."""
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        for token in range(size - 1, max(size - 1000, 0), -1):
+            # Its entry may carry a mark of where words begin or end.
+            word = "" if token in added else max(re.findall("[a-z]+", self.tokenizer.id_to_token(token) or ""), key=len, default="")
+            if word and self.tokenizer.encode(word, add_special_tokens=False).ids == [token]:
+                return word, token
+        return None, None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if self.by_word:
@@ -99,10 +110,25 @@ class Encoder:
         new = [word for word in missing if word not in self.older]
         for start in range(0, len(new), CALL_WORDS):
             some = new[start:start + CALL_WORDS]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.recent[word] = array("H" if self.width == 2 else "I", found.ids).tobytes()
+            self.recent.update(zip(some, self._encode_new(some), strict=True))
         return [self.recent[word] for word in words]
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text with a rare word between them, which costs less than one by one.
+
+        If one of the words holds the rare word's id as well, they are encoded one by one.
+        """
+        if self.between is not None:
+            text = f" {self.between} ".join(words)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=f"<u{self.width}")
+            ends = np.flatnonzero(ids == self.between_id)
+            if len(ends) == len(words) - 1:
+                packed, ends = ids.tobytes(), ends * self.width
+                starts = [0, *(ends + self.width).tolist()]
+                return [packed[a:b] for a, b in zip(starts, [*ends.tolist(), len(packed)], strict=True)]
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(one.ids, dtype=f"<u{self.width}").tobytes() for one in found]
+
 
 def worker_encoder(tokenizer_file: str, end_id: int, by_word: bool) -> Encoder:
     """This worker process's encoder, which keeps the words it has met from task to task.

@@ -4,7 +4,7 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from minutewise.llm.token_files import read_token_files, write_token_files
+from minutewise.llm.token_files import Encoder, read_token_files, write_token_files
 from minutewise.session import fresh_path
 
 
@@ -24,6 +24,15 @@ def test_files_hold_what_the_tokenizer_gives(spark, any_documents, tokenizer_fil
     assert found == sorted(expected)
 
 
+def test_joined_words_are_encoded_as_if_alone(tokenizer_file):
+    encoder = Encoder(tokenizer_file, 1, by_word=True)
+    assert encoder.between
+    words = ["don't", "x1,y2", "\u00e9t\u00e9", "\u200b", "zqxjkv"]
+    for some in (words, words[:1], [*words, encoder.between], [f"{encoder.between}-{encoder.between}", *words]):
+        alone = [array("H", encoder.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() for word in some]
+        assert encoder._encode_new(some) == alone
+
+
 def test_no_documents(spark, no_documents, tokenizer_file):
     path = fresh_path(spark, "token-test")
     write_token_files(no_documents, path, tokenizer_file, 1)
