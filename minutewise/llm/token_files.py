@@ -36,7 +36,7 @@ from minutewise.llm.words import returns_memory, split_words, text_slices
 #: Words whose ids are remembered in each of two generations, and words encoded in one call.
 MEMO_WORDS = 400_000
 CALL_WORDS = 512
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 MANIFEST_SCHEMA = "shard long, name string, width int, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long, shard long"
 
