@@ -11,17 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutewise.config import TABULAR_FEATURES, TEST_DAYS, VAL_DAYS
 from minutewise.functions.columns import minute_start_timestamp, ratio
-from minutewise.operators.datasets import scaled
+from minutewise.operators.datasets import scaled_array
 from minutewise.operators.features import TRAILING_ROWS, trailing_features
-from minutewise.operators.learn import score_vectors
+from minutewise.operators.pooled_forest import PooledForest
 from minutewise.streaming import minute_counts
 from minutewise.streaming import state as st
 
@@ -47,24 +45,23 @@ FORECAST_SCHEMA = T.StructType([
 class Scorer:
     """A trained forest and the mean and scale of each tabular feature."""
 
-    forest: RandomForestClassificationModel
+    forest: PooledForest
     scaling: dict[str, tuple[float, float]]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.forest.write().save(f"{path}/forest")
+        self.forest.save(spark, f"{path}/forest")
         rows = [(name, *map(float, values)) for name, values in self.scaling.items()]
         spark.createDataFrame(rows, "feature string, mean double, scale double").coalesce(1).write.parquet(f"{path}/scaling")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Scorer:
         scaling = {r.feature: (r["mean"], r["scale"]) for r in spark.read.parquet(f"{path}/scaling").collect()}
-        return Scorer(RandomForestClassificationModel.load(f"{path}/forest"), scaling)
+        return Scorer(PooledForest.load(spark, f"{path}/forest"), scaling)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` (funcName, day, minute and the features) as forecasts."""
-        vector = array_to_vector(F.array(*[scaled(c, self.scaling[c]) for c in TABULAR_FEATURES]))
-        names = FORECAST_SCHEMA.fieldNames()[:-1]
-        scored = score_vectors(self.forest, rows.withColumn("features", vector), keep=names)
+        prob = self.forest.probability(scaled_array(TABULAR_FEATURES, self.scaling))
+        scored = rows.select(*FORECAST_SCHEMA.fieldNames()[:-1], prob.alias("prob"))
         return scored.select(*[F.col(f.name).cast(f.dataType) for f in FORECAST_SCHEMA])
 
 
