@@ -30,8 +30,12 @@ def text_number(c: str | Column) -> Column:
 
 def is_finite_number(c: str | Column) -> Column:
     """True when the text is a finite number (never NULL)."""
-    x = text_number(c)
-    return F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), F.lit(False))
+    return is_finite(text_number(c))
+
+
+def is_finite(x: str | Column) -> Column:
+    """True when a double is present and finite (never NULL)."""
+    return F.coalesce(F.abs(col(x)) < F.lit(float("inf")), F.lit(False))
 
 
 def is_bad_number(c: str | Column) -> Column:
@@ -42,7 +46,7 @@ def is_bad_number(c: str | Column) -> Column:
 
 def base_name(path: str | Column) -> Column:
     """The last path component."""
-    return F.regexp_extract(col(path), r"([^/]*)$", 1)
+    return F.substring_index(col(path), "/", -1)
 
 
 def folder_name(path: str | Column) -> Column:
@@ -52,8 +56,8 @@ def folder_name(path: str | Column) -> Column:
 
 def day_from_file_name(path: str | Column) -> Column:
     """Day number: the integer between the first '_' and the next '_' or '.' of the base name."""
-    token = F.regexp_extract(base_name(path), r"^[^_]*_([^_.]*)", 1)
-    return token.try_cast("int")
+    after = F.split_part(base_name(path), F.lit("_"), F.lit(2))
+    return F.substring_index(after, ".", 1).try_cast("int")
 
 
 def minute_of_day(time_seconds: str | Column) -> Column:

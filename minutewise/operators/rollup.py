@@ -73,7 +73,7 @@ def fold_kept_files(landed: DataFrame, keys, aggregates, days=None) -> DataFrame
     when no file of the whole trace is kept.
     """
     chosen = landed if days is None else landed.filter(day_from_file_name("source_file").isin([int(d) for d in days]))
-    lines = tr.typed_lines(chosen).select("*", *tr.line_flags())
+    lines = tr.typed_lines(chosen).select("*", *tr.typed_line_flags())
     folds = lines.groupBy("source_file", *keys).agg(
         F.count(F.lit(1)).alias("rows"), *aggregates, *tr.folded_flags())
     folds = write_table(folds, fresh_path(landed.sparkSession, "file_folds"))

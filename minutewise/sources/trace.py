@@ -11,9 +11,10 @@ never shuffled by file and a file holding a third of all lines costs no more tha
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from minutewise.functions.columns import (
     cold_flag,
     day_from_file_name,
     is_bad_number,
+    is_finite,
     is_finite_number,
     minute_of_day,
     text_number,
@@ -62,6 +64,15 @@ def line_flags() -> list:
     ]
 
 
+def typed_line_flags() -> list:
+    """``line_flags`` for typed lines, whose numbers are not read from text again."""
+    return [
+        (~header_has()).alias("missing_col"),
+        (~is_finite("time_s")).alias("bad_time"),
+        (F.col("cost").isNull() & clean_text("deployDependencyCost").isNotNull()).alias("bad_cost"),
+    ]
+
+
 def folded_flags() -> list:
     """Line flags (or already folded flags) folded further: true when any line had the flag."""
     return [F.bool_or(c).alias(c) for c in ("missing_col", "bad_time", "bad_cost")]
@@ -129,14 +140,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
     Keeps every input column and adds ``time_s`` (double), ``minute``, ``cost`` and ``is_cold``.
     """
-    time_s = text_number("time")
-    cost = text_number("deployDependencyCost")
-    return lines.withColumns({
-        "time_s": time_s,
-        "minute": minute_of_day(time_s),
-        "cost": cost,
-        "is_cold": cold_flag(cost),
-    })
+    # Columns used several times are made first, so that each text is read once.
+    typed = lines.withColumns({"time_s": text_number("time"), "cost": text_number("deployDependencyCost")})
+    return typed.withColumns({"minute": minute_of_day("time_s"), "is_cold": cold_flag("cost")})
 
 
 def typed_trace(landed: DataFrame, kept: DataFrame | None = None) -> DataFrame:
@@ -175,9 +181,12 @@ def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
         return (listed >= 2) | ((listed > 0) & (listed == F.size(found)))
 
     lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    # Most lines hold no column's name anywhere and need not be split.
+    named = reduce(Column.__or__, [F.col("value").contains(c) for c in known_columns])
     fields = F.split(F.regexp_replace("value", r'["\r\uFEFF]', ""), ",")
     try:
-        widest = lines.text(list(paths)).select(fields.alias("f")).filter(names_columns(F.col("f"))).agg(F.max(F.size("f"))).first()[0]
+        found = lines.text(list(paths)).filter(named).select(fields.alias("f"))
+        widest = found.filter(names_columns(F.col("f"))).agg(F.max(F.size("f"))).first()[0]
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -198,12 +207,14 @@ def read_trace_csv(spark: SparkSession, paths, known_columns=LANDED_COLUMNS,
     headers = raw.filter("_is_header").groupBy("_path").agg(
         F.max(F.array_join(F.col("_fields"), ",")).alias("file_header")
     )
+    places = [F.array_position(F.split("file_header", ","), c).cast("int").alias(f"_place_{c}") for c in LANDED_COLUMNS]
+    # One row for each file: with it broadcast, the lines are not shuffled.
+    headers = bounded_broadcast(headers.select("_path", "file_header", *places))
     data = raw.filter(~F.col("_is_header")).join(headers, "_path", "left")
-    names = F.split(F.col("file_header"), ",")
 
     def pick(name: str):
-        pos = F.array_position(names, name)
-        return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+        place = F.col(f"_place_{name}")
+        return F.when(place > 0, F.try_element_at(F.col("_fields"), place))
 
     return data.select(
         F.col("_path").alias("source_file"),
