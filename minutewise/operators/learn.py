@@ -20,12 +20,12 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutewise.config import FOREST, MAX_EPOCHS, PATIENCE, SMOOTHING, TABULAR_FEATURES
-from minutewise.operators.metrics import roc_auc
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +103,8 @@ def fit_sequence_model(train: DataFrame, val: DataFrame, hidden=(64, 32), iterat
     layers = [n_in, *hidden, 2]
     train = train.persist()
     val = val.persist()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="label", numBins=0)
+    both_classes = val.select("label").distinct().count() == 2
     weights = None
     history, aucs = [], []
     best, best_model, best_epoch, streak = 0.0, None, None, 0
@@ -118,7 +120,7 @@ def fit_sequence_model(train: DataFrame, val: DataFrame, hidden=(64, 32), iterat
         objective = model.summary().objectiveHistory
         loss = objective[-1] if objective else None
         scored = score_vectors(model, val, keep=("label",))
-        auc = roc_auc(scored, "label", "prob").first()["auc"]
+        auc = evaluator.evaluate(scored) if both_classes else None
         history.append((epoch, loss, auc))
         aucs.append(auc)
         recent = [a for a in aucs[-smooth:] if a is not None]
