@@ -8,7 +8,7 @@ event minute; late lines are counted per minute instead.
 Minutes are closed by landing-time progress, not by an event-time watermark: the event minute
 wraps modulo a day (a line stamped a few seconds before midnight belongs to minute 1439 of its
 file's day), so an event-time watermark could jump a day ahead and silently drop on-time lines.
-Each micro-batch therefore (1) folds its kept lines to per-minute partial counts, (2) merges them
+Each micro-batch therefore (1) folds its lines to per-minute partial counts, (2) merges them
 into the open minutes kept from the previous batch, (3) emits the minutes whose lateness limit
 has passed the latest landing time seen, and (4) keeps the rest open. State and outputs are
 written per batch id, so replays after a failure overwrite rather than duplicate. When the
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutewise.functions.columns import (
+    clean_text,
     day_from_file_name,
-    is_bad_number,
-    is_finite_number,
+    is_finite,
     minute_of_day,
     minute_start_timestamp,
     ratio,
@@ -51,20 +51,19 @@ def checked_lines(lines: DataFrame, lateness_minutes: int = LATENESS_MINUTES) ->
 
     ``deadline`` is the end of the event minute plus the lateness limit.
     """
-    day = day_from_file_name("source_file")
-    time_s = text_number("time")
-    valid = day.isNotNull() & header_has() & is_finite_number("time") & ~is_bad_number("deployDependencyCost")
-    minute = minute_of_day(time_s)
-    deadline = F.timestamp_add("MINUTE", F.lit(1 + lateness_minutes), minute_start_timestamp(day, minute))
-    landed = F.col("landed_at").cast("timestamp")
-    cost = text_number("deployDependencyCost")
-    return lines.select(
-        "funcName", "requestID", landed.alias("landed"),
-        day.alias("day"), minute.alias("minute"), deadline.alias("deadline"),
-        F.when(cost > 0, 1).otherwise(0).alias("is_cold"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.coalesce(landed > deadline, F.lit(False)).alias("late"),
-    )
+    # Each text is read once, in the first step; the later steps use its value several times.
+    read = lines.select(
+        "funcName", "requestID", F.col("landed_at").cast("timestamp").alias("landed"), header_has().alias("has_columns"),
+        day_from_file_name("source_file").alias("day"), text_number("time").alias("time_s"),
+        clean_text("deployDependencyCost").isNotNull().alias("has_cost"), text_number("deployDependencyCost").alias("cost"))
+    valid = F.col("day").isNotNull() & F.col("has_columns") & is_finite("time_s") & (F.col("cost").isNotNull() | ~F.col("has_cost"))
+    timed = read.select(
+        "funcName", "requestID", "landed", "day", minute_of_day("time_s").alias("minute"),
+        F.when(F.col("cost") > 0, 1).otherwise(0).alias("is_cold"), valid.alias("valid"))
+    deadline = F.timestamp_add("MINUTE", F.lit(1 + lateness_minutes), minute_start_timestamp("day", "minute"))
+    return timed.withColumn("deadline", deadline).select(
+        "funcName", "requestID", "landed", "day", "minute", "deadline", "is_cold", "valid",
+        F.coalesce(F.col("landed") > F.col("deadline"), F.lit(False)).alias("late"))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_path: str,
@@ -72,23 +71,22 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_path:
     """Process one micro-batch of landed lines (the ``foreachBatch`` body)."""
     state_root = f"{out_path}/_open"
     progress_root = f"{out_path}/_progress"
-    every = checked_lines(batch, lateness_minutes).persist()
-    checked = every.filter(F.col("valid"))
-    late = checked.filter(F.col("late")).groupBy("funcName", "day", "minute").agg(
-        F.count(F.lit(1)).alias("late_lines"))
+    # The lines are read once; everything below works on this fold, which has a row or two for each minute.
+    folded = checked_lines(batch, lateness_minutes).groupBy("funcName", "day", "minute", "deadline", "valid", "late").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("requestID").alias("total"), F.sum("is_cold").cast("bigint").alias("cold"),
+        F.max("landed").alias("max_landed")).persist()
+    late = folded.filter("valid AND late").select("funcName", "day", "minute", F.col("lines").alias("late_lines"))
     late.write.mode("overwrite").parquet(f"{out_path}/late/batch_id={batch_id}")
 
-    partial = checked.filter(~F.col("late")).groupBy("funcName", "day", "minute", "deadline").agg(
-        F.count("requestID").alias("total"), F.sum("is_cold").cast("bigint").alias("cold"))
+    partial = folded.filter("valid AND NOT late").select("funcName", "day", "minute", "deadline", "total", "cold")
     prev = st.read_version(spark, state_root, batch_id - 1, OPEN_SCHEMA)
     merged = prev.unionByName(partial).groupBy("funcName", "day", "minute", "deadline").agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("cold").cast("bigint").alias("cold"))
 
     prev_progress = st.read_version(spark, progress_root, batch_id - 1, PROGRESS_SCHEMA)
-    progress = prev_progress.unionByName(every.select(F.col("landed").alias("max_landed"))).agg(
+    progress = prev_progress.unionByName(folded.select("max_landed")).agg(
         F.max("max_landed").alias("max_landed"))
     horizon = progress.first()["max_landed"]
-    every.unpersist()
 
     merged = merged.persist()
     if horizon is None:
@@ -100,6 +98,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_path:
     closed.write.mode("overwrite").parquet(f"{out_path}/minutes/batch_id={batch_id}")
     st.write_version(still_open, state_root, batch_id)
     merged.unpersist()
+    folded.unpersist()
     # Written last: a progress version marks its batch as complete.
     st.write_version(spark.createDataFrame([(horizon,)], PROGRESS_SCHEMA), progress_root, batch_id)
 

@@ -7,6 +7,8 @@ from minutewise.operators.features import build_feature_table
 from minutewise.plans.forecast import pooled_forest
 from minutewise.session import fresh_path
 from minutewise.streaming.live_forecast import Scorer, forecasts, score_closed
+from minutewise.streaming.minute_counts import final_minute_counts, late_report, merge_batch
+from test_cases import LANDED
 
 
 def test_batches_change_nothing_and_a_batch_may_run_again(spark):
@@ -27,3 +29,21 @@ def test_batches_change_nothing_and_a_batch_may_run_again(spark):
         for _ in range(1 + batch % 2):
             score_closed(spark, closed, batch, out, scorer, horizon=dt.datetime(2026, 3, 20, 4))
     assert sorted(map(tuple, forecasts(spark, out).collect())) == want
+
+
+def test_a_batch_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    header = "time,requestID,deployDependencyCost"
+    rows = [("c/day_1.csv", header, str(60 * i), f"r{i}", "f", None, None, "1", None, None, dt.datetime(2026, 3, 2, 0, i % 60)) for i in range(90)]
+    lines = spark.createDataFrame(rows, LANDED)
+    out = fresh_path(spark, "one-read-test")
+    merge_batch(spark, lines.mapInArrow(counted, lines.schema), 0, out)
+    assert read.value == 90
+    # Lines 60 to 89 land long before their minute ends, and none lands late.
+    assert final_minute_counts(spark, out).count() == 90 and late_report(spark, out).count() == 0
