feature_table_incremental: read new trace lines once per run

Symptom: Each run of the minute upkeep that feeds the feature table read and parsed the same new lines five times, and rewrote and re-summed all earlier counts.
Evidence: On 2.5 million trace lines the job read 69.1 million rows, shuffled 478 MB and took 1461 CPU seconds per GB; its plans held 89 exchanges.
Fix: A run folds its lines once and stores the counts per file. It adds only the changes to the minute table and reads earlier counts only to withdraw a file found broken. A store written by the former code lacks these counts: it is refused and has to be built anew.
Effect: at 1 GB of input CPU 2156 -> 1323 s, shuffle 5.66 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 5.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 9237 -> 5652 s, shuffle 43.06 -> 22.48 GB, spill 0.83 -> 0.00 GB, read 59.05 -> 35.31 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 2063 -> 1306 s, shuffle 4.97 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 4.93 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -1,18 +1,20 @@
 """Incremental upkeep of the per-function minute table and feature table as trace lines land.
 
 Each run takes the lines landed after the previous run's cut-off, up to its own cut-off. The
-store keeps, per landed file, its running rejection flags and its per-minute contributions, so
-a file that turns out broken in a later run has its earlier contributions withdrawn. A run:
-
-1. folds the new lines to per-(file, function, day, minute) partial counts and per-file flags;
-2. merges them into the stored per-file tables (flags OR-ed, counts summed);
-3. re-sums only the (function, day, minute) keys touched by new lines or by newly broken files
-   and replaces those rows in the minute table (a merge by key);
-4. rebuilds the feature rows of exactly the function-days whose minute rows changed and writes
-   only those (features never cross a function-day, so the rest stays valid); a reader takes each
-   function-day from the run that last rebuilt it;
+store keeps, per landed file, its running rejection flag, and per run what its lines add to every
+minute, so a file that turns out broken in a later run has its earlier contributions withdrawn. A run:
+
+1. folds the new lines, in a single scan, to counts per (file, function, day, minute) and stores them;
+2. merges the files' flags into the stored ones;
+3. works out the changed minutes: the new counts of sound files, less what earlier runs counted for
+   newly broken files;
+4. adds the changes to the stored minute table by key, where a minute without lines left goes;
 5. records its cut-off last, which marks the run complete.
 
+The feature rows of exactly the function-days whose minute rows changed are then rebuilt, and only
+those are written (features never cross a function-day, so the rest stays valid); a reader takes each
+function-day from the run that last rebuilt it.
+
 Every stored table is written as a new version per run, so a run that stops half way is simply
 run again with the same number and overwrites its partial output; a restart neither skips nor
 repeats lines.
@@ -27,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutewise.config import FUNCTION_FEATURE_COLUMNS
-from minutewise.functions.columns import day_from_file_name, is_bad_number, is_finite_number, ratio
+from minutewise.functions.columns import day_from_file_name, ratio
 from minutewise.operators.features import build_feature_table
 from minutewise.session import fresh_path
 from minutewise.sources import tables
-from minutewise.sources.trace import header_has, typed_lines
+from minutewise.sources.trace import typed_line_flags, typed_lines
 from minutewise.streaming import state as st
 
 log = logging.getLogger(__name__)
@@ -42,14 +44,6 @@ FLAGS_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("broken", T.BooleanType()),
 ])
-CONTRIB_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("funcName", T.StringType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("minute", T.IntegerType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("cold", T.LongType()),
-])
 MINUTES_SCHEMA = T.StructType([
     T.StructField("funcName", T.StringType()),
     T.StructField("day", T.IntegerType()),
@@ -58,6 +52,15 @@ MINUTES_SCHEMA = T.StructType([
     T.StructField("cold", T.LongType()),
     T.StructField("cold_rate", T.DoubleType()),
 ])
+# ``lines`` tells a minute whose lines all lack a request ID from one that has no lines left.
+COUNTS = ("total", "cold", "lines")
+COUNTED_SCHEMA = T.StructType([*MINUTES_SCHEMA.fields[:5], T.StructField("lines", T.LongType())])
+FOLDS_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    *COUNTED_SCHEMA.fields,
+    T.StructField("broken", T.BooleanType()),
+    T.StructField("v", T.LongType()),
+])
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("run", T.IntegerType()),
     T.StructField("cutoff", T.TimestampType()),
@@ -82,6 +85,21 @@ def last_run(spark: SparkSession, store: str) -> tuple[int, object]:
     return run, row["cutoff"]
 
 
+def _earlier_folds(spark: SparkSession, store: str, run: int) -> DataFrame:
+    """What the runs before ``run`` counted, file by file.
+
+    Fails for a store with runs but without this table: its broken files could not be withdrawn.
+    """
+    if run == 0:
+        return spark.createDataFrame([], FOLDS_SCHEMA)
+    return spark.read.schema(FOLDS_SCHEMA).parquet(f"{store}/folds").filter(F.col("v") < run)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    """Counts summed by minute key; lines without a function name have a key of their own."""
+    return counts.groupBy(*KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
+
+
 def ingest_run(spark: SparkSession, landed: DataFrame, store: str, cutoff, run: int | None = None,
                stop_before_publish: bool = False) -> DataFrame:
     """One run over lines landed in (previous cut-off, ``cutoff``]; returns the changed keys.
@@ -99,37 +117,30 @@ def ingest_run(spark: SparkSession, landed: DataFrame, store: str, cutoff, run:
     if prev_cutoff is not None:
         new = new.filter(landed_ts > F.lit(prev_cutoff))
 
-    flags_new = new.groupBy("source_file").agg(F.bool_or(
-        ~header_has() | ~is_finite_number("time") | is_bad_number("deployDependencyCost")).alias("broken"))
-    flags_new = flags_new.withColumn("broken", F.col("broken") | day_from_file_name("source_file").isNull())
+    earlier = _earlier_folds(spark, store, run)
+    lines = typed_lines(new.withColumn("day", day_from_file_name("source_file"))).select("*", *typed_line_flags())
+    broken = F.col("day").isNull() | F.col("missing_col") | F.col("bad_time") | F.col("bad_cost")
+    folds = lines.groupBy("source_file", *KEY).agg(
+        F.count("requestID").alias("total"), F.sum("is_cold").cast("bigint").alias("cold"),
+        F.count(F.lit(1)).alias("lines"), F.bool_or(broken).alias("broken"))
+    folds = st.write_version(folds, f"{store}/folds", run)
     prev_flags = st.read_version(spark, f"{store}/flags", run - 1, FLAGS_SCHEMA)
-    flags = prev_flags.unionByName(flags_new).groupBy("source_file").agg(F.bool_or("broken").alias("broken"))
+    flags = prev_flags.unionByName(folds.select("source_file", "broken")).groupBy("source_file").agg(
+        F.bool_or("broken").alias("broken"))
     flags = st.write_version(flags, f"{store}/flags", run)
-    newly_broken = flags.filter("broken").join(prev_flags.filter("broken"), "source_file", "left_anti")
-
-    typed = typed_lines(new.withColumn("day", day_from_file_name("source_file")))
-    part = typed.groupBy("source_file", *KEY).agg(
-        F.count("requestID").alias("total"), F.sum("is_cold").cast("bigint").alias("cold"))
-    prev_contrib = st.read_version(spark, f"{store}/contrib", run - 1, CONTRIB_SCHEMA)
-    contrib = prev_contrib.unionByName(part).groupBy("source_file", *KEY).agg(
-        F.sum("total").cast("bigint").alias("total"), F.sum("cold").cast("bigint").alias("cold"))
-    contrib = contrib.join(flags.filter("broken").select("source_file"), "source_file", "left_anti")
-    contrib = st.write_version(contrib, f"{store}/contrib", run)
     if stop_before_publish:
         return spark.createDataFrame([], "funcName string, day int, minute int")
 
-    withdrawn = prev_contrib.join(newly_broken.select("source_file"), "source_file", "inner").select(*KEY)
-    touched = part.select(*KEY).unionByName(withdrawn).distinct()
-    resummed = _matching(contrib, touched, KEY, "left_semi").groupBy(*KEY).agg(
-        F.sum("total").cast("bigint").alias("total"), F.sum("cold").cast("bigint").alias("cold"))
-    resummed = resummed.withColumn("cold_rate", ratio("cold", "total"))
-    prev_minutes = st.read_version(spark, f"{store}/minutes", run - 1, MINUTES_SCHEMA)
-    minutes = _matching(prev_minutes, touched, KEY, "left_anti").unionByName(resummed)
-    minutes = st.write_version(minutes, f"{store}/minutes", run)
-    changed = st.write_version(touched, f"{store}/changed", run)
+    newly_broken = flags.filter("broken").join(prev_flags.filter("broken"), "source_file", "left_anti")
+    added = folds.join(flags.filter("broken"), "source_file", "left_anti").select(*KEY, *COUNTS)
+    withdrawn = earlier.join(newly_broken, "source_file", "left_semi").select(*KEY, *[(-F.col(c)).alias(c) for c in COUNTS])
+    changed = st.write_version(_added_up(added.unionByName(withdrawn)), f"{store}/changed", run)
+    prev_minutes = st.read_version(spark, f"{store}/minutes", run - 1, COUNTED_SCHEMA)
+    minutes = _added_up(prev_minutes.unionByName(changed)).filter("lines > 0")
+    st.write_version(minutes.withColumn("cold_rate", ratio("cold", "total")), f"{store}/minutes", run)
     st.write_version(spark.createDataFrame([(run, cutoff)], PROGRESS_SCHEMA), f"{store}/progress", run)
     log.info("ingest run %d up to %s done", run, cutoff)
-    return changed
+    return changed.select(*KEY)
 
 
 FEATURE_PROGRESS = T.StructType([T.StructField("run", T.IntegerType())])

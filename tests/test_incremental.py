@@ -46,3 +46,41 @@ def test_only_changed_function_days_are_rewritten(spark, tmp_path):
     assert {tuple(r) for r in written.collect()} == {(0, "f", 1), (1, "f", 2), (1, None, 2)}
     batch = build_feature_table(kept_minute_rollup(lines, ("funcName",)), ("funcName",)).select(*features.columns)
     assert sorted(map(str, features.collect())) == sorted(map(str, batch.collect()))
+
+
+def landed_lines(spark, rows):
+    """Made-up trace lines of (file, time, request ID, landing time), all cold starts of one function."""
+    return spark.createDataFrame(
+        [(name, "time,requestID,deployDependencyCost", time, request, "f", "1", at) for name, time, request, at in rows],
+        "source_file string, file_header string, time string, requestID string, funcName string, "
+        "deployDependencyCost string, landed_at timestamp")
+
+
+def test_a_run_reads_the_landed_lines_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = datetime(2026, 3, 2)
+    lines = landed_lines(spark, [("c/day_1.csv", str(60 * m), f"r{m}", at) for m in range(20)])
+    incremental.ingest_run(spark, lines.mapInArrow(counted, lines.schema), f"{tmp_path}/store", at)
+    assert read.value == 20
+
+
+def test_withdrawn_files_take_only_their_own_lines_along(spark, tmp_path):
+    first, second, third = (datetime(2026, 3, d) for d in (2, 3, 4))
+    lines = landed_lines(spark, [
+        ("a/day_1.csv", "0", "r1", first), ("a/day_1.csv", "60", "r2", first), ("b/day_1.csv", "0", None, first),
+        ("b/day_1.csv", "120", "r3", first), ("a/day_1.csv", "no number", "r4", second),
+        ("a/day_1.csv", "180", "r5", third), ("b/day_1.csv", "120", "r6", third)])
+    changed = []
+    for run, cut in enumerate((first, second, third)):
+        keys = incremental.ingest_run(spark, lines, f"{tmp_path}/store", cut)
+        changed.append({r["minute"] for r in keys.collect()})
+        minutes = incremental.st.read_version(spark, f"{tmp_path}/store/minutes", run, incremental.MINUTES_SCHEMA)
+    # Minute 0 keeps a line without a request ID, minute 1 has no line left.
+    assert {tuple(r) for r in minutes.collect()} == {("f", 1, 0, 0, 1, None), ("f", 1, 2, 2, 2, 1.0)}
+    assert changed == [{0, 1, 2}, {0, 1}, {2}]
