score_sequences_by_function: score windows in small blocks

Symptom: Scoring spent most of its Python time moving large temporary arrays through memory rather than on the network's arithmetic.
Evidence: On 251,250 trace lines Python took 959 CPU seconds per GB and the whole job 2453. One batch of 10,000 windows needed 67 MB of temporary arrays.
Fix: The network works through 1,000 windows at a time, one window per column, so each gate's values lie together. Input, hidden state and biases go through one multiplication.
Effect: at 1 GB of input CPU 2254 -> 1386 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12215 -> 6580 s, shuffle 8.28 -> 8.28 GB, spill 1.07 -> 1.05 GB, read 5.95 -> 5.95 GB, longest task 61 -> 42 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1995 -> 1233 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,7 +9,8 @@ direction has seen only that one step, so its state is a single cell update from
 The weights are a fixed, small set of parameters (about 42,000 numbers) shipped with the task;
 windows stream through ``mapInArrow`` in Arrow batches, whose nested value buffers are reshaped
 to (batch, steps, features) without touching rows one by one, and are scored with vectorised
-NumPy, one batch at a time.
+NumPy, a block of windows at a time. A window is a column there, so that each gate's values lie
+together in memory.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ TENSORS = (
     "dense1.w", "dense1.b", "dense2.w", "dense2.b",
 )
 
+#: Windows scored together. All gates of a step then take about 2 MB, which processor caches hold.
+BLOCK_WINDOWS = 1000
+
 
 def load_weights(weights: DataFrame) -> dict[str, np.ndarray]:
     """The weight table (tensor, n_rows, n_cols, vals row-major) as NumPy arrays."""
@@ -45,36 +49,51 @@ def load_weights(weights: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _sigmoid(x):
-    return 1.0 / (1.0 + np.exp(-x))
+    y = np.exp(-x)
+    y += 1.0
+    return np.divide(1.0, y, out=y)
 
 
-def _cell(x, h, c, w_in, w_hid, b):
-    z = x @ w_in.T + h @ w_hid.T + b
-    n = w_hid.shape[1]
-    i, f, g, o = _sigmoid(z[:, :n]), _sigmoid(z[:, n:2 * n]), np.tanh(z[:, 2 * n:3 * n]), _sigmoid(z[:, 3 * n:])
-    c = f * c + i * g
-    return o * np.tanh(c), c
+def _layer(w: dict[str, np.ndarray], direction: str) -> np.ndarray:
+    """A direction's weights for the stacked state of ``_cell``: hidden, input and both biases."""
+    biases = w[f"{direction}.b_input"] + w[f"{direction}.b_hidden"]
+    return np.column_stack([w[f"{direction}.w_hidden"], w[f"{direction}.w_input"], biases])
 
 
-def forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    """Probabilities for a batch of windows shaped (batch, steps, features)."""
-    batch, steps, _ = x.shape
+def _cell(state, c, layer):
+    """One LSTM step with a window per column; ``state`` stacks hidden values, inputs and a row of ones."""
+    i, f, g, o = np.split(layer @ state, 4)
+    c = _sigmoid(f) * c + _sigmoid(i) * np.tanh(g)
+    return _sigmoid(o) * np.tanh(c), c
+
+
+def _forward_block(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    batch, steps, features = x.shape
     hidden = w["fwd.w_hidden"].shape[1]
-    h = np.zeros((batch, hidden))
-    c = np.zeros((batch, hidden))
-    b_f = w["fwd.b_input"] + w["fwd.b_hidden"]
+    inputs = np.ascontiguousarray(x.transpose(1, 2, 0))
+    layer = _layer(w, "fwd")
+    state = np.zeros((hidden + features + 1, batch))
+    state[-1] = 1.0
+    c = np.zeros((hidden, batch))
     for t in range(steps):
-        h, c = _cell(x[:, t, :], h, c, w["fwd.w_input"], w["fwd.w_hidden"], b_f)
-    zeros = np.zeros((batch, hidden))
-    h_b, _ = _cell(x[:, steps - 1, :], zeros, zeros, w["bwd.w_input"], w["bwd.w_hidden"],
-                   w["bwd.b_input"] + w["bwd.b_hidden"])
-    v = np.concatenate([h, h_b], axis=1)
+        state[hidden:-1] = inputs[t]
+        state[:hidden], c = _cell(state, c, layer)
+    h = state[:hidden].copy()
+    state[:hidden] = 0.0
+    h_b, _ = _cell(state, np.zeros((hidden, batch)), _layer(w, "bwd"))
+    v = np.concatenate([h, h_b]).T
     v = (v - w["norm.running_mean"]) / np.sqrt(w["norm.running_var"] + 1e-5) * w["norm.gamma"] + w["norm.beta"]
     d1 = np.maximum(v @ w["dense1.w"].T + w["dense1.b"], 0.0)
     d2 = d1 @ w["dense2.w"].T + w["dense2.b"]
     return _sigmoid(d2.reshape(-1))
 
 
+def forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Probabilities for a batch of windows shaped (batch, steps, features)."""
+    blocks = range(0, max(len(x), 1), BLOCK_WINDOWS)
+    return np.concatenate([_forward_block(x[i:i + BLOCK_WINDOWS], w) for i in blocks])
+
+
 def windows_to_array(seq: pd.Series) -> np.ndarray:
     """Arrow-converted nested arrays (one window per row) as a (batch, steps, features) array."""
     return np.stack([np.stack(list(s)) for s in seq]).astype(np.float64)

@@ -1,5 +1,7 @@
 """Dataset jobs against reference SQL, hand-worked window and scaling cases, and network scoring."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +99,21 @@ def test_backward_half_sees_only_last_step(spark, sf001):
     assert np.allclose(net.forward(x, w), net.forward(y, w))
 
 
+def test_windows_are_scored_in_small_blocks(spark, sf001):
+    w = net.weights_from_table(tables.lstm_weights(spark, sf001))
+    x = np.random.default_rng(3).normal(size=(10_000, 30, 7))
+    x[1_500, 4, 2] = np.nan
+    tracemalloc.start()
+    probs = net.forward(x, w)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes
+    # A window's score depends neither on its place nor on a missing value in another window.
+    assert np.flatnonzero(np.isnan(probs)).tolist() == [1_500]
+    some = [0, 999, 1_000, 1_499, 9_999]
+    assert probs[some] == pytest.approx(np.ravel([net.forward(x[i:i + 1], w) for i in some]), rel=1e-12)
+
+
 def test_sequences_by_function_keep_functions_apart(spark, sf001):
     scored = modeling.score_sequences_by_function(spark, sf001)
     windows = modeling.sequence_windows(spark, sf001)
