@@ -56,7 +56,7 @@ def landed_lines(spark, rows):
         "deployDependencyCost string, landed_at timestamp")
 
 
-def test_a_run_reads_the_landed_lines_once(spark, tmp_path):
+def test_every_attempt_at_a_run_reads_the_landed_lines_once(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -64,10 +64,17 @@ def test_a_run_reads_the_landed_lines_once(spark, tmp_path):
             read.add(batch.num_rows)
             yield batch
 
-    at = datetime(2026, 3, 2)
-    lines = landed_lines(spark, [("c/day_1.csv", str(60 * m), f"r{m}", at) for m in range(20)])
-    incremental.ingest_run(spark, lines.mapInArrow(counted, lines.schema), f"{tmp_path}/store", at)
+    first, second = datetime(2026, 3, 2), datetime(2026, 3, 3)
+    lines = landed_lines(spark, [("c/day_1.csv", str(60 * m), f"r{m}", at) for m in range(10) for at in (first, second)])
+    landed, store = lines.mapInArrow(counted, lines.schema), f"{tmp_path}/store"
+    incremental.ingest_run(spark, landed, store, first)
     assert read.value == 20
+    incremental.ingest_run(spark, landed, store, second, stop_before_publish=True)
+    assert read.value == 40
+    incremental.ingest_run(spark, landed, store, second)
+    assert read.value == 60
+    minutes = incremental.st.read_version(spark, f"{store}/minutes", 1, incremental.MINUTES_SCHEMA)
+    assert {tuple(r) for r in minutes.collect()} == {("f", 1, m, 2, 2, 1.0) for m in range(10)}
 
 
 def test_withdrawn_files_take_only_their_own_lines_along(spark, tmp_path):
